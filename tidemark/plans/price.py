@@ -151,3 +151,35 @@ def data_test_report(spark: SparkSession, root: str) -> DataFrame:
 def conform_bars_contract(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.quality import conform_bars_contract as conform
     return conform(clean_bars(spark, root))
+
+
+def watchlists(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "watchlists")
+
+
+def watchlist_symbols(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.watchlists import watchlist_symbols as symbols
+    return symbols(watchlists(spark, root))
+
+
+def bars_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars of each watchlist's symbols over its look-back window."""
+    from ..operators.watchlists import in_lookback
+    raw = raw_price_table(spark, root)
+    rows = in_lookback(watchlists(spark, root), raw)
+    return rows.select("watchlist_id", "symbol", "date", "open", "high", "low", "close",
+                       "adj_close", "volume")
+
+
+def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator rows (computed on full histories) inside each watchlist's window."""
+    from ..operators.watchlists import in_lookback
+    rows = in_lookback(watchlists(spark, root), fct_stock_metrics(spark, root))
+    return rows.select("watchlist_id", "symbol", "date", "close", "moving_avg_7d",
+                       "moving_avg_30d", "pct_change", "rsi_14")
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.quality import row_counts
+    from ..sources.tables import RAW_INPUT_TABLES
+    return row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
