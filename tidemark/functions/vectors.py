@@ -17,12 +17,20 @@ def l2_norm(values: Column | str) -> Column:
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
 
 
-def l2_normalize(values: Column | str, norm: Column | None = None) -> Column:
-    """Scale to unit length as floats; a zero vector stays all zeros."""
+def scaled_by_norm(values: Column | str, norm: Column) -> Column:
+    """Each element divided by ``norm`` as a float; all zeros when the norm is 0.
+
+    The norm is bound once per row through a one-element array lambda, so it is
+    not re-evaluated for every element of the inner ``transform``.
+    """
     v = _col(values)
-    n = l2_norm(v) if norm is None else norm
-    return F.transform(v, lambda x: F.when(n > 0, (x.cast("double") / n)).otherwise(F.lit(0.0))
-                       .cast("float"))
+    return F.transform(F.array(norm), lambda n: F.transform(
+        v, lambda x: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)).cast("float")))[0]
+
+
+def l2_normalize(values: Column | str) -> Column:
+    """Scale to unit length as floats; a zero vector stays all zeros."""
+    return scaled_by_norm(values, l2_norm(values))
 
 
 def dot(a: Column | str, b: Column | str) -> Column:

@@ -14,13 +14,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.vectors import l2_normalize
 
 DIMENSION = 384
 ENCODE_BATCH = 64
@@ -37,8 +36,9 @@ def hashed_embedding(df: DataFrame, text_col: str, out_col: str = "values",
     """Add ``out_col``: the unit-length hashed term-count vector of ``text_col``."""
     tokens = df.withColumn("_tokens", word_tokens(F.coalesce(F.col(text_col), F.lit(""))))
     hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(tokens)
-    dense = vector_to_array(F.col("_tf"), "float32")
-    return hashed.withColumn(out_col, l2_normalize(dense)).drop("_tokens", "_tf")
+    unit = Normalizer(inputCol="_tf", outputCol="_unit", p=2.0).transform(hashed)
+    return (unit.withColumn(out_col, vector_to_array(F.col("_unit"), "float32"))
+            .drop("_tokens", "_tf", "_unit"))
 
 
 def encode_with(df: DataFrame, text_col: str, make_encoder: Callable[[], Callable],

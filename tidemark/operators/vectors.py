@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.vectors import l2_norm, l2_normalize
+from ..functions.vectors import l2_norm, scaled_by_norm
 from .upsert import latest_per_key
 
 DIMENSION = 384
@@ -37,6 +37,6 @@ def rejected_counts(upserts: DataFrame, dim: int = DIMENSION) -> DataFrame:
 
 def normalized(index: DataFrame) -> DataFrame:
     """Norm (in double) and the unit-length vector; a zero vector stays zero."""
-    with_norm = index.select("vector_id", "values", l2_norm("values").alias("norm"))
-    return with_norm.select("vector_id", "norm",
-                            l2_normalize("values", F.col("norm")).alias("values"))
+    bound = index.select("vector_id", F.transform(F.array(l2_norm("values")), lambda n: F.struct(
+        n.alias("norm"), scaled_by_norm("values", n).alias("values")))[0].alias("v"))
+    return bound.select("vector_id", "v.norm", "v.values")

@@ -183,3 +183,62 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.quality import row_counts
     from ..sources.tables import RAW_INPUT_TABLES
     return row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
+
+
+RAW_TABLE = "two_stock_v2"
+TEST_REPORT = "data_test_report"
+SNAPSHOT_TABLE = "stock_prices_snapshot"
+
+
+def price_elt_job(spark: SparkSession, root: str, store=None,
+                  snapshot_at: str | None = None) -> dict[str, DataFrame]:
+    """The nightly price ELT over the landed vendor bars.
+
+    1. Clean the landed rows and stage the newest delivery per (symbol, date).
+    2. Upsert them into the raw price table (a stored row is replaced only by a
+       newer delivery), written as a new table version.  An empty batch writes
+       nothing anywhere.
+    3. Publish the staging and metric models as views over the written table.
+    4. Run the eight data tests on them and write the report.
+    5. Only if every test passes, apply a history snapshot of the staging model.
+
+    Returns the live tables and models as DataFrames.
+    """
+    import datetime
+
+    from ..operators.history import snapshot_step
+    from ..operators.quality import data_test_report as report_of
+    from .store import TableStore, job_root
+    from ..sources.tables import table_path
+
+    store = store or TableStore(spark, job_root(spark, "price_elt", table_path(root, "vendor_bars")))
+    when = snapshot_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    run_ts = F.lit(when).cast("timestamp_ntz")
+    staged = upsert.raw_price_rows(upsert.latest_per_key(clean_with_order(spark, root)),
+                                   load_ts=run_ts, keep_order=True)
+    current = store.read(RAW_TABLE)
+    if not staged.isEmpty():
+        merged = staged if current is None else upsert.newer_wins_upsert(current, staged)
+        store.write_version(RAW_TABLE, merged)
+        raw = store.read(RAW_TABLE).select(*upsert.RAW_COLUMNS)
+        stg = indicators.stg_stock_data(raw)
+        fct = indicators.fct_stock_metrics(stg)
+        stg.createOrReplaceTempView("stg_stock_data")
+        fct.createOrReplaceTempView("fct_stock_metrics")
+        store.write_version(TEST_REPORT, report_of(raw, spark.table("stg_stock_data"),
+                                                   spark.table("fct_stock_metrics")))
+        report = store.read(TEST_REPORT)
+        if report.filter(~F.col("passed")).isEmpty():
+            history = store.read(SNAPSHOT_TABLE)
+            store.write_version(SNAPSHOT_TABLE, snapshot_step(history, stg, run_ts))
+    raw = store.read(RAW_TABLE)
+    raw = None if raw is None else raw.select(*upsert.RAW_COLUMNS)
+    stg = None if raw is None else indicators.stg_stock_data(raw)
+    return {"raw": raw, "stg_stock_data": stg,
+            "fct_stock_metrics": None if stg is None else indicators.fct_stock_metrics(stg),
+            "data_test_report": store.read(TEST_REPORT), "snapshot": store.read(SNAPSHOT_TABLE)}
+
+
+def price_elt(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly price ELT and return the metric rows of the final raw table."""
+    return price_elt_job(spark, root)["fct_stock_metrics"]
