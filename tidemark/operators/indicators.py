@@ -70,15 +70,29 @@ def with_gain_loss_sums(df: DataFrame, rows: int = RSI_ROWS) -> DataFrame:
                            "n_rsi": F.count(F.lit(1)).over(w)})
 
 
-def rsi_exact() -> Column:
-    """``100 G / (G + L)`` in decimal from the frame sums, or 100 when L is 0.
+def rsi_value() -> Column:
+    """RSI as a double: 100 when the loss sum L is 0, else ``100 G / (G + L)``.
 
-    The row counts of the two means cancel, so the sums give the exact value and
-    a threshold test on it is never moved by rounding in a chained division.
+    ``100 - 100 / (1 + avg_gain / avg_loss)`` equals ``100 G / (G + L)`` because
+    the row counts of the two means cancel; working from the exact decimal sums
+    avoids chained divisions.
     """
     g, lo = F.col("sum_gain"), F.col("sum_loss")
-    return F.when(lo == 0, F.lit(100).cast("decimal(38,18)")).otherwise(
-        (g * F.lit(100)) / (g + lo))
+    return F.when(lo == 0, F.lit(100.0)).otherwise(
+        F.lit(100.0) * g.cast("double") / (g + lo).cast("double"))
+
+
+def rsi_band() -> Column:
+    """'oversold' below 30, 'overbought' above 70, else 'neutral', decided exactly.
+
+    ``100 G / (G + L) < 30`` is ``7 G < 3 L`` and ``> 70`` is ``3 G > 7 L``: decimal
+    products of the exact sums, so no rounding can move a value across a line.
+    """
+    g, lo = F.col("sum_gain"), F.col("sum_loss")
+    return (F.when(lo == 0, "overbought")
+            .when(g * (100 - OVERSOLD_BELOW) < lo * OVERSOLD_BELOW, "oversold")
+            .when(g * (100 - OVERBOUGHT_ABOVE) > lo * OVERBOUGHT_ABOVE, "overbought")
+            .otherwise("neutral"))
 
 
 def moving_average(rows: int) -> Column:
@@ -121,7 +135,7 @@ def pct_change(stg: DataFrame) -> DataFrame:
 
 def rsi_14(stg: DataFrame, rows: int = RSI_ROWS) -> DataFrame:
     df = with_gain_loss_sums(with_gain_loss(with_price_change(stg)), rows)
-    return df.select("symbol", "date", rsi_exact().cast("double").alias("rsi_14"))
+    return df.select("symbol", "date", rsi_value().alias("rsi_14"))
 
 
 def fct_stock_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
@@ -136,20 +150,17 @@ def fct_stock_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
                     moving_average(SHORT_MA_ROWS).alias("moving_avg_7d"),
                     moving_average(LONG_MA_ROWS).alias("moving_avg_30d"),
                     pct_change_of(F.col("price_change"), F.col("prev_close")).alias("pct_change"),
-                    rsi_exact().cast("double").alias("rsi_14"))
+                    rsi_value().alias("rsi_14"))
     return out.orderBy("symbol", "date") if ordered else out
 
 
 def rsi_bands(stg: DataFrame) -> DataFrame:
     """Each day's RSI labelled 'oversold' (< 30), 'overbought' (> 70) or 'neutral'.
 
-    The test runs on the exact decimal value, so 30 and 70 stay neutral.
+    The test runs on the exact decimal sums, so 30 and 70 stay neutral.
     """
     df = with_gain_loss_sums(with_gain_loss(with_price_change(stg)))
-    exact = rsi_exact()
-    band = (F.when(exact < OVERSOLD_BELOW, "oversold")
-            .when(exact > OVERBOUGHT_ABOVE, "overbought").otherwise("neutral"))
-    return df.select("symbol", "date", exact.cast("double").alias("rsi_14"), band.alias("band"))
+    return df.select("symbol", "date", rsi_value().alias("rsi_14"), rsi_band().alias("band"))
 
 
 def monthly_volume(stg: DataFrame) -> DataFrame:
