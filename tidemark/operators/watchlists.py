@@ -11,10 +11,13 @@ DEFAULT_LOOKBACK_DAYS = 180
 
 
 def watchlist_symbols(watchlists: DataFrame) -> DataFrame:
-    """One row per watchlist and distinct symbol, with its first position (1-based)."""
-    distinct = F.array_distinct(symbol_list("symbols_csv"))
-    return (watchlists.select("watchlist_id", F.posexplode(distinct).alias("pos", "symbol"))
-            .select("watchlist_id", "symbol", (F.col("pos") + 1).cast("int").alias("position")))
+    """One row per watchlist and distinct symbol, with the 1-based place of its first
+    occurrence among the non-empty pieces (a repeat is kept only at its first place)."""
+    pieces = watchlists.select("watchlist_id", symbol_list("symbols_csv").alias("pieces"))
+    exploded = pieces.select("watchlist_id", "pieces", F.posexplode("pieces").alias("pos", "symbol"))
+    first = F.array_position("pieces", F.col("symbol")) == F.col("pos") + 1
+    return exploded.filter(first).select("watchlist_id", "symbol",
+                                         (F.col("pos") + 1).cast("int").alias("position"))
 
 
 def window_days(watchlists: DataFrame) -> DataFrame:
