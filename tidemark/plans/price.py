@@ -172,9 +172,17 @@ def bars_lookback(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Indicator rows (computed on full histories) inside each watchlist's window."""
-    from ..operators.watchlists import in_lookback
-    rows = in_lookback(watchlists(spark, root), fct_stock_metrics(spark, root))
+    """Indicator rows (computed on full histories) inside each watchlist's window.
+
+    Indicators of a symbol depend only on its own rows, so the staged bars are
+    first reduced to symbols some watchlist names (a semi join on the window's
+    partition key); the model then runs only for those symbols.
+    """
+    from ..operators.watchlists import in_lookback, watchlist_symbols as symbols
+    lists = watchlists(spark, root)
+    wanted = symbols(lists).select("symbol")
+    stg = stg_stock_data(spark, root).join(wanted, "symbol", "left_semi")
+    rows = in_lookback(lists, indicators.fct_stock_metrics(stg))
     return rows.select("watchlist_id", "symbol", "date", "close", "moving_avg_7d",
                        "moving_avg_30d", "pct_change", "rsi_14")
 
