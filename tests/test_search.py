@@ -61,19 +61,34 @@ def test_fewer_vectors_than_k(spark):
     assert got.count() == 1
 
 
-def test_approximate_recall(spark):
+def test_approximate_recall_and_exact_scores(spark, scratch_dir):
     rng = np.random.default_rng(5)
-    centers = rng.normal(size=(20, 32))
-    vecs = {f"v{i:04d}": centers[i % 20] + 0.1 * rng.normal(size=32) for i in range(2000)}
-    qs = {i: centers[i % 20] + 0.1 * rng.normal(size=32) for i in range(30)}
-    corpus = corpus_frame(spark, vecs)
-    cents = search.train_centroids(corpus, search.list_count(len(vecs)))
-    got = search.approx_top_k(corpus, queries_frame(spark, qs), cents, probes=max(1, len(cents) // 4))
+    vecs = {f"v{i:04d}": rng.normal(size=32) / 6 for i in range(2000)}     # no cluster structure
+    vecs["z"] = np.zeros(32)
+    qs = {i: rng.normal(size=32) / 6 for i in range(30)}
+    corpus = corpus_frame(spark, vecs).withColumn("bucket", search.bucket_of("vector_id", 8))
+    corpus.write.partitionBy("bucket").parquet(f"{scratch_dir}/vectors")
+    stored = spark.read.parquet(f"{scratch_dir}/vectors")
+    index = search.quantized_index(stored, 8)
+    got = search.approx_top_k(spark, index, stored, queries_frame(spark, qs), buckets=8, dim=32)
     want = brute_force(vecs, qs, 5)
-    pairs = [(r["request_id"], r["vector_id"]) for r in got.collect()]
-    assert len(pairs) == 5 * len(qs)
-    hits = sum(1 for rid, vid in pairs if vid in want[rid])
-    assert hits / len(pairs) >= 0.9
+    rows = got.collect()
+    assert len(rows) == 5 * len(qs)
+    hits = sum(1 for r in rows if r["vector_id"] in want[r["request_id"]])
+    assert hits / len(rows) >= 0.9
+    for r in rows:
+        exact = float(np.dot(np.asarray(qs[r["request_id"]], np.float32).astype(np.float64),
+                             np.asarray(vecs[r["vector_id"]], np.float32).astype(np.float64)))
+        assert r["score"] == pytest.approx(exact, rel=1e-6, abs=1e-12)
+
+
+def test_quantized_codes_round_trip(spark):
+    df = spark.createDataFrame([("a", [0.5, -1.0, 0.25]), ("z", [0.0, 0.0, 0.0])],
+                               "vector_id string, values array<float>")
+    rows = {r["vector_id"]: r for r in search.quantized_index(df, 4).collect()}
+    codes = np.frombuffer(bytes(rows["a"]["codes"]), dtype=np.int8)
+    assert list(codes) == [64, -127, 32] and rows["a"]["scale"] == pytest.approx(1 / 127)
+    assert list(np.frombuffer(bytes(rows["z"]["codes"]), dtype=np.int8)) == [0, 0, 0]
 
 
 def test_rebuild_and_normalise(spark):

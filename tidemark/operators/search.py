@@ -1,4 +1,4 @@
-"""Similarity search: exact top-k by dot product, and an inverted-file approximation.
+"""Similarity search: exact top-k by dot product, and a quantised approximation.
 
 Exact search scores every stored vector.  The queries are the small side: their
 count is checked, and they are shipped to the executors in chunks of bounded
@@ -43,8 +43,18 @@ def _top_k_rows(rows: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -
     return order[position < k]
 
 
-def _partition_top_k(query_ids: np.ndarray, query_matrix: np.ndarray, k: int):
-    """A ``mapInPandas`` function keeping each query's best ``k`` within one partition."""
+def _float_batch(pdf: pd.DataFrame, query_matrix: np.ndarray) -> np.ndarray:
+    """Exact scores of one batch: float vectors, accumulated in double."""
+    matrix = np.stack(pdf["values"].to_numpy()).astype(np.float64)
+    return query_matrix @ matrix.T
+
+
+def _partition_top_k(query_ids: np.ndarray, query_matrix: np.ndarray, k: int, score=_float_batch):
+    """A ``mapInPandas`` function keeping each query's best ``k`` within one partition.
+
+    ``score(batch, query_matrix)`` gives the (queries x rows) score matrix of an
+    Arrow batch.
+    """
 
     def run(batches):
         kept_rows = np.empty(0, dtype=np.int64)
@@ -54,8 +64,7 @@ def _partition_top_k(query_ids: np.ndarray, query_matrix: np.ndarray, k: int):
         for pdf in batches:
             if pdf.empty:
                 continue
-            matrix = np.stack(pdf["values"].to_numpy()).astype(np.float64)
-            scores = query_matrix @ matrix.T
+            scores = score(pdf, query_matrix)
             n = scores.shape[1]
             if n > k:
                 kth = np.partition(scores, n - k, axis=1)[:, n - k]
@@ -127,55 +136,79 @@ def _rank_schema() -> T.StructType:
                          T.StructField("title", T.StringType())])
 
 
-def train_centroids(corpus: DataFrame, lists: int, seed: int = 7, max_iter: int = 20) -> np.ndarray:
-    """Coarse centroids for the inverted file: k-means over the whole corpus (MLlib)."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
+# Scalar quantisation: each stored vector becomes 8-bit codes and one scale.
+CODE_LEVELS = 127
+# Candidates kept per query by the quantised scan before exact re-scoring.
+CANDIDATES_PER_RESULT = 10
 
-    features = corpus.select(array_to_vector(F.col("values")).alias("features"))
-    model = KMeans(k=lists, seed=seed, maxIter=max_iter, initMode="k-means||").fit(features)
-    return np.array([c for c in model.clusterCenters()], dtype=np.float64)
 
+def quantized_index(vectors: DataFrame, buckets: int) -> DataFrame:
+    """The compact search index: ``vector_id``, ``bucket``, ``scale`` and ``codes``.
 
-def _list_assigner(centroids: np.ndarray, probes: int):
-    """An Arrow-batched function giving each vector its ``probes`` best list ids."""
-    cents = centroids.T.copy()
+    ``codes`` packs ``round(x / scale)`` of every element into one signed byte
+    (``scale = max |x| / 127``), so a 384-dimension vector takes 384 bytes
+    instead of 1,536 and the scan reads a quarter of the data.  ``bucket`` is
+    a hash of the id; the full vector table is partitioned the same way so the
+    re-scoring step reads only the buckets that hold candidates.
+    """
+    scale = F.aggregate("values", F.lit(0.0).cast("double"),
+                        lambda acc, x: F.greatest(acc, F.abs(x.cast("double")))) / CODE_LEVELS
 
-    def assign(values: pd.Series) -> pd.Series:
-        out = []
-        for v in values:
-            if v is None:
-                out.append(None)
-                continue
-            scores = np.asarray(v, dtype=np.float64) @ cents
-            best = np.argsort(-scores, kind="stable")[:probes]
-            out.append(best.astype(np.int32).tolist())
-        return pd.Series(out, dtype=object)
+    def pack(s):
+        return F.unhex(F.array_join(F.transform(
+            "values", lambda x: F.lpad(F.hex(F.when(s > 0, F.round(x.cast("double") / s))
+                                             .otherwise(0).cast("int").bitwiseAND(255)), 2, "0")), ""))
 
-    return F.pandas_udf(assign, T.ArrayType(T.IntegerType()))
+    bound = F.transform(F.array(scale), lambda s: F.struct(s.alias("scale"), pack(s).alias("codes")))[0]
+    return vectors.select("vector_id", bucket_of("vector_id", buckets).alias("bucket"),
+                          bound["scale"].alias("scale"), bound["codes"].alias("codes"))
 
 
-def list_count(corpus_size: int, max_lists: int = 4096) -> int:
-    """Inverted lists for a corpus: about the square root of its size."""
-    return int(min(max_lists, max(1, round(math.sqrt(corpus_size)))))
+def bucket_of(vector_id, buckets: int):
+    return F.pmod(F.xxhash64(vector_id), F.lit(buckets)).cast("int")
 
 
-def approx_top_k(corpus: DataFrame, queries: DataFrame, centroids: np.ndarray, probes: int,
-                 k: int = TOP_K) -> DataFrame:
-    """Inverted-file search: each vector is filed under its nearest centroid and each
-    query scores only the vectors filed under its ``probes`` nearest centroids.
+def _quantized_batch(dim: int):
+    def score(pdf: pd.DataFrame, query_matrix: np.ndarray) -> np.ndarray:
+        codes = np.frombuffer(b"".join(pdf["codes"].to_numpy()), dtype=np.int8)
+        matrix = codes.reshape(len(pdf), dim).astype(np.float32)
+        scales = pdf["scale"].to_numpy(dtype=np.float32)
+        return (query_matrix.astype(np.float32) @ matrix.T) * scales[None, :]
+    return score
 
-    Filing and probing are an equi-join on the list id, so a query reads
-    ``probes`` lists instead of the corpus; adaptive execution splits a list that
-    grows much larger than the rest.  Candidate scores are exact dot products.
+
+def approx_top_k(spark: SparkSession, index: DataFrame, vectors: DataFrame, queries: DataFrame,
+                 buckets: int, k: int = TOP_K, dim: int = 384, candidates: int | None = None,
+                 chunk: int = QUERY_CHUNK) -> DataFrame:
+    """Approximate top-k: a quantised scan picks candidates, exact scores rank them.
+
+    1. Scan the 8-bit ``index`` (``quantized_index``) and keep each query's
+       ``candidates`` best approximate scores per partition, then overall.
+    2. Join the candidates (at most ``chunk x candidates`` rows per query chunk,
+       broadcast) with ``vectors`` on (bucket, vector_id); with ``vectors``
+       partitioned by bucket, dynamic partition pruning reads only the buckets
+       that hold candidates.
+    3. Score the candidates exactly (in double) and keep the best ``k``.
+
+    A true neighbour is lost only if quantisation noise pushes it below
+    ``candidates`` others, so recall stays near one while the full-precision
+    vectors are read for the candidates alone.
     """
-    probes = max(1, min(probes, len(centroids)))
-    filed = corpus.select("vector_id", "values", "title",
-                          _list_assigner(centroids, 1)(F.col("values"))[0].alias("list_id"))
-    probing = queries.select("request_id", "query_vector",
-                             F.explode(_list_assigner(centroids, probes)(F.col("query_vector")))
-                             .alias("list_id"))
-    candidates = probing.join(filed, "list_id")
-    scored = candidates.select("request_id", "vector_id",
-                               dot("query_vector", "values").alias("score"), "title")
+    c = candidates or k * CANDIDATES_PER_RESULT
+    q = queries.select("request_id", "query_vector")
+    parts = []
+    for ids, matrix in _query_chunks(q, chunk):
+        picked = index.select("vector_id", "bucket", "scale", "codes", F.lit("").alias("title")) \
+            .mapInPandas(_partition_top_k(ids, matrix, c, _quantized_batch(dim)), MATCH_SCHEMA)
+        w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("vector_id"))
+        best = picked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= c) \
+            .select("request_id", "vector_id")
+        parts.append(best)
+    if not parts:
+        return spark.createDataFrame([], _rank_schema())
+    chosen = reduce(DataFrame.unionByName, parts)
+    asked = q.join(chosen, "request_id")
+    keyed = asked.withColumn("bucket", bucket_of("vector_id", buckets))
+    scored = (F.broadcast(keyed).join(vectors, ["bucket", "vector_id"])
+              .select("request_id", "vector_id", dot("query_vector", "values").alias("score"), "title"))
     return _rank(scored, k)

@@ -101,16 +101,17 @@ def vector_top_k(spark: SparkSession, root: str) -> DataFrame:
     return search.exact_top_k(spark, _corpus(vector_index(spark, root)), search_queries(spark, root))
 
 
-def approx_vector_top_k(spark: SparkSession, root: str, probes: int | None = None) -> DataFrame:
-    """Inverted-file search: k-means lists over the corpus, a query scans its nearest lists."""
-    corpus = _corpus(vector_index_rebuild(spark, root))
-    size = corpus.count()
-    if size == 0:
-        return search.exact_top_k(spark, corpus, search_queries(spark, root))
-    lists = search.list_count(size)
-    centroids = search.train_centroids(corpus, lists)
-    probes = probes or max(1, (len(centroids) + 3) // 4)
-    return search.approx_top_k(corpus, search_queries(spark, root), centroids, probes)
+def approx_vector_top_k(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Approximate search: rebuild the vector table partitioned by id bucket, write
+    its 8-bit index, scan the index for candidates and re-score them exactly."""
+    store = TableStore(spark, job_root(spark, "vector_search", table_path(root, "vector_upserts")))
+    corpus = _corpus(vector_index(spark, root)).withColumn(
+        "bucket", search.bucket_of("vector_id", buckets))
+    version = store.write_version(VECTOR_TABLE, corpus.repartition("bucket"), partition_by="bucket")
+    stored = spark.read.parquet(store.version_path(VECTOR_TABLE, version))
+    store.write_version("vector_codes", search.quantized_index(stored, buckets))
+    return search.approx_top_k(spark, store.read("vector_codes"), stored,
+                               search_queries(spark, root), buckets)
 
 
 def format_matches(spark: SparkSession, root: str) -> DataFrame:

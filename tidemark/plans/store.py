@@ -67,7 +67,8 @@ class TableStore:
         v = self.latest_version(name, below)
         return None if v is None else self.spark.read.parquet(self.version_path(name, v))
 
-    def write_version(self, name: str, df: DataFrame, version: int | None = None) -> int:
+    def write_version(self, name: str, df: DataFrame, version: int | None = None,
+                      partition_by: str | None = None) -> int:
         """Write ``df`` as a version (the next one by default) and return its number.
 
         Writing an explicit version again replaces it, so a replayed batch that
@@ -76,7 +77,10 @@ class TableStore:
         if version is None:
             latest = self.latest_version(name)
             version = 1 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self.version_path(name, version))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.version_path(name, version))
         return version
 
     def write_candidate(self, name: str, df: DataFrame) -> str:
