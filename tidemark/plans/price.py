@@ -250,3 +250,29 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
 def price_elt(spark: SparkSession, root: str) -> DataFrame:
     """Run the nightly price ELT and return the metric rows of the final raw table."""
     return price_elt_job(spark, root)["fct_stock_metrics"]
+
+
+def load_batch(store, batch: DataFrame, load_ts: str | None = None) -> int:
+    """Stage one batch of clean bars and upsert it into the raw price table.
+
+    The batch is reduced to its newest delivery per key and written as a staged
+    candidate first; an empty batch leaves the table untouched and returns 0.
+    Otherwise the staged rows are upserted (NULLs overwrite, unrelated rows keep
+    their load time) into a new table version and their count is returned.
+    """
+    import datetime
+
+    when = load_ts or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    staged_rows = upsert.raw_price_rows(upsert.latest_per_key(batch),
+                                        load_ts=F.lit(when).cast("timestamp_ntz"), keep_order=True)
+    candidate = store.write_candidate("staged_bars", staged_rows)
+    staged = store.spark.read.parquet(candidate)
+    count = staged.count()
+    if count == 0:
+        return 0
+    current = store.read(RAW_TABLE)
+    if current is None:
+        store.write_version(RAW_TABLE, staged)
+    else:
+        store.write_version(RAW_TABLE, upsert.merge_upsert(current, staged))
+    return count

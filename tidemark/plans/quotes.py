@@ -52,3 +52,8 @@ def quote_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
     return quote_refresh_job(spark, root)["preview"]
+
+
+def refused_quote_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols whose newest usable payload has unreadable values among its kept dates."""
+    return quotes.quote_refresh(payloads(spark, root))[1]

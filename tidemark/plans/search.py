@@ -82,6 +82,11 @@ def vector_index_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return store.read(VECTOR_TABLE)
 
 
+def rejected_vector_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Vector upserts that the table rebuild rejects, counted per reason."""
+    return vectors.rejected_counts(upserts(spark, root))
+
+
 def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
     return vectors.normalized(vector_index(spark, root))
 
