@@ -163,3 +163,18 @@ def test_as_of_and_revision_summary(spark):
     summary = history.bar_revision_summary(hist).collect()[0]
     assert (summary["bars"], summary["revised_bars"], summary["versions"]) == (2, 1, 3)
     assert summary["last_revision"] == ts(2)
+
+
+def test_as_of_reads_only_earlier_runs(spark):
+    rows = [delivery("2024-01-02", 10, 1, ts(1)), delivery("2024-01-02", 11, 2, ts(2)),
+            delivery("2024-01-03", 12, 2, ts(2)), delivery("2024-01-02", 9, 3, ts(1, 5)),
+            delivery("2024-01-03", 13, 3, ts(3)), delivery("2024-01-04", 14, 4, ts(4))]
+    vb = frame(spark, rows)
+    clean = cleaning.clean_bars_with_order(vb)
+    full = history.history_from_runs(clean, vb)
+    for day, hour in [(1, 1), (1, 2), (2, 2), (2, 3), (3, 2), (4, 2), (5, 0)]:
+        moment = F.lit(ts(day, hour)).cast("timestamp_ntz")
+        pruned = history.history_from_runs(clean, vb, until=moment)
+        a = sorted(tuple(r) for r in history.bars_as_of(full, moment).collect())
+        b = sorted(tuple(r) for r in history.bars_as_of(pruned, moment).collect())
+        assert a == b

@@ -101,13 +101,19 @@ def _run_states(clean_with_order: DataFrame, runs: DataFrame, by: tuple) -> Data
 
 
 def history_from_runs(clean_with_order: DataFrame, vendor_bars: DataFrame,
-                      check_cols=CHECK_COLUMNS) -> DataFrame:
+                      check_cols=CHECK_COLUMNS, until: Column | None = None) -> DataFrame:
     """Type-2 history with a snapshot after every run, rebuilt from the delivery log.
 
     Runs are ordered by their snapshot time, then run id.  Runs sharing a
     snapshot time collapse into one snapshot (the state after the last of them).
+    With ``until``, only runs whose snapshot time is at or before it are used:
+    the history up to that moment is the same, and every row of such a run was
+    fetched by then, so the fetch-time filter also reaches the Parquet scan.
     """
     runs = run_times(vendor_bars)
+    if until is not None:
+        runs = runs.filter(F.col("run_ts") <= until)
+        clean_with_order = clean_with_order.filter(F.col("fetched_at") <= until)
     states = _run_states(clean_with_order, runs, ("run_ts",))
     w = Window.partitionBy(*KEY).orderBy("run_ts")
     prev = [F.lag(c).over(w).alias("p_" + c) for c in check_cols]

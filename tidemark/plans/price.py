@@ -119,8 +119,11 @@ def run_load_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bars_as_of(spark: SparkSession, root: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
-    from ..operators.history import bars_as_of as as_of_rows
-    return as_of_rows(bar_snapshot_history(spark, root), F.lit(as_of).cast("timestamp_ntz"))
+    """Each stored bar as known at ``as_of``; runs after that moment are never read."""
+    from ..operators.history import bars_as_of as as_of_rows, history_from_runs
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    hist = history_from_runs(clean_with_order(spark, root), vendor_bars(spark, root), until=moment)
+    return as_of_rows(hist, moment)
 
 
 def bar_revision_summary(spark: SparkSession, root: str) -> DataFrame:
