@@ -42,8 +42,12 @@ def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def actuals_with_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """History stacked with drift forecasts, written as the final table and read back."""
+    store = TableStore(spark, job_root(spark, "forecast", table_path(root, "ticker_histories")))
     prices = refreshed_prices(spark, root)
-    return forecast.actuals_with_forecast(prices, forecast.drift_forecast(forecast.drift_fit(prices)))
+    union = forecast.actuals_with_forecast(prices, forecast.drift_forecast(forecast.drift_fit(prices)))
+    store.write_version(FINAL_TABLE, union)
+    return store.read(FINAL_TABLE)
 
 
 def full_refresh(store: TableStore, name: str, rows: DataFrame) -> DataFrame:

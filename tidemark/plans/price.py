@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, indicators, upsert
 from ..sources.tables import read_table
 
+# Names of the tables the price jobs maintain.
+RAW_TABLE = "two_stock_v2"
+TEST_REPORT = "data_test_report"
+SNAPSHOT_TABLE = "stock_prices_snapshot"
+
 
 def vendor_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "vendor_bars")
@@ -92,15 +97,41 @@ def latest_n_bars(spark: SparkSession, root: str, n: int = 90) -> DataFrame:
                                                             "volume")
 
 
-def merge_upsert(spark: SparkSession, root: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
-    """Target: newest clean rows fetched before ``cutoff``; batch: those fetched at or after it."""
+def merge_upsert_job(spark: SparkSession, root: str,
+                     cutoff: str = "2025-07-01 00:00:00") -> dict[str, object]:
+    """Upsert the deliveries fetched at or after ``cutoff`` into the table built from
+    those fetched before it.
+
+    The target is written as the raw price table; the batch (newest delivery per
+    key) is staged as a written candidate before anything else happens, so the
+    merge reads both from storage.  An empty batch changes nothing.  Returns the
+    merged rows with their origin ('target', 'updated', 'inserted'), the batch
+    row count, and the raw table version written.
+    """
+    from ..sources.tables import table_path
+    from .store import TableStore, job_root
+
+    store = TableStore(spark, job_root(spark, "merge_upsert", table_path(root, "vendor_bars")))
     clean = cleaning.clean_bars_with_order(vendor_bars(spark, root))
     c = F.lit(cutoff).cast("timestamp_ntz")
-    target = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") < c)))
-    batch = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") >= c)))
-    merged = upsert.merge_upsert(target, batch, origin=True)
-    return merged.select("symbol", "date", "open", "high", "low", "close", "volume", "adj_close",
-                         "source", "origin")
+    target_rows = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") < c)))
+    batch_rows = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") >= c)))
+    base = store.write_version(RAW_TABLE, target_rows)
+    target = spark.read.parquet(store.version_path(RAW_TABLE, base))
+    staged = spark.read.parquet(store.write_candidate("staged_bars", batch_rows))
+    batch_count = staged.count()
+    merged = upsert.merge_upsert(target, staged, origin=True)
+    if batch_count:
+        store.write_version(RAW_TABLE, merged.drop("origin"))
+    columns = ["symbol", "date", "open", "high", "low", "close", "volume", "adj_close", "source",
+               "origin"]
+    return {"table": merged.select(*columns), "batch_rows": batch_count,
+            "version": store.latest_version(RAW_TABLE)}
+
+
+def merge_upsert(spark: SparkSession, root: str, cutoff: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The raw price table after upserting the late deliveries, with each row's origin."""
+    return merge_upsert_job(spark, root, cutoff)["table"]
 
 
 def clean_with_order(spark: SparkSession, root: str) -> DataFrame:
@@ -108,9 +139,16 @@ def clean_with_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 history with a snapshot after every extract run, rebuilt from the log."""
+    """Type-2 history with a snapshot after every extract run, rebuilt from the log in
+    one pass and written as the snapshot table."""
     from ..operators.history import history_from_runs
-    return history_from_runs(clean_with_order(spark, root), vendor_bars(spark, root))
+    from ..sources.tables import table_path
+    from .store import TableStore, job_root
+
+    store = TableStore(spark, job_root(spark, "snapshot_history", table_path(root, "vendor_bars")))
+    store.write_version(SNAPSHOT_TABLE, history_from_runs(clean_with_order(spark, root),
+                                                          vendor_bars(spark, root)))
+    return store.read(SNAPSHOT_TABLE)
 
 
 def run_load_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +234,6 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
 
 
-RAW_TABLE = "two_stock_v2"
-TEST_REPORT = "data_test_report"
-SNAPSHOT_TABLE = "stock_prices_snapshot"
-
 
 def price_elt_job(spark: SparkSession, root: str, store=None,
                   snapshot_at: str | None = None) -> dict[str, DataFrame]:

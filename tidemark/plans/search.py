@@ -60,9 +60,13 @@ def prepare_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embed_text(spark: SparkSession, root: str) -> DataFrame:
-    """One unit vector per document id (the greatest text for a repeated id)."""
+    """One unit vector per document id (the greatest text for a repeated id), written
+    with the document's metadata and read back."""
+    store = TableStore(spark, job_root(spark, "embeddings", table_path(root, "movies")))
     docs = documents.documents_to_index(prepared(spark, root))
-    return encoders.hashed_embedding(docs, "text").select("id", "values")
+    encoded = encoders.hashed_embedding(docs, "text").select("id", "values", "metadata")
+    store.write_version("document_vectors", encoded)
+    return store.read("document_vectors").select("id", "values")
 
 
 def upserts(spark: SparkSession, root: str) -> DataFrame:
