@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL_COLUMNS = ("symbol", "date")
@@ -48,9 +48,8 @@ def data_test_report(raw: DataFrame, stg: DataFrame, fct: DataFrame,
                     F.lit(",".join(keys)).alias("columns"), "failures")
             for name, df in (("stg_stock_data", stg), ("fct_stock_metrics", fct))]
     report = _union_all([nn, *uniq]).withColumn("passed", F.col("failures") == 0)
-    # The report has eight rows, so a window over all of them is tiny.
-    everything = Window.partitionBy()
-    return report.withColumn("all_passed", F.min(F.col("passed").cast("int")).over(everything) == 1)
+    gate = report.agg(F.bool_and("passed")).scalar()
+    return report.withColumn("all_passed", gate)
 
 
 def most_repeated_key(df: DataFrame, key: str) -> DataFrame:
