@@ -26,8 +26,9 @@ def queries_frame(spark, qs):
 def brute_force(vecs, qs, k):
     out = {}
     for rid, q in qs.items():
-        scored = sorted(((-float(np.dot(np.asarray(q, np.float64), np.asarray(v, np.float32).astype(np.float64))), vid)
-                         for vid, v in vecs.items()))
+        qd = np.asarray(q, np.float64)
+        scored = sorted((-float(np.dot(qd, np.asarray(v, np.float32).astype(np.float64))), vid)
+                        for vid, v in vecs.items())
         out[rid] = [vid for _, vid in scored[:k]]
     return out
 
@@ -106,7 +107,8 @@ def test_rebuild_and_normalise(spark):
     rejected = {r["reason"]: r["rows"] for r in vectors.rejected_counts(log, dim=2).collect()}
     assert rejected == {"wrong_dimension": 1, "null_values": 1}
     scaled = {r["vector_id"]: r for r in vectors.normalized(
-        spark.createDataFrame([("a", [3.0, 4.0]), ("z", [0.0, 0.0])], "vector_id string, values array<float>"))
+        spark.createDataFrame([("a", [3.0, 4.0]), ("z", [0.0, 0.0])],
+                              "vector_id string, values array<float>"))
         .collect()}
     assert scaled["a"]["norm"] == 5.0 and scaled["a"]["values"] == pytest.approx([0.6, 0.8])
     assert scaled["z"]["values"] == [0.0, 0.0]

@@ -10,7 +10,6 @@ pair is ever materialised as a row.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 import numpy as np

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, indicators, upsert
-from ..sources.tables import read_table
+import datetime
+
+from ..operators import cleaning, history, indicators, quality, upsert
+from ..operators.ranking import latest_n
+from ..operators.watchlists import in_lookback
+from ..operators.watchlists import watchlist_symbols as list_symbols
+from ..sources.tables import RAW_INPUT_TABLES, read_table, table_path
+from .store import TableStore, job_root
 
 # Names of the tables the price jobs maintain.
 RAW_TABLE = "two_stock_v2"
@@ -86,13 +92,12 @@ def monthly_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def symbol_date_key(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.history import symbol_date_key as key_of
     raw = raw_price_table(spark, root)
-    return raw.select("symbol", "date", key_of("symbol", "date").alias("symbol_date_key"))
+    key = history.symbol_date_key("symbol", "date")
+    return raw.select("symbol", "date", key.alias("symbol_date_key"))
 
 
 def latest_n_bars(spark: SparkSession, root: str, n: int = 90) -> DataFrame:
-    from ..operators.ranking import latest_n
     return latest_n(raw_price_table(spark, root), n).select("symbol", "date", "rank", "close",
                                                             "volume")
 
@@ -108,8 +113,6 @@ def merge_upsert_job(spark: SparkSession, root: str,
     merged rows with their origin ('target', 'updated', 'inserted'), the batch
     row count, and the raw table version written.
     """
-    from ..sources.tables import table_path
-    from .store import TableStore, job_root
 
     store = TableStore(spark, job_root(spark, "merge_upsert", table_path(root, "vendor_bars")))
     clean = cleaning.clean_bars_with_order(vendor_bars(spark, root))
@@ -141,57 +144,48 @@ def clean_with_order(spark: SparkSession, root: str) -> DataFrame:
 def bar_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 history with a snapshot after every extract run, rebuilt from the log in
     one pass and written as the snapshot table."""
-    from ..operators.history import history_from_runs
-    from ..sources.tables import table_path
-    from .store import TableStore, job_root
 
     store = TableStore(spark, job_root(spark, "snapshot_history", table_path(root, "vendor_bars")))
-    store.write_version(SNAPSHOT_TABLE, history_from_runs(clean_with_order(spark, root),
+    store.write_version(SNAPSHOT_TABLE, history.history_from_runs(clean_with_order(spark, root),
                                                           vendor_bars(spark, root)))
     return store.read(SNAPSHOT_TABLE)
 
 
 def run_load_counts(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.history import run_load_counts as counts
-    return counts(clean_with_order(spark, root), vendor_bars(spark, root))
+    return history.run_load_counts(clean_with_order(spark, root), vendor_bars(spark, root))
 
 
 def bars_as_of(spark: SparkSession, root: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
     """Each stored bar as known at ``as_of``; runs after that moment are never read."""
-    from ..operators.history import bars_as_of as as_of_rows, history_from_runs
     moment = F.lit(as_of).cast("timestamp_ntz")
-    hist = history_from_runs(clean_with_order(spark, root), vendor_bars(spark, root), until=moment)
-    return as_of_rows(hist, moment)
+    hist = history.history_from_runs(clean_with_order(spark, root), vendor_bars(spark, root),
+                                     until=moment)
+    return history.bars_as_of(hist, moment)
 
 
 def bar_revision_summary(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.history import bar_revision_summary as summary
-    return summary(bar_snapshot_history(spark, root))
+    return history.bar_revision_summary(bar_snapshot_history(spark, root))
 
 
 def unique_combination(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.quality import unique_combination as uniq
-    return uniq(clean_bars(spark, root))
+    return quality.unique_combination(clean_bars(spark, root))
 
 
 def not_null_check(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.quality import not_null_check as nn
     raw = raw_price_table(spark, root)
     stg = indicators.stg_stock_data(raw)
-    return nn({"raw": raw, "stg_stock_data": stg,
+    return quality.not_null_check({"raw": raw, "stg_stock_data": stg,
                "fct_stock_metrics": indicators.fct_stock_metrics(stg)})
 
 
 def data_test_report(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.quality import data_test_report as report
     raw = raw_price_table(spark, root)
     stg = indicators.stg_stock_data(raw)
-    return report(raw, stg, indicators.fct_stock_metrics(stg))
+    return quality.data_test_report(raw, stg, indicators.fct_stock_metrics(stg))
 
 
 def conform_bars_contract(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.quality import conform_bars_contract as conform
-    return conform(clean_bars(spark, root))
+    return quality.conform_bars_contract(clean_bars(spark, root))
 
 
 def watchlists(spark: SparkSession, root: str) -> DataFrame:
@@ -199,13 +193,11 @@ def watchlists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def watchlist_symbols(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.watchlists import watchlist_symbols as symbols
-    return symbols(watchlists(spark, root))
+    return list_symbols(watchlists(spark, root))
 
 
 def bars_lookback(spark: SparkSession, root: str) -> DataFrame:
     """Stored bars of each watchlist's symbols over its look-back window."""
-    from ..operators.watchlists import in_lookback
     raw = raw_price_table(spark, root)
     rows = in_lookback(watchlists(spark, root), raw)
     return rows.select("watchlist_id", "symbol", "date", "open", "high", "low", "close",
@@ -219,9 +211,8 @@ def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
     first reduced to symbols some watchlist names (a semi join on the window's
     partition key); the model then runs only for those symbols.
     """
-    from ..operators.watchlists import in_lookback, watchlist_symbols as symbols
     lists = watchlists(spark, root)
-    wanted = symbols(lists).select("symbol")
+    wanted = list_symbols(lists).select("symbol")
     stg = stg_stock_data(spark, root).join(wanted, "symbol", "left_semi")
     rows = in_lookback(lists, indicators.fct_stock_metrics(stg))
     return rows.select("watchlist_id", "symbol", "date", "close", "moving_avg_7d",
@@ -229,9 +220,7 @@ def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    from ..operators.quality import row_counts
-    from ..sources.tables import RAW_INPUT_TABLES
-    return row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
+    return quality.row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
 
 
 
@@ -249,13 +238,6 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
 
     Returns the live tables and models as DataFrames.
     """
-    import datetime
-
-    from ..operators.history import snapshot_step
-    from ..operators.quality import data_test_report as report_of
-    from .store import TableStore, job_root
-    from ..sources.tables import table_path
-
     store = store or TableStore(spark, job_root(spark, "price_elt", table_path(root, "vendor_bars")))
     when = snapshot_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     run_ts = F.lit(when).cast("timestamp_ntz")
@@ -270,12 +252,13 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
         fct = indicators.fct_stock_metrics(stg)
         stg.createOrReplaceTempView("stg_stock_data")
         fct.createOrReplaceTempView("fct_stock_metrics")
-        store.write_version(TEST_REPORT, report_of(raw, spark.table("stg_stock_data"),
-                                                   spark.table("fct_stock_metrics")))
+        report = quality.data_test_report(raw, spark.table("stg_stock_data"),
+                                          spark.table("fct_stock_metrics"))
+        store.write_version(TEST_REPORT, report)
         report = store.read(TEST_REPORT)
         if report.filter(~F.col("passed")).isEmpty():
-            history = store.read(SNAPSHOT_TABLE)
-            store.write_version(SNAPSHOT_TABLE, snapshot_step(history, stg, run_ts))
+            snapshot = store.read(SNAPSHOT_TABLE)
+            store.write_version(SNAPSHOT_TABLE, history.snapshot_step(snapshot, stg, run_ts))
     raw = store.read(RAW_TABLE)
     raw = None if raw is None else raw.select(*upsert.RAW_COLUMNS)
     stg = None if raw is None else indicators.stg_stock_data(raw)
@@ -297,7 +280,6 @@ def load_batch(store, batch: DataFrame, load_ts: str | None = None) -> int:
     Otherwise the staged rows are upserted (NULLs overwrite, unrelated rows keep
     their load time) into a new table version and their count is returned.
     """
-    import datetime
 
     when = load_ts or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     staged_rows = upsert.raw_price_rows(upsert.latest_per_key(batch),
