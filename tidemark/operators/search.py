@@ -195,19 +195,24 @@ def approx_top_k(spark: SparkSession, index: DataFrame, vectors: DataFrame, quer
     """
     c = candidates or k * CANDIDATES_PER_RESULT
     q = queries.select("request_id", "query_vector")
+    codes = index.select("vector_id", "bucket", "scale", "codes", F.lit("").alias("title"))
+    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("vector_id"))
     parts = []
     for ids, matrix in _query_chunks(q, chunk):
-        picked = index.select("vector_id", "bucket", "scale", "codes", F.lit("").alias("title")) \
-            .mapInPandas(_partition_top_k(ids, matrix, c, _quantized_batch(dim)), MATCH_SCHEMA)
-        w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("vector_id"))
-        best = picked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= c) \
-            .select("request_id", "vector_id")
-        parts.append(best)
+        picked = codes.mapInPandas(_partition_top_k(ids, matrix, c, _quantized_batch(dim)),
+                                   MATCH_SCHEMA)
+        best = (picked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= c)
+                .select("request_id", "vector_id", bucket_of("vector_id", buckets).alias("bucket")))
+        # Both broadcast sides are bounded by the chunk: at most chunk x c candidate ids,
+        # and the chunk's own query vectors.
+        asked = spark.createDataFrame(
+            [(int(i), [float(x) for x in v]) for i, v in zip(ids, matrix)],
+            "request_id bigint, query_vector array<double>")
+        scored = (F.broadcast(best).join(vectors, ["bucket", "vector_id"])
+                  .join(F.broadcast(asked), "request_id")
+                  .select("request_id", "vector_id", dot("query_vector", "values").alias("score"),
+                          "title"))
+        parts.append(scored)
     if not parts:
         return spark.createDataFrame([], _rank_schema())
-    chosen = reduce(DataFrame.unionByName, parts)
-    asked = q.join(chosen, "request_id")
-    keyed = asked.withColumn("bucket", bucket_of("vector_id", buckets))
-    scored = (F.broadcast(keyed).join(vectors, ["bucket", "vector_id"])
-              .select("request_id", "vector_id", dot("query_vector", "values").alias("score"), "title"))
-    return _rank(scored, k)
+    return _rank(reduce(DataFrame.unionByName, parts), k)
