@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning
 from tidemark.plans.forecasting import full_refresh
@@ -54,3 +55,17 @@ def test_full_refresh_refuses_empty(spark, scratch_dir):
     with pytest.raises(ValueError):
         full_refresh(store, "stock_price", first.limit(0))
     assert [tuple(r) for r in store.read("stock_price").collect()] == [("AAA", 1.0)]
+
+
+def test_failed_write_publishes_nothing(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    good = spark.createDataFrame([("AAA", 1.0)], "symbol string, close double")
+    full_refresh(store, "stock_price", good)
+    failing = good.withColumn("close", F.when(F.col("close") > 0, F.raise_error(F.lit("vendor outage")))
+                              .otherwise(F.col("close")).cast("double"))
+    with pytest.raises(Exception):
+        full_refresh(store, "stock_price", failing)
+    with pytest.raises(Exception):
+        store.write_version("stock_price", failing)
+    assert store.versions("stock_price") == [1]
+    assert [tuple(r) for r in store.read("stock_price").collect()] == [("AAA", 1.0)]
