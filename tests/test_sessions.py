@@ -87,3 +87,11 @@ def test_csv_load_once_and_all_or_nothing(spark, scratch_dir):
                                               "session_timestamp": ts_dir}).collect()}
     assert third["user_session_channel"] == (2, 1, 0, False)
     assert read_loaded(store, "user_session_channel").count() == 3
+
+
+def test_conform_channels_defaults_only_absent_columns(spark):
+    from tidemark.operators.sessions import conform_channels
+    no_channel = spark.createDataFrame([("1", "s1")], "user_id string, session_id string")
+    assert [tuple(r) for r in conform_channels(no_channel).collect()] == [(1, "s1", "direct")]
+    with_null = spark.createDataFrame([("x", "s2", None)], "user_id string, session_id string, channel string")
+    assert [tuple(r) for r in conform_channels(with_null).collect()] == [(None, "s2", None)]

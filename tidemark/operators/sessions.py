@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SUMMARY_COLUMNS = ("user_id", "session_id", "channel", "ts")
 
@@ -17,3 +18,24 @@ def session_summary(channels: DataFrame, timestamps: DataFrame) -> DataFrame:
     return (channels.select("user_id", "session_id", "channel")
             .join(timestamps.select("session_id", "ts"), "session_id", "inner")
             .select(*SUMMARY_COLUMNS))
+
+
+# Typed contract of the session-channel table: column, type, default when the column is absent.
+CHANNEL_CONTRACT = (("user_id", "bigint", None), ("session_id", "string", None),
+                    ("channel", "string", "direct"))
+
+
+def conform_channels(df: DataFrame) -> DataFrame:
+    """Rows in the session-channel table's types.
+
+    A column missing from the extract takes its default ('direct' for channel);
+    a NULL value in a present column stays NULL.  Values that do not fit the
+    type become NULL and are then counted by the contract check.
+    """
+    cols = []
+    for name, dtype, default in CHANNEL_CONTRACT:
+        if name in df.columns:
+            cols.append(F.col(name).try_cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(default).cast(dtype).alias(name))
+    return df.select(*cols)

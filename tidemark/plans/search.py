@@ -132,7 +132,7 @@ def render_matches(matches: DataFrame, title_chars: int = 70) -> DataFrame:
     score_4 = F.round("score", 4)
     title_70 = F.substring(F.coalesce(F.col("title"), F.lit("")), 1, title_chars)
     line = F.concat(F.lit("ID: "), F.col("vector_id"), F.lit(", Score: "),
-                    F.format_number(score_4, 4), F.lit(", Title: "), title_70, F.lit("..."))
+                    F.format_string("%.4f", score_4), F.lit(", Title: "), title_70, F.lit("..."))
     return matches.select("request_id", "rank", "vector_id", score_4.alias("score_4"),
                           title_70.alias("title_70"), line.alias("line"))
 
