@@ -45,9 +45,9 @@ JOBS = {
     "metadata_json": search.metadata_json, "vector_index_rebuild": search.vector_index_rebuild,
     "vector_upsert_stream": streams.vector_upsert_stream, "l2_normalize": search.l2_normalize,
     "vector_top_k": search.vector_top_k, "format_matches": search.format_matches,
+    "rejected_vector_writes": search.rejected_vector_writes,
+    "refused_quote_symbols": quotes.refused_quote_symbols,
 }
-# Checked where the input is built from the tables first (outside this package).
-BUILT_INPUT = {"csv_session_load"}
 
 
 def normalise(value):
@@ -80,7 +80,7 @@ def tables(request, data_root):
 
 
 def test_every_sql_file_has_a_job():
-    assert set(available()) == set(JOBS) | BUILT_INPUT
+    assert set(available()) == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
