@@ -49,7 +49,8 @@ def newest_histories(histories: DataFrame) -> DataFrame:
     so the bar arrays are read but never shuffled through the aggregate.
     """
     winners = latest_per_key(histories.select("symbol", "requested_at", "history_id"),
-                             keys=("symbol",), order=("requested_at", "history_id"))
+                             keys=("symbol",), order=("requested_at", "history_id"),
+                             ties_are_copies=True)
     return histories.join(winners.select("history_id"), "history_id", "left_semi")
 
 

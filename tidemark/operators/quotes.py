@@ -78,7 +78,8 @@ def newest_usable_series(payloads: DataFrame) -> DataFrame:
     (latest ``requested_at``, then larger ``payload_id``)."""
     parsed = (payloads.select("symbol", "requested_at", "payload_id", series_map("body").alias("series"))
               .filter(F.size("series") > 0))
-    return latest_per_key(parsed, keys=("symbol",), order=("requested_at", "payload_id"))
+    return latest_per_key(parsed, keys=("symbol",), order=("requested_at", "payload_id"),
+                          ties_are_copies=True)
 
 
 def refresh_rows(latest: DataFrame, keep: int = KEEP_DATES) -> DataFrame:

@@ -21,17 +21,25 @@ RAW_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "adj_
                "source", "load_ts")
 
 
-def latest_per_key(df: DataFrame, keys=KEY, order=DELIVERY_ORDER) -> DataFrame:
+def latest_per_key(df: DataFrame, keys=KEY, order=DELIVERY_ORDER,
+                   ties_are_copies: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Written as ``max_by`` in a hash aggregate, so each task first reduces its own
+    Written as ``max_by`` in an aggregate, so each task first reduces its own
     rows per key (partial aggregation) before the shuffle: a key delivered many
     times, such as a symbol polled all day, crosses the network once per task.
+
+    When rows that tie on ``order`` are copies of each other (or ``order`` is
+    unique), each column is taken with its own ``max_by``: columns a query does
+    not use are then pruned from the scan and the shuffle.  Otherwise the row is
+    packed into one struct so all its values come from the same row.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in others])
     ordering = F.struct(*[F.col(c) for c in order])
+    if ties_are_copies:
+        return df.groupBy(*keys).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in others])
+    packed = F.struct(*[F.col(c) for c in others])
     return (df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
 

@@ -24,7 +24,8 @@ def rebuild_index(upserts: DataFrame, dim: int = DIMENSION) -> DataFrame:
     an id rewritten many times crosses the shuffle once per task.
     """
     ok = upserts.filter(accepted(upserts, dim)).select(*VECTOR_COLUMNS)
-    return latest_per_key(ok, keys=("vector_id",), order=("upserted_at",)).select(*VECTOR_COLUMNS)
+    newest = latest_per_key(ok, keys=("vector_id",), order=("upserted_at",), ties_are_copies=True)
+    return newest.select(*VECTOR_COLUMNS)
 
 
 def rejected_counts(upserts: DataFrame, dim: int = DIMENSION) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime
+import functools
 
 from ..operators import cleaning, history, indicators, quality, upsert
 from ..operators.ranking import latest_n
@@ -47,7 +48,9 @@ def trading_dates(spark: SparkSession, root: str) -> DataFrame:
 def raw_price_table(spark: SparkSession, root: str, keep_order: bool = False) -> DataFrame:
     """The raw price table every incremental load converges to: the newest clean
     delivery per (symbol, date), typed to the table contract."""
-    latest = upsert.latest_per_key(cleaning.clean_bars_with_order(vendor_bars(spark, root)))
+    # Deliveries that tie on fetch time, run and date text are copies of one row.
+    latest = upsert.latest_per_key(cleaning.clean_bars_with_order(vendor_bars(spark, root)),
+                                   ties_are_copies=True)
     return upsert.raw_price_rows(latest, keep_order=keep_order)
 
 
@@ -117,8 +120,9 @@ def merge_upsert_job(spark: SparkSession, root: str,
     store = TableStore(spark, job_root(spark, "merge_upsert", table_path(root, "vendor_bars")))
     clean = cleaning.clean_bars_with_order(vendor_bars(spark, root))
     c = F.lit(cutoff).cast("timestamp_ntz")
-    target_rows = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") < c)))
-    batch_rows = upsert.raw_price_rows(upsert.latest_per_key(clean.filter(F.col("fetched_at") >= c)))
+    newest = functools.partial(upsert.latest_per_key, ties_are_copies=True)
+    target_rows = upsert.raw_price_rows(newest(clean.filter(F.col("fetched_at") < c)))
+    batch_rows = upsert.raw_price_rows(newest(clean.filter(F.col("fetched_at") >= c)))
     base = store.write_version(RAW_TABLE, target_rows)
     target = spark.read.parquet(store.version_path(RAW_TABLE, base))
     staged = spark.read.parquet(store.write_candidate("staged_bars", batch_rows))
@@ -241,7 +245,8 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
     store = store or TableStore(spark, job_root(spark, "price_elt", table_path(root, "vendor_bars")))
     when = snapshot_at or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     run_ts = F.lit(when).cast("timestamp_ntz")
-    staged = upsert.raw_price_rows(upsert.latest_per_key(clean_with_order(spark, root)),
+    staged = upsert.raw_price_rows(upsert.latest_per_key(clean_with_order(spark, root),
+                                                         ties_are_copies=True),
                                    load_ts=run_ts, keep_order=True)
     current = store.read(RAW_TABLE)
     if not staged.isEmpty():
@@ -282,7 +287,7 @@ def load_batch(store, batch: DataFrame, load_ts: str | None = None) -> int:
     """
 
     when = load_ts or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    staged_rows = upsert.raw_price_rows(upsert.latest_per_key(batch),
+    staged_rows = upsert.raw_price_rows(upsert.latest_per_key(batch, ties_are_copies=True),
                                         load_ts=F.lit(when).cast("timestamp_ntz"), keep_order=True)
     candidate = store.write_candidate("staged_bars", staged_rows)
     staged = store.spark.read.parquet(candidate)

@@ -26,7 +26,8 @@ def apply_bar_batch(store: TableStore, batch: DataFrame, batch_id: int,
     An empty batch, or one whose rows are all rejected, writes nothing.
     """
     clean = cleaning.clean_bars_with_order(batch)
-    staged = upsert.raw_price_rows(upsert.latest_per_key(clean), keep_order=True)
+    staged = upsert.raw_price_rows(upsert.latest_per_key(clean, ties_are_copies=True),
+                                   keep_order=True)
     if staged.isEmpty():
         return
     version = batch_id + 1
