@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 from tidemark.operators import cleaning, upsert
-from tidemark.plans.store import TableStore
 from tidemark.streaming import bars, vectors
 
 SCHEMA = ("symbol string, bar_date string, open double, high double, low double, close double, "
@@ -36,47 +35,63 @@ def test_restart_and_late_files(spark, scratch_dir):
     first = [bar(2, 10.0, 1, 3), bar(3, 11.0, 1, 3)]
     second = [bar(3, 12.0, 2, 5), bar(4, 13.0, 2, 5), bar(2, 9.0, 3, 1)]   # late, older fetch for day 2
     land(spark, landing, "run1", first)
-    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
-    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
+    checkpoint, staging = os.path.join(scratch_dir, "checkpoint"), os.path.join(scratch_dir, "staging")
     source = f"{landing}/*"
-    bars.run_bar_stream(spark, source, store, checkpoint)
-    assert measures(bars.raw_table(store)) == measures(batch_table(spark, first))
+    bars.run_bar_stream(spark, source, table, checkpoint, staging)
+    assert measures(bars.raw_table(table)) == measures(batch_table(spark, first))
     land(spark, landing, "run2", second)
-    bars.run_bar_stream(spark, source, store, checkpoint)          # restart picks up the new file only
+    bars.run_bar_stream(spark, source, table, checkpoint, staging)   # restart: new file only
     want = measures(batch_table(spark, first + second))
-    assert measures(bars.raw_table(store)) == want
-    bars.run_bar_stream(spark, source, store, checkpoint)          # nothing new: unchanged
-    assert measures(bars.raw_table(store)) == want
+    assert measures(bars.raw_table(table)) == want
+    bars.run_bar_stream(spark, source, table, checkpoint, staging)   # nothing new: unchanged
+    assert measures(bars.raw_table(table)) == want
 
 
 def test_replayed_and_empty_batches(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+    table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
+    staging = os.path.join(scratch_dir, "staging")
     rows = [bar(2, 10.0, 1, 3), bar(2, 10.5, 2, 4)]
     batch = spark.createDataFrame(rows, SCHEMA)
-    bars.apply_bar_batch(store, batch, 0)
-    once = measures(bars.raw_table(store))
-    bars.apply_bar_batch(store, batch, 0)
-    assert measures(bars.raw_table(store)) == once
+    bars.apply_bar_batch(table, batch, 0, staging)
+    once = measures(bars.raw_table(table))
+    bars.apply_bar_batch(table, batch, 0, staging)
+    assert measures(bars.raw_table(table)) == once
+    older = spark.createDataFrame([bar(2, 9.0, 0, 1), bar(3, 8.0, 0, 1)], SCHEMA)
+    bars.apply_bar_batch(table, older, 1, staging)                  # day 2 keeps the newer row
+    assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [8.0, 10.5]
+    before = measures(bars.raw_table(table))
     rejected = spark.createDataFrame([bar(5, float("nan"), 3, 5)], SCHEMA)
-    versions = store.versions(bars.RAW_TABLE)
-    bars.apply_bar_batch(store, rejected, 1)
-    bars.apply_bar_batch(store, batch.limit(0), 2)
-    assert store.versions(bars.RAW_TABLE) == versions
+    bars.apply_bar_batch(table, rejected, 2, staging)
+    bars.apply_bar_batch(table, batch.limit(0), 3, staging)
+    assert measures(bars.raw_table(table)) == before
+
+
+def test_only_touched_years_are_rewritten(spark, scratch_dir):
+    table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
+    staging = os.path.join(scratch_dir, "staging")
+    old = [("AAA", "2019-03-04", 5.0, 6.0, 4.0, 5.0, 5.0, 1.0, 1, dt.datetime(2019, 3, 5))]
+    bars.apply_bar_batch(table, spark.createDataFrame(old, SCHEMA), 0, staging)
+    year_2019 = os.path.join(table.path, "year=2019")
+    files_before = sorted(os.listdir(year_2019))
+    bars.apply_bar_batch(table, spark.createDataFrame([bar(2, 10.0, 1, 3)], SCHEMA), 1, staging)
+    assert sorted(os.listdir(year_2019)) == files_before
+    assert len(bars.raw_table(table).collect()) == 2
 
 
 def test_vector_stream_late_write_loses(spark, scratch_dir):
     schema = ("vector_id string, values array<float>, "
               "metadata struct<title:string,release_date:string,movie_id:string>, upserted_at timestamp_ntz")
     t = dt.datetime(2025, 1, 1)
-    store = TableStore(spark, scratch_dir)
+    tables = vectors.VectorTables(spark, scratch_dir, buckets=4)
     a, b = [1.0] + [0.0] * 383, [0.0, 1.0] + [0.0] * 382
     newer = spark.createDataFrame([("m-1", a, None, t + dt.timedelta(hours=1))], schema)
     older = spark.createDataFrame([("m-1", b, None, t), ("m-2", None, None, t),
                                    ("m-3", [1.0, 2.0], None, t)], schema)
-    vectors.apply_vector_batch(store, newer, 0)
-    vectors.apply_vector_batch(store, older, 1)
-    vectors.apply_vector_batch(store, older, 1)
-    rows = store.read(vectors.VECTOR_TABLE).collect()
+    vectors.apply_vector_batch(tables, newer, 0)
+    vectors.apply_vector_batch(tables, older, 1)
+    vectors.apply_vector_batch(tables, older, 1)
+    rows = tables.read().collect()
     assert [(r["vector_id"], r["values"]) for r in rows] == [("m-1", a)]
-    rejected = {r["reason"]: r["rows"] for r in vectors.rejected_total(store).collect()}
+    rejected = {r["reason"]: r["rows"] for r in vectors.rejected_total(tables).collect()}
     assert rejected == {"null_values": 1, "wrong_dimension": 1}

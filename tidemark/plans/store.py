@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import run_id, shared_root
 
@@ -102,3 +103,55 @@ class TableStore:
         """Create an empty table with ``like``'s schema if the table has no version."""
         if self.latest_version(name) is None:
             self.write_version(name, like.limit(0), 1)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one column and upserted partition by partition.
+
+    An upsert reads only the partitions its rows touch, merges them with the
+    rows, writes the result to a staging folder, then replaces exactly those
+    partitions (dynamic partition overwrite).  The cost follows the batch and the
+    partitions it touches, not the table size.  Replacing several partitions is
+    not atomic, but the merge is idempotent, so replaying the batch after a
+    failure gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition_col = partition_col
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """True once a partition has been committed (uncommitted output stays hidden)."""
+        folder = self._Path(self.path)
+        if not self._fs.exists(folder):
+            return False
+        prefix = f"{self.partition_col}="
+        return any(st.isDirectory() and st.getPath().getName().startswith(prefix)
+                   for st in self._fs.listStatus(folder))
+
+    def read(self) -> DataFrame | None:
+        return self.spark.read.parquet(self.path) if self.exists() else None
+
+    def upsert(self, rows: DataFrame, merge, staging: str) -> None:
+        """Merge ``rows`` (which carry the partition column) into the table.
+
+        ``merge(current, rows)`` returns the new contents of the touched
+        partitions; ``staging`` is a folder for this batch (reused on replay).
+        The touched partition values are collected to the driver; their number
+        is bounded by the partitioning scheme, not by the data.
+        """
+        col = self.partition_col
+        touched = [r[0] for r in rows.select(col).distinct().collect()]
+        values = [t for t in touched if t is not None]
+        hit = F.col(col).isin(values) | (F.col(col).isNull() if None in touched else F.lit(False))
+        current = self.read().filter(hit) if self.exists() else None
+        merged = rows if current is None else merge(current, rows.select(*current.columns))
+        # One shuffle groups each partition's rows, so every partition is written as few
+        # files instead of one per task.
+        merged.repartition(col).write.mode("overwrite").partitionBy(col).parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(self.path))

@@ -18,9 +18,10 @@ def _store(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]
 def incremental_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed vendor bars into the raw price table by upsert."""
     source = table_path(root, "vendor_bars")
-    store, checkpoint = _store(spark, "bar_stream", source)
-    bars.run_bar_stream(spark, source, store, checkpoint)
-    return bars.raw_table(store)
+    folder = job_root(spark, "bar_stream", source)
+    table = bars.raw_price_table(spark, folder)
+    bars.run_bar_stream(spark, source, table, f"{folder}/_checkpoint", f"{folder}/_staging")
+    return bars.raw_table(table)
 
 
 def quote_payload_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +35,7 @@ def quote_payload_stream(spark: SparkSession, root: str) -> DataFrame:
 def vector_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Apply vector upserts as they arrive, the newest write per id winning."""
     source = table_path(root, "vector_upserts")
-    store, checkpoint = _store(spark, "vector_stream", source)
-    vectors.run_vector_stream(spark, source, store, checkpoint)
-    return store.read(vectors.VECTOR_TABLE)
+    folder = job_root(spark, "vector_stream", source)
+    tables = vectors.VectorTables(spark, folder)
+    vectors.run_vector_stream(spark, source, tables, f"{folder}/_checkpoint")
+    return tables.read()

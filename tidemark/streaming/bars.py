@@ -4,42 +4,56 @@ Landed files are read as a stream; progress lives in the query checkpoint, so
 each file is applied once and a restart resumes where it stopped.  Every
 micro-batch is cleaned, reduced to the newest delivery per (symbol, date), and
 merged into the raw price table, where a stored row is replaced only by a newer
-delivery.  The merge result is written as the table version numbered after the
-batch, so a replayed batch rewrites the same version from the same base and
-gives the same table.  No watermark is used: late corrections must still win.
+delivery.  The table is partitioned by year of the trading date and only the
+years a batch touches are rewritten, so a nightly batch costs about one year of
+the table, not all of it.  The merge is idempotent: a replayed batch or a
+restart gives the same table.  No watermark is used: late corrections must
+still win.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, upsert
-from ..plans.store import TableStore
+from ..plans.store import PartitionedTable
 
 RAW_TABLE = "two_stock_v2"
+PARTITION = "year"
 
 
-def apply_bar_batch(store: TableStore, batch: DataFrame, batch_id: int,
-                    table: str = RAW_TABLE) -> None:
+def raw_price_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The streamed raw price table under ``root``, partitioned by trading year."""
+    return PartitionedTable(spark, f"{root}/{RAW_TABLE}", PARTITION)
+
+
+def apply_bar_batch(table: PartitionedTable, batch: DataFrame, batch_id: int, staging: str) -> None:
     """Merge one micro-batch of vendor rows into the raw price table.
 
     An empty batch, or one whose rows are all rejected, writes nothing.
     """
     clean = cleaning.clean_bars_with_order(batch)
     staged = upsert.raw_price_rows(upsert.latest_per_key(clean, ties_are_copies=True),
-                                   keep_order=True)
-    if staged.isEmpty():
+                                   keep_order=True).withColumn(PARTITION, F.year("date"))
+    folder = f"{staging}/batch={batch_id}"
+    staged.write.mode("overwrite").parquet(f"{folder}/staged")
+    rows = batch.sparkSession.read.parquet(f"{folder}/staged")
+    if rows.isEmpty():
         return
-    version = batch_id + 1
-    current = store.read(table, below=version)
-    merged = staged if current is None else upsert.newer_wins_upsert(current, staged)
-    store.write_version(table, merged, version)
+    table.upsert(rows, upsert.newer_wins_upsert, f"{folder}/merged")
 
 
 def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply,
-                        max_files_per_trigger: int | None = None) -> None:
+                        staging: str, max_files_per_trigger: int | None = None) -> None:
     """Stream the Parquet files under ``source`` through ``apply(batch, batch_id)``,
-    process everything not yet applied, then stop (``availableNow``)."""
+    process everything not yet applied, then stop (``availableNow``).
+
+    Each micro-batch is first staged as Parquet under ``staging`` (replaced if the
+    batch is replayed) and ``apply`` reads the staged copy: the work then runs as
+    an ordinary batch job with adaptive execution, and a lost executor recomputes
+    from the staged files instead of the source.
+    """
     schema = spark.read.parquet(source).schema
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
@@ -53,11 +67,9 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        landed = f"{staging}/landed/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(landed)
+        apply(spark.read.parquet(landed), batch_id)
 
     query = (stream.writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint)
@@ -66,16 +78,16 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply
     query.awaitTermination()
 
 
-def run_bar_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                   max_files_per_trigger: int | None = None, table: str = RAW_TABLE) -> None:
+def run_bar_stream(spark: SparkSession, source: str, table: PartitionedTable, checkpoint: str,
+                   staging: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert every landed vendor file not yet applied into the raw price table."""
     run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_bar_batch(store, df, batch_id, table),
-                        max_files_per_trigger)
+                        lambda df, batch_id: apply_bar_batch(table, df, batch_id, staging),
+                        staging, max_files_per_trigger)
 
 
-def raw_table(store: TableStore, table: str = RAW_TABLE) -> DataFrame | None:
-    """The live raw price table without the delivery-order columns."""
-    df = store.read(table)
+def raw_table(table: PartitionedTable) -> DataFrame | None:
+    """The live raw price table without the delivery-order and partition columns."""
+    df = table.read()
     return None if df is None else df.select(*upsert.RAW_COLUMNS)
 

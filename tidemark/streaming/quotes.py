@@ -37,4 +37,4 @@ def run_quote_stream(spark: SparkSession, source: str, store: TableStore, checkp
                      max_files_per_trigger: int | None = None) -> None:
     run_until_caught_up(spark, source, checkpoint,
                         lambda df, batch_id: apply_payload_batch(store, df, batch_id),
-                        max_files_per_trigger)
+                        f"{store.root}/_staging", max_files_per_trigger)

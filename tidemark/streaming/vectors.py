@@ -2,9 +2,10 @@
 
 Each micro-batch drops rejected writes (NULL values or a wrong dimension),
 counting them, keeps its newest write per id and merges it into the table so
-that a write with an older ``upserted_at`` never replaces a newer one.  Tables
-are written as the versions numbered after the batch, so replays and restarts
-give the same table.
+that a write with an older ``upserted_at`` never replaces a newer one.  The
+table is partitioned by a hash bucket of the id and a batch rewrites only the
+buckets it touches; the merge is idempotent, so replays and restarts give the
+same table.
 """
 
 from __future__ import annotations
@@ -13,38 +14,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import upsert, vectors
-from ..plans.store import TableStore
+from ..operators.search import bucket_of
+from ..plans.store import PartitionedTable
 from .bars import run_until_caught_up
 
 VECTOR_TABLE = "movie_vectors"
 REJECTS_TABLE = "rejected_writes"
+BUCKETS = 64
 
 
-def apply_vector_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
+class VectorTables:
+    """The streamed vector table (bucketed by id) and its log of rejected writes."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.vectors = PartitionedTable(spark, f"{self.root}/{VECTOR_TABLE}", "bucket")
+        self.rejects = PartitionedTable(spark, f"{self.root}/{REJECTS_TABLE}", "batch_id")
+
+    def read(self) -> DataFrame | None:
+        df = self.vectors.read()
+        return None if df is None else df.select(*vectors.VECTOR_COLUMNS)
+
+
+def _replace(current: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _newer_wins(current: DataFrame, rows: DataFrame) -> DataFrame:
+    return upsert.newer_wins_upsert(current, rows, keys=("vector_id",), order=("upserted_at",))
+
+
+def apply_vector_batch(tables: VectorTables, batch: DataFrame, batch_id: int) -> None:
+    staging = f"{tables.root}/_staging/batch={batch_id}"
     rejected = vectors.rejected_counts(batch).withColumn("batch_id", F.lit(batch_id))
-    earlier = store.read(REJECTS_TABLE, below=version)
-    store.write_version(REJECTS_TABLE, rejected if earlier is None else
-                        earlier.filter(F.col("batch_id") != batch_id).unionByName(rejected), version)
-    newest = vectors.rebuild_index(batch)
-    if newest.isEmpty():
+    if not rejected.isEmpty():
+        tables.rejects.upsert(rejected, _replace, f"{staging}/rejects")
+    newest = vectors.rebuild_index(batch).withColumn(
+        "bucket", bucket_of("vector_id", tables.buckets))
+    newest.write.mode("overwrite").parquet(f"{staging}/staged")
+    rows = batch.sparkSession.read.parquet(f"{staging}/staged")
+    if rows.isEmpty():
         return
-    current = store.read(VECTOR_TABLE, below=version)
-    merged = newest if current is None else upsert.newer_wins_upsert(
-        current, newest, keys=("vector_id",), order=("upserted_at",))
-    store.write_version(VECTOR_TABLE, merged.select(*vectors.VECTOR_COLUMNS), version)
+    tables.vectors.upsert(rows, _newer_wins, f"{staging}/vectors")
 
 
-def run_vector_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
+def run_vector_stream(spark: SparkSession, source: str, tables: VectorTables, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_vector_batch(store, df, batch_id),
-                        max_files_per_trigger)
+                        lambda df, batch_id: apply_vector_batch(tables, df, batch_id),
+                        f"{tables.root}/_staging", max_files_per_trigger)
 
 
-def rejected_total(store: TableStore) -> DataFrame:
+def rejected_total(tables: VectorTables) -> DataFrame:
     """Rejected writes per reason over every batch applied so far."""
-    log = store.read(REJECTS_TABLE)
+    log = tables.rejects.read()
     if log is None:
-        return store.spark.createDataFrame([], "reason string, rows bigint")
+        return tables.vectors.spark.createDataFrame([], "reason string, rows bigint")
     return log.groupBy("reason").agg(F.sum("rows").alias("rows"))
