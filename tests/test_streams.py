@@ -53,29 +53,33 @@ def test_replayed_and_empty_batches(spark, scratch_dir):
     staging = os.path.join(scratch_dir, "staging")
     rows = [bar(2, 10.0, 1, 3), bar(2, 10.5, 2, 4)]
     batch = spark.createDataFrame(rows, SCHEMA)
-    bars.apply_bar_batch(table, batch, 0, staging)
+    bars.apply_bar_batch(table, batch, 0)
     once = measures(bars.raw_table(table))
-    bars.apply_bar_batch(table, batch, 0, staging)
+    bars.apply_bar_batch(table, batch, 0)                           # replayed batch
     assert measures(bars.raw_table(table)) == once
     older = spark.createDataFrame([bar(2, 9.0, 0, 1), bar(3, 8.0, 0, 1)], SCHEMA)
-    bars.apply_bar_batch(table, older, 1, staging)                  # day 2 keeps the newer row
+    bars.apply_bar_batch(table, older, 1)                           # day 2 keeps the newer row
     assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [8.0, 10.5]
     before = measures(bars.raw_table(table))
+    folders = sorted(os.listdir(table.path))
     rejected = spark.createDataFrame([bar(5, float("nan"), 3, 5)], SCHEMA)
-    bars.apply_bar_batch(table, rejected, 2, staging)
-    bars.apply_bar_batch(table, batch.limit(0), 3, staging)
+    bars.apply_bar_batch(table, rejected, 2)
+    bars.apply_bar_batch(table, batch.limit(0), 3)
     assert measures(bars.raw_table(table)) == before
+    assert sorted(os.listdir(table.path)) == folders
+    table.compact()
+    bars.apply_bar_batch(table, spark.createDataFrame([bar(4, 7.0, 5, 6)], SCHEMA), 4)
+    assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [7.0, 8.0, 10.5]
 
 
-def test_only_touched_years_are_rewritten(spark, scratch_dir):
+def test_batches_never_touch_earlier_files(spark, scratch_dir):
     table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
-    staging = os.path.join(scratch_dir, "staging")
     old = [("AAA", "2019-03-04", 5.0, 6.0, 4.0, 5.0, 5.0, 1.0, 1, dt.datetime(2019, 3, 5))]
-    bars.apply_bar_batch(table, spark.createDataFrame(old, SCHEMA), 0, staging)
-    year_2019 = os.path.join(table.path, "year=2019")
-    files_before = sorted(os.listdir(year_2019))
-    bars.apply_bar_batch(table, spark.createDataFrame([bar(2, 10.0, 1, 3)], SCHEMA), 1, staging)
-    assert sorted(os.listdir(year_2019)) == files_before
+    bars.apply_bar_batch(table, spark.createDataFrame(old, SCHEMA), 0)
+    first = {name: sorted(os.listdir(os.path.join(table.path, name))) for name in os.listdir(table.path)}
+    bars.apply_bar_batch(table, spark.createDataFrame([bar(2, 10.0, 1, 3)], SCHEMA), 1)
+    for name, files in first.items():
+        assert sorted(os.listdir(os.path.join(table.path, name))) == files
     assert len(bars.raw_table(table).collect()) == 2
 
 
@@ -83,7 +87,7 @@ def test_vector_stream_late_write_loses(spark, scratch_dir):
     schema = ("vector_id string, values array<float>, "
               "metadata struct<title:string,release_date:string,movie_id:string>, upserted_at timestamp_ntz")
     t = dt.datetime(2025, 1, 1)
-    tables = vectors.VectorTables(spark, scratch_dir, buckets=4)
+    tables = vectors.VectorTables(spark, scratch_dir)
     a, b = [1.0] + [0.0] * 383, [0.0, 1.0] + [0.0] * 382
     newer = spark.createDataFrame([("m-1", a, None, t + dt.timedelta(hours=1))], schema)
     older = spark.createDataFrame([("m-1", b, None, t), ("m-2", None, None, t),

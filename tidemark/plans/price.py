@@ -123,8 +123,7 @@ def merge_upsert_job(spark: SparkSession, root: str,
     newest = functools.partial(upsert.latest_per_key, ties_are_copies=True)
     target_rows = upsert.raw_price_rows(newest(clean.filter(F.col("fetched_at") < c)))
     batch_rows = upsert.raw_price_rows(newest(clean.filter(F.col("fetched_at") >= c)))
-    base = store.write_version(RAW_TABLE, target_rows)
-    target = spark.read.parquet(store.version_path(RAW_TABLE, base))
+    target = spark.read.parquet(store.write_version(RAW_TABLE, target_rows))
     staged = spark.read.parquet(store.write_candidate("staged_bars", batch_rows))
     batch_count = staged.count()
     merged = upsert.merge_upsert(target, staged, origin=True)

@@ -116,8 +116,8 @@ def approx_vector_top_k(spark: SparkSession, root: str, buckets: int = 64) -> Da
     store = TableStore(spark, job_root(spark, "vector_search", table_path(root, "vector_upserts")))
     corpus = _corpus(vector_index(spark, root)).withColumn(
         "bucket", search.bucket_of("vector_id", buckets))
-    version = store.write_version(VECTOR_TABLE, corpus.repartition("bucket"), partition_by="bucket")
-    stored = spark.read.parquet(store.version_path(VECTOR_TABLE, version))
+    stored = spark.read.parquet(store.write_version(VECTOR_TABLE, corpus.repartition("bucket"),
+                                                    partition_by="bucket"))
     store.write_version("vector_codes", search.quantized_index(stored, buckets))
     return search.approx_top_k(spark, store.read("vector_codes"), stored,
                                search_queries(spark, root), buckets)

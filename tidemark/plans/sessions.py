@@ -75,7 +75,7 @@ def _loaded_version(store: TableStore, log: DataFrame | None, table: str) -> int
 def read_loaded(store: TableStore, table: str) -> DataFrame | None:
     """A session table as of the last committed load."""
     v = _loaded_version(store, store.read(LOAD_LOG), table)
-    return None if v is None else store.spark.read.parquet(store.version_path(table, v))
+    return None if v is None else store.spark.read.parquet(store.path_of(table, v))
 
 
 def load_session_csvs(spark: SparkSession, store: TableStore,
@@ -110,7 +110,7 @@ def load_session_csvs(spark: SparkSession, store: TableStore,
         entries = []
         for table, (rows, new_files) in staged.items():
             base = _loaded_version(store, log, table)
-            current = (spark.read.parquet(store.version_path(table, base)) if base is not None
+            current = (spark.read.parquet(store.path_of(table, base)) if base is not None
                        else store.read(table))
             version = (base or 1) + 1
             store.write_version(table, current.unionByName(rows), version)

@@ -1,10 +1,10 @@
 """Versioned Parquet tables in a shared folder, published by writing a new version.
 
 Spark's file tables cannot be merged into or overwritten while being read, so a
-table is a folder of numbered versions ``<root>/<name>/v000000000001``.  The live
-table is the newest version that Spark committed (its ``_SUCCESS`` marker is
-written last), so a failed write is never visible and older versions remain for
-rollback.  A candidate written under ``_candidates`` becomes live by a rename,
+table is a folder of numbered versions ``<root>/<name>/v000000000001-<token>``.
+The live table is the newest version that Spark committed (its ``_SUCCESS``
+marker is written last), so a failed write is never visible and older versions
+remain for rollback.  Nothing here overwrites or deletes a folder.  A candidate written under ``_candidates`` becomes live by a rename,
 which is a metadata operation on HDFS-like stores.  This assumes one writer per
 table; it is a publish convention, not a transaction log.
 """
@@ -14,8 +14,8 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from ..operators.upsert import latest_per_key
 from ..session import run_id, shared_root
 
 VERSION_DIGITS = 12
@@ -28,7 +28,13 @@ def job_root(spark: SparkSession, job: str, source: str) -> str:
 
 
 class TableStore:
-    """Numbered table versions under ``root``."""
+    """Numbered table versions under ``root``.
+
+    Every write goes to a new folder ``v<number>-<token>``; nothing is ever
+    overwritten or deleted.  If a replayed write commits a second folder with
+    the same number, the one with the smallest token is used (both hold the same
+    rows).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -43,46 +49,51 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:0{VERSION_DIGITS}d}"
+    def _new_dir(self, name: str, version: int) -> str:
+        return f"{self.table_dir(name)}/v{version:0{VERSION_DIGITS}d}-{run_id()}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
+    def committed(self, name: str) -> dict[int, str]:
+        """Committed versions of a table: number -> folder."""
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(self._fs.listStatus(folder), key=lambda st: st.getPath().getName()):
             base = status.getPath().getName()
-            if status.isDirectory() and base.startswith("v") and base[1:].isdigit():
-                if self._exists(f"{status.getPath().toString()}/_SUCCESS"):
-                    found.append(int(base[1:]))
-        return sorted(found)
+            number = base[1:].split("-", 1)[0]
+            if status.isDirectory() and base.startswith("v") and number.isdigit():
+                path = status.getPath().toString()
+                if int(number) not in found and self._exists(f"{path}/_SUCCESS"):
+                    found[int(number)] = path
+        return found
+
+    def versions(self, name: str) -> list[int]:
+        return sorted(self.committed(name))
 
     def latest_version(self, name: str, below: int | None = None) -> int | None:
         vs = [v for v in self.versions(name) if below is None or v < below]
         return vs[-1] if vs else None
 
+    def path_of(self, name: str, version: int) -> str:
+        return self.committed(name)[version]
+
     def read(self, name: str, below: int | None = None) -> DataFrame | None:
         """The live table (or the newest version under ``below``); None if there is none."""
         v = self.latest_version(name, below)
-        return None if v is None else self.spark.read.parquet(self.version_path(name, v))
+        return None if v is None else self.spark.read.parquet(self.path_of(name, v))
 
     def write_version(self, name: str, df: DataFrame, version: int | None = None,
-                      partition_by: str | None = None) -> int:
-        """Write ``df`` as a version (the next one by default) and return its number.
-
-        Writing an explicit version again replaces it, so a replayed batch that
-        targets the same version gives the same table.
-        """
+                      partition_by: str | None = None) -> str:
+        """Write ``df`` as a version (the next one by default) and return its folder."""
         if version is None:
             latest = self.latest_version(name)
             version = 1 if latest is None else latest + 1
-        writer = df.write.mode("overwrite")
+        path = self._new_dir(name, version)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(self.version_path(name, version))
-        return version
+        writer.parquet(path)
+        return path
 
     def write_candidate(self, name: str, df: DataFrame) -> str:
         """Write a per-run candidate that is not visible as the table."""
@@ -90,14 +101,14 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish_candidate(self, name: str, candidate: str) -> int:
+    def publish_candidate(self, name: str, candidate: str) -> str:
         """Make a written candidate the live version (a rename, no data copy)."""
         latest = self.latest_version(name)
-        version = 1 if latest is None else latest + 1
+        target = self._new_dir(name, 1 if latest is None else latest + 1)
         self._fs.mkdirs(self._Path(self.table_dir(name)))
-        if not self._fs.rename(self._Path(candidate), self._Path(self.version_path(name, version))):
+        if not self._fs.rename(self._Path(candidate), self._Path(target)):
             raise RuntimeError(f"could not publish {candidate} as {name}")
-        return version
+        return target
 
     def ensure_exists(self, name: str, like: DataFrame) -> None:
         """Create an empty table with ``like``'s schema if the table has no version."""
@@ -105,53 +116,68 @@ class TableStore:
             self.write_version(name, like.limit(0), 1)
 
 
-class PartitionedTable:
-    """A Parquet table partitioned by one column and upserted partition by partition.
+class UpsertLog:
+    """A keyed table kept as an append-only log of batches; live rows are the newest per key.
 
-    An upsert reads only the partitions its rows touch, merges them with the
-    rows, writes the result to a staging folder, then replaces exactly those
-    partitions (dynamic partition overwrite).  The cost follows the batch and the
-    partitions it touches, not the table size.  Replacing several partitions is
-    not atomic, but the merge is idempotent, so replaying the batch after a
-    failure gives the same table.
+    Each batch is appended under a new folder ``batch=<id>-<token>``, so a write
+    never replaces or deletes anything and costs only the batch.  Reading takes
+    the newest delivery per key over the log (a partial aggregate), so batches
+    may arrive late or twice.  ``compact`` writes the live rows as a new base;
+    later reads start from the newest base and the batches after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+    def __init__(self, spark: SparkSession, path: str, keys, order):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_col = partition_col
+        self.keys, self.order = tuple(keys), tuple(order)
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        """True once a partition has been committed (uncommitted output stays hidden)."""
+    def _committed(self, kind: str) -> dict[int, str]:
         folder = self._Path(self.path)
         if not self._fs.exists(folder):
-            return False
-        prefix = f"{self.partition_col}="
-        return any(st.isDirectory() and st.getPath().getName().startswith(prefix)
-                   for st in self._fs.listStatus(folder))
-
-    def read(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path) if self.exists() else None
-
-    def upsert(self, rows: DataFrame, merge, staging: str) -> None:
-        """Merge ``rows`` (which carry the partition column) into the table.
-
-        ``merge(current, rows)`` returns the new contents of the touched
-        partitions; ``staging`` is a folder for this batch (reused on replay).
-        The touched partition values are collected to the driver; their number
-        is bounded by the partitioning scheme, not by the data.
-        """
-        col = self.partition_col
-        touched = [r[0] for r in rows.select(col).distinct().collect()]
-        values = [t for t in touched if t is not None]
-        hit = F.col(col).isin(values) | (F.col(col).isNull() if None in touched else F.lit(False))
-        current = self.read().filter(hit) if self.exists() else None
-        merged = rows if current is None else merge(current, rows.select(*current.columns))
-        # One shuffle groups each partition's rows, so every partition is written as few
-        # files instead of one per task.
-        merged.repartition(col).write.mode("overwrite").partitionBy(col).parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(self.path))
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(self._fs.listStatus(folder), key=lambda st: st.getPath().getName()):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(f"{kind}=")):
+                continue
+            number = name[len(kind) + 1:].split("-", 1)[0]
+            path = status.getPath().toString()
+            if number.isdigit() and int(number) not in found and \
+                    self._fs.exists(self._Path(f"{path}/_SUCCESS")):
+                found[int(number)] = path
+        return found
+
+    def append(self, rows: DataFrame, batch_id: int) -> str:
+        path = f"{self.path}/batch={batch_id:0{VERSION_DIGITS}d}-{run_id()}"
+        rows.write.mode("errorifexists").parquet(path)
+        return path
+
+    def batches(self) -> dict[int, str]:
+        """Committed batch folders (one per batch id) after the newest base."""
+        bases = self._committed("base")
+        start = max(bases) if bases else -1
+        return {b: p for b, p in self._committed("batch").items() if b > start}
+
+    def log_rows(self) -> DataFrame | None:
+        """Every committed row of the newest base and the batches after it."""
+        bases = self._committed("base")
+        paths = ([bases[max(bases)]] if bases else []) + [p for _, p in sorted(self.batches().items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def live(self) -> DataFrame | None:
+        """The newest row per key."""
+        rows = self.log_rows()
+        return None if rows is None else latest_per_key(rows, self.keys, self.order)
+
+    def compact(self) -> str | None:
+        """Write the live rows as a new base covering every batch so far."""
+        done = self._committed("batch")
+        live = self.live()
+        if live is None or not done:
+            return None
+        path = f"{self.path}/base={max(done):0{VERSION_DIGITS}d}-{run_id()}"
+        live.write.mode("errorifexists").parquet(path)
+        return path

@@ -4,44 +4,39 @@ Landed files are read as a stream; progress lives in the query checkpoint, so
 each file is applied once and a restart resumes where it stopped.  Every
 micro-batch is cleaned, reduced to the newest delivery per (symbol, date), and
 merged into the raw price table, where a stored row is replaced only by a newer
-delivery.  The table is partitioned by year of the trading date and only the
-years a batch touches are rewritten, so a nightly batch costs about one year of
-the table, not all of it.  The merge is idempotent: a replayed batch or a
-restart gives the same table.  No watermark is used: late corrections must
-still win.
+delivery.  The table is an append-only log of staged batches whose live rows
+are the newest delivery per key, so a batch costs only its own rows and a
+replayed batch, a restart or a late, older file gives the same table.  No
+watermark is used: late corrections must still win.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, upsert
-from ..plans.store import PartitionedTable
+from ..plans.store import UpsertLog
+from ..session import run_id
 
 RAW_TABLE = "two_stock_v2"
-PARTITION = "year"
 
 
-def raw_price_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """The streamed raw price table under ``root``, partitioned by trading year."""
-    return PartitionedTable(spark, f"{root}/{RAW_TABLE}", PARTITION)
+def raw_price_table(spark: SparkSession, root: str) -> UpsertLog:
+    """The streamed raw price table under ``root``: newest delivery per (symbol, date)."""
+    return UpsertLog(spark, f"{root}/{RAW_TABLE}", upsert.KEY, upsert.DELIVERY_ORDER)
 
 
-def apply_bar_batch(table: PartitionedTable, batch: DataFrame, batch_id: int, staging: str) -> None:
-    """Merge one micro-batch of vendor rows into the raw price table.
+def apply_bar_batch(table: UpsertLog, batch: DataFrame, batch_id: int) -> None:
+    """Append one micro-batch's clean, newest-per-key rows to the raw price table.
 
     An empty batch, or one whose rows are all rejected, writes nothing.
     """
     clean = cleaning.clean_bars_with_order(batch)
     staged = upsert.raw_price_rows(upsert.latest_per_key(clean, ties_are_copies=True),
-                                   keep_order=True).withColumn(PARTITION, F.year("date"))
-    folder = f"{staging}/batch={batch_id}"
-    staged.write.mode("overwrite").parquet(f"{folder}/staged")
-    rows = batch.sparkSession.read.parquet(f"{folder}/staged")
-    if rows.isEmpty():
+                                   keep_order=True)
+    if staged.isEmpty():
         return
-    table.upsert(rows, upsert.newer_wins_upsert, f"{folder}/merged")
+    table.append(staged, batch_id)
 
 
 def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply,
@@ -49,10 +44,9 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply
     """Stream the Parquet files under ``source`` through ``apply(batch, batch_id)``,
     process everything not yet applied, then stop (``availableNow``).
 
-    Each micro-batch is first staged as Parquet under ``staging`` (replaced if the
-    batch is replayed) and ``apply`` reads the staged copy: the work then runs as
-    an ordinary batch job with adaptive execution, and a lost executor recomputes
-    from the staged files instead of the source.
+    Each micro-batch is first staged as Parquet in a new folder under ``staging``
+    and ``apply`` reads the staged copy: the work runs as an ordinary batch job,
+    and a lost executor recomputes from the staged files instead of the source.
     """
     schema = spark.read.parquet(source).schema
     jvm = spark.sparkContext._jvm
@@ -67,8 +61,8 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply
     stream = reader.parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        landed = f"{staging}/landed/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(landed)
+        landed = f"{staging}/batch={batch_id}-{run_id()}"
+        batch.write.mode("errorifexists").parquet(landed)
         apply(spark.read.parquet(landed), batch_id)
 
     query = (stream.writeStream.foreachBatch(each)
@@ -78,16 +72,16 @@ def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply
     query.awaitTermination()
 
 
-def run_bar_stream(spark: SparkSession, source: str, table: PartitionedTable, checkpoint: str,
+def run_bar_stream(spark: SparkSession, source: str, table: UpsertLog, checkpoint: str,
                    staging: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert every landed vendor file not yet applied into the raw price table."""
     run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_bar_batch(table, df, batch_id, staging),
+                        lambda df, batch_id: apply_bar_batch(table, df, batch_id),
                         staging, max_files_per_trigger)
 
 
-def raw_table(table: PartitionedTable) -> DataFrame | None:
-    """The live raw price table without the delivery-order and partition columns."""
-    df = table.read()
+def raw_table(table: UpsertLog) -> DataFrame | None:
+    """The live raw price table without the delivery-order columns."""
+    df = table.live()
     return None if df is None else df.select(*upsert.RAW_COLUMNS)
 

@@ -27,8 +27,7 @@ def apply_payload_batch(store: TableStore, batch: DataFrame, batch_id: int) -> N
     state = store.read(STATE_TABLE, below=version)
     merged = newest if state is None else upsert.newer_wins_upsert(
         state, newest, keys=("symbol",), order=("requested_at", "payload_id"))
-    store.write_version(STATE_TABLE, merged, version)
-    written = store.spark.read.parquet(store.version_path(STATE_TABLE, version))
+    written = store.spark.read.parquet(store.write_version(STATE_TABLE, merged, version))
     table = quotes.refresh_rows(written).filter("symbol_ok").select(*quotes.MARKET_COLUMNS)
     store.write_version(MARKET_TABLE, table, version)
 

@@ -3,9 +3,8 @@
 Each micro-batch drops rejected writes (NULL values or a wrong dimension),
 counting them, keeps its newest write per id and merges it into the table so
 that a write with an older ``upserted_at`` never replaces a newer one.  The
-table is partitioned by a hash bucket of the id and a batch rewrites only the
-buckets it touches; the merge is idempotent, so replays and restarts give the
-same table.
+table is an append-only log whose live rows are the newest write per id, so a
+batch costs only its own rows and replays and restarts give the same table.
 """
 
 from __future__ import annotations
@@ -13,50 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import upsert, vectors
-from ..operators.search import bucket_of
-from ..plans.store import PartitionedTable
+from ..operators import vectors
+from ..plans.store import UpsertLog
 from .bars import run_until_caught_up
 
 VECTOR_TABLE = "movie_vectors"
 REJECTS_TABLE = "rejected_writes"
-BUCKETS = 64
 
 
 class VectorTables:
-    """The streamed vector table (bucketed by id) and its log of rejected writes."""
+    """The streamed vector table and its log of rejected writes."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        self.vectors = PartitionedTable(spark, f"{self.root}/{VECTOR_TABLE}", "bucket")
-        self.rejects = PartitionedTable(spark, f"{self.root}/{REJECTS_TABLE}", "batch_id")
+        self.vectors = UpsertLog(spark, f"{self.root}/{VECTOR_TABLE}", ("vector_id",), ("upserted_at",))
+        self.rejects = UpsertLog(spark, f"{self.root}/{REJECTS_TABLE}", ("batch_id", "reason"),
+                                 ("rows",))
 
     def read(self) -> DataFrame | None:
-        df = self.vectors.read()
+        df = self.vectors.live()
         return None if df is None else df.select(*vectors.VECTOR_COLUMNS)
 
 
-def _replace(current: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def _newer_wins(current: DataFrame, rows: DataFrame) -> DataFrame:
-    return upsert.newer_wins_upsert(current, rows, keys=("vector_id",), order=("upserted_at",))
-
-
 def apply_vector_batch(tables: VectorTables, batch: DataFrame, batch_id: int) -> None:
-    staging = f"{tables.root}/_staging/batch={batch_id}"
     rejected = vectors.rejected_counts(batch).withColumn("batch_id", F.lit(batch_id))
     if not rejected.isEmpty():
-        tables.rejects.upsert(rejected, _replace, f"{staging}/rejects")
-    newest = vectors.rebuild_index(batch).withColumn(
-        "bucket", bucket_of("vector_id", tables.buckets))
-    newest.write.mode("overwrite").parquet(f"{staging}/staged")
-    rows = batch.sparkSession.read.parquet(f"{staging}/staged")
-    if rows.isEmpty():
+        tables.rejects.append(rejected, batch_id)
+    newest = vectors.rebuild_index(batch)
+    if newest.isEmpty():
         return
-    tables.vectors.upsert(rows, _newer_wins, f"{staging}/vectors")
+    tables.vectors.append(newest, batch_id)
 
 
 def run_vector_stream(spark: SparkSession, source: str, tables: VectorTables, checkpoint: str,
@@ -67,8 +53,8 @@ def run_vector_stream(spark: SparkSession, source: str, tables: VectorTables, ch
 
 
 def rejected_total(tables: VectorTables) -> DataFrame:
-    """Rejected writes per reason over every batch applied so far."""
-    log = tables.rejects.read()
+    """Rejected writes per reason over every batch applied so far (a replayed batch once)."""
+    log = tables.rejects.live()
     if log is None:
-        return tables.vectors.spark.createDataFrame([], "reason string, rows bigint")
+        return tables.spark.createDataFrame([], "reason string, rows bigint")
     return log.groupBy("reason").agg(F.sum("rows").alias("rows"))
