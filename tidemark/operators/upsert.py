@@ -16,6 +16,7 @@ KEY = ("symbol", "date")
 DELIVERY_ORDER = ("fetched_at", "run_id", "bar_date")
 PRICE_TYPE = "decimal(18,6)"
 VOLUME_TYPE = "decimal(38,0)"
+# Value of the source column on every row the loads write.
 SOURCE_NAME = "yfinance"
 RAW_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "adj_close",
                "source", "load_ts")
