@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
 from ..streaming import bars, quotes, vectors
-from .store import TableStore, job_root
+from .store import TableStore, UpsertLog, job_root
+
+# Batches an upsert log may collect after its base before it is compacted.
+COMPACT_AFTER_BATCHES = 32
+
+
+def _compact_if_long(log: UpsertLog) -> None:
+    """Fold the log into a new base once it has grown past the threshold."""
+    if len(log.batches()) >= COMPACT_AFTER_BATCHES:
+        log.compact()
 
 
 def _store(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]:
@@ -21,6 +30,7 @@ def incremental_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = job_root(spark, "bar_stream", source)
     table = bars.raw_price_table(spark, folder)
     bars.run_bar_stream(spark, source, table, f"{folder}/_checkpoint", f"{folder}/_staging")
+    _compact_if_long(table)
     return bars.raw_table(table)
 
 
@@ -38,4 +48,5 @@ def vector_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = job_root(spark, "vector_stream", source)
     tables = vectors.VectorTables(spark, folder)
     vectors.run_vector_stream(spark, source, tables, f"{folder}/_checkpoint")
+    _compact_if_long(tables.vectors)
     return tables.read()
