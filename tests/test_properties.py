@@ -103,3 +103,23 @@ def test_forecast_bounds_hold(spark, series):
     assert len(fc) == 7
     assert all(r["lower_bound"] <= r["forecast"] <= r["upper_bound"] for r in fc)
     assert all(r["ts"].weekday() < 5 for r in fc)
+
+
+@SETTINGS
+@given(items=deliveries)
+def test_history_does_not_depend_on_partitioning(spark, items):
+    vb = vendor_rows(spark, items)
+    cols = ["symbol_date_key", "open", "close", "volume", "valid_from", "valid_to"]
+    one = history.history_from_runs(cleaning.clean_bars_with_order(vb.coalesce(1)), vb.coalesce(1))
+    many = history.history_from_runs(cleaning.clean_bars_with_order(vb.repartition(7)), vb.repartition(3))
+    assert as_set(one, cols) == as_set(many, cols)
+
+
+def test_ordered_metrics_are_sorted(spark):
+    rows = [(sym, dt.date(2024, 1, 1) + dt.timedelta(days=i), Decimal(i + 1), Decimal(i + 1),
+             Decimal(i + 1), Decimal(i + 1), Decimal(1)) for sym in ("BBB", "AAA") for i in range(5)]
+    stg = spark.createDataFrame(rows, "symbol string, date date, open decimal(18,6), "
+                                "high decimal(18,6), low decimal(18,6), close decimal(18,6), "
+                                "volume decimal(38,0)").repartition(4)
+    out = [(r["symbol"], r["date"]) for r in indicators.fct_stock_metrics(stg, ordered=True).collect()]
+    assert out == sorted(out)
