@@ -101,3 +101,22 @@ def test_refresh_uses_newest_history(spark):
     assert rows == [("AAA", 3, 3.0), ("AAA", 4, 4.5)]
     flat = forecast.history_flatten(h).collect()
     assert len(flat) == 6 and {r["position"] for r in flat if r["history_id"] == 2} == {1, 2, 3}
+
+
+def test_forecast_job_writes_its_tables(spark, data_root):
+    import os
+
+    from tidemark.plans import forecasting
+    from tidemark.plans.store import TableStore, job_root
+    from tidemark.sources.tables import table_path
+
+    root = os.path.join(data_root, "sf0.001")
+    final = forecasting.forecast_job(spark, root).collect()
+    store = TableStore(spark, job_root(spark, "forecast", table_path(root, "ticker_histories")))
+    for table in ("stock_price", "forecast_metrics", "stock_forecast", "stock_final"):
+        assert store.latest_version(table) is not None
+    assert spark.catalog.tableExists("stock_price_view")
+    fc = [r for r in final if r["forecast"] is not None]
+    assert fc and all(r["lower_bound"] <= r["forecast"] <= r["upper_bound"] for r in fc)
+    assert all(r["actual"] is None for r in fc)
+    assert len(final) - len(fc) == store.read("stock_price").count()
