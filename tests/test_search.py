@@ -131,3 +131,31 @@ def test_caller_encoder_hook(spark):
     df = spark.createDataFrame([("ab",), ("",)], "text string")
     rows = [np.array(r["values"]) for r in encoders.encode_with(df, "text", make, batch_size=1).collect()]
     assert all(abs(np.linalg.norm(v) - 1) < 1e-6 for v in rows)
+
+
+def test_semantic_search_matches_brute_force(spark, data_root):
+    import os
+
+    from tidemark.operators import documents
+    from tidemark.plans import search as search_jobs
+
+    root = os.path.join(data_root, "sf0.001")
+    got = search_jobs.semantic_search(spark, root).collect()
+    docs = documents.documents_to_index(documents.prepare_documents(
+        spark.read.parquet(os.path.join(root, "movies.parquet"))))
+    doc_vecs = {r["id"]: np.array(r["values"], np.float64)
+                for r in encoders.hashed_embedding(docs, "text").collect()}
+    reqs = spark.read.parquet(os.path.join(root, "search_requests.parquet")) \
+        .select("request_id", "query_text")
+    q_vecs = {r["request_id"]: np.array(r["query_vector"], np.float64)
+              for r in encoders.hashed_embedding(reqs, "query_text", "query_vector").collect()}
+    by_request = {}
+    for r in got:
+        by_request.setdefault(r["request_id"], []).append(r)
+    assert set(by_request) == set(q_vecs)
+    for rid, rows in by_request.items():
+        rows.sort(key=lambda r: r["rank"])
+        scored = sorted((-float(np.dot(q_vecs[rid], v)), vid) for vid, v in doc_vecs.items())
+        assert [r["id"] for r in rows] == [vid for _, vid in scored[:5]]
+        assert all(-1 - 1e-9 <= r["score"] <= 1 + 1e-9 for r in rows)
+        assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
