@@ -64,3 +64,25 @@ def test_trading_date_drops_offset(spark):
 def test_valid_flag_ignores_close(spark):
     df = bars(spark, [("2024-01-02", None, 11, 9, NAN, 5)])
     assert cleaning.valid_bars(df).collect()[0]["keep"] is True
+
+
+def _fraction_digits(x: float) -> int:
+    """Digits after the point in the shortest text that reads back as ``x`` (Python's repr)."""
+    from decimal import Decimal
+    exponent = Decimal(repr(x)).normalize().as_tuple().exponent
+    return max(0, -exponent)
+
+
+def test_price_precision_rule_matches_shortest_text(spark, data_root):
+    import math
+    import os
+
+    from tidemark.operators import quality
+    landed = spark.read.parquet(os.path.join(data_root, "sf0.01", "vendor_bars.parquet"))
+    bars_df = cleaning.clean_bars(landed)
+    got = {r["rule"]: r["rows_affected"] for r in quality.conform_bars_contract(bars_df).collect()}
+    prices = ("open", "high", "low", "close", "adj_close")
+    want = sum(1 for r in bars_df.select(*prices).collect()
+               if any(r[c] is not None and not math.isnan(r[c]) and _fraction_digits(r[c]) > 6
+                      for c in prices))
+    assert got["price_precision"] == want
