@@ -159,3 +159,15 @@ def test_semantic_search_matches_brute_force(spark, data_root):
         assert [r["id"] for r in rows] == [vid for _, vid in scored[:5]]
         assert all(-1 - 1e-9 <= r["score"] <= 1 + 1e-9 for r in rows)
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+
+
+def test_normalised_vectors_have_unit_length(spark, data_root):
+    import os
+
+    log = spark.read.parquet(os.path.join(data_root, "odd", "vector_upserts.parquet"))
+    rows = vectors.normalized(vectors.rebuild_index(log)).collect()
+    assert rows
+    for r in rows:
+        length = float(np.linalg.norm(np.asarray(r["values"], np.float64)))
+        assert (r["norm"] == 0 and length == 0) or abs(length - 1) < 1e-6
+        assert len(r["values"]) == 384
