@@ -16,4 +16,15 @@ Layout:
 * ``streaming``  Structured Streaming versions of the incremental jobs
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+# Functions that run in Python workers (pandas UDFs, mapInPandas scorers) are
+# shipped by value, so executors need not have this package installed.
+try:
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
