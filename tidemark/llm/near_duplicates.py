@@ -11,7 +11,8 @@ Finding the links:
    choice among ``MINIMA`` minwise hashes decides to which child a set goes.  Similar
    sets share nodes with a probability that grows with their similarity.
 3. Nodes of up to ``LEAF`` sets are compared exhaustively by the hashes.  In a larger node
-   everyone is compared with one random member, and the node branches further.
+   everyone is compared with two members, a random one and the one with the smallest doc_id
+   (copies mostly come after their original), and the node branches further.
 4. Pairs that may reach the threshold are confirmed on full sets.
 
 The first round confirms a spanning forest of the likely pairs of two trees and joins what
@@ -25,6 +26,7 @@ always stay.  Rows that share a doc_id are one document: the union of their pair
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +51,11 @@ MINIMA = 128
 DEPTHS = (3, 6, 12, 24, 48)
 
 #: Sets in a node that is compared exhaustively.
-LEAF = 100
+LEAF = 200
 
 #: Pairs whose share of equal minwise hashes is below this can't be expected to reach the
 #: threshold: at 0.8 the share has a standard deviation of 0.035.
-LIKELY = 0.7
+LIKELY = 0.67
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**31, MINIMA).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -105,13 +107,13 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         sketched, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def _paths(classes: DataFrame) -> DataFrame:
-    """Per class and tree: doc_id, tree and its nodes at each of ``DEPTHS``."""
+def _paths(classes: DataFrame, trees: int) -> DataFrame:
+    """Per class and tree: doc_id, label and its nodes at each of ``DEPTHS``."""
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, MINIMA)
             at = np.arange(len(table))
-            for tree in range(TREES):
+            for tree in range(trees):
                 node = np.full(len(table), mix(np.array([tree + 1], np.uint64))[0])
                 nodes = []
                 for depth in range(1, DEPTHS[-1] + 1):
@@ -121,34 +123,37 @@ def _paths(classes: DataFrame) -> DataFrame:
                         nodes.append(node.view(np.int64))
                 values = np.stack(nodes, axis=1).ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.full(len(at), tree, np.int32)),
+                    [rows.column("doc_id"), rows.column("label"),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * len(DEPTHS), pa.int32()),
-                                              pa.array(values))], ["doc_id", "tree", "nodes"])
+                                              pa.array(values))], ["doc_id", "label", "nodes"])
 
-    return classes.select("doc_id", "sketch").mapInArrow(walked, "doc_id long, tree int, nodes array<long>")
+    return classes.select("doc_id", "label", "sketch").mapInArrow(
+        walked, "doc_id long, label long, nodes array<long>")
 
 
-def _nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The leaves (tree, node, doc_id) and, for larger nodes, pairs (tree, a, b) with a random member."""
+def _nodes(classes: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+    """The leaves (node, doc_id) and, for larger nodes, pairs (a, b) of two members and the others.
+
+    Nodes and pairs within one group (``label``) have nothing to find and are left out.
+    """
     leaves, pairs = [], []
-    rest = written(_paths(classes), "paths")
+    rest = written(_paths(classes, trees), "paths")
     for level in range(len(DEPTHS)):
         rows = rest.withColumn("node", F.col("nodes")[level])
-        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.min(
-            F.struct(F.xxhash64("doc_id", "node"), "doc_id"))["doc_id"].alias("a")).filter("n > 1")
-        shared = written(rows.join(sizes, "node"), "nodes")
-        leaves.append(shared.filter(F.col("n") <= LEAF).select("tree", "node", "doc_id"))
+        sizes = rows.groupBy("node").agg(
+            F.count("*").alias("n"), F.min("label").alias("least"), F.max("label").alias("most"),
+            F.array(F.min(F.struct("doc_id", "label")), F.min_by(
+                F.struct("doc_id", "label"), F.xxhash64("doc_id", "node"))).alias("chosen")).filter("least < most")
+        shared = written(rows.join(sizes.select("node", "n", "chosen"), "node"), "nodes")
+        leaves.append(shared.filter(F.col("n") <= LEAF).select("node", "doc_id"))
         rest = shared.filter(F.col("n") > LEAF)
+        others = F.filter("chosen", lambda x: x["label"] != F.col("label"))
+        pairs.append(rest.select(F.explode(F.transform(others, lambda x: x["doc_id"])).alias("a"),
+                                 F.col("doc_id").alias("b")))
         if rest.isEmpty():
             break
-        pairs.append(rest.filter("a != doc_id").select("tree", "a", F.col("doc_id").alias("b")))
-        rest = rest.select("doc_id", "tree", "nodes")
-    none = leaves[0].limit(0).select("tree", F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
-    for more in leaves[1:]:
-        leaves[0] = leaves[0].union(more)
-    for more in pairs:
-        none = none.union(more)
-    return leaves[0], none
+        rest = rest.select("doc_id", "label", "nodes")
+    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, pairs)
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -224,17 +229,16 @@ def _likely_pairs(leaves: DataFrame, sketches: DataFrame, forest: bool) -> DataF
 
 
 def _random_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of large nodes that lie in different groups and may reach the threshold."""
+    """Those pairs (a, b) of large nodes that may reach the threshold."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             x, y = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint16).reshape(-1, MINIMA)
                     for c in ("sketch_a", "sketch_b"))
             yield rows.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= LIKELY))
 
-    ends = [sketches.select(F.col("doc_id").alias(c), F.col("label").alias(f"label_{c}"),
-                            F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
+    ends = [sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
     both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return (both.join(ends[0], "a").join(ends[1], "b").filter("label_a != label_b")
+    return (both.join(ends[0], "a").join(ends[1], "b")
             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(compared, "a long, b long"))
 
 
@@ -268,16 +272,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5) -> DataFrame:
     sets = written(_sketches(docs.filter("doc_id is not null"), shingle), "sketches")
     classes = written(sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
-    leaves, pairs = _nodes(classes)
-    alone = classes.select("doc_id", F.col("doc_id").alias("label"), "sketch")
-    first = F.col("tree") < FIRST_TREES
-    links = written(_confirmed(_likely_pairs(leaves.filter(first), alone, forest=True)
-                               .union(_random_pairs(pairs.filter(first), alone)), docs, shingle), "links")
+
+    def likely(labelled: DataFrame, trees: int, forest: bool) -> DataFrame:
+        leaves, pairs = _nodes(labelled, trees)
+        return _confirmed(_likely_pairs(leaves, labelled, forest).union(_random_pairs(pairs, labelled)),
+                          docs, shingle)
+
+    links = written(likely(classes.withColumn("label", F.col("doc_id")), FIRST_TREES, forest=True), "links")
     groups = components(links).withColumnRenamed("id", "doc_id")
     labelled = written(classes.join(groups, "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch"), "groups")
-    more = _confirmed(_likely_pairs(leaves, labelled, forest=False).union(_random_pairs(pairs, labelled)),
-                      docs, shingle)
+    more = likely(labelled, TREES, forest=False)
     groups = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
