@@ -131,10 +131,11 @@ def _paths(classes: DataFrame, trees: int) -> DataFrame:
         walked, "doc_id long, label long, nodes array<long>")
 
 
-def _nodes(classes: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
+def _nodes(classes: DataFrame, trees: int, forest: bool) -> tuple[DataFrame, DataFrame]:
     """The leaves (node, doc_id) and, for larger nodes, pairs (a, b) of two members and the others.
 
-    Nodes and pairs within one group (``label``) have nothing to find and are left out.
+    Nodes and pairs within one group (``label``) have nothing to find and are left out.  For a
+    ``forest`` one pair per member is enough, with the smallest doc_id of its first node.
     """
     leaves, pairs = [], []
     rest = written(_paths(classes, trees), "paths")
@@ -147,9 +148,11 @@ def _nodes(classes: DataFrame, trees: int) -> tuple[DataFrame, DataFrame]:
         shared = written(rows.join(sizes.select("node", "n", "chosen"), "node"), "nodes")
         leaves.append(shared.filter(F.col("n") <= LEAF).select("node", "doc_id"))
         rest = shared.filter(F.col("n") > LEAF)
-        others = F.filter("chosen", lambda x: x["label"] != F.col("label"))
-        pairs.append(rest.select(F.explode(F.transform(others, lambda x: x["doc_id"])).alias("a"),
-                                 F.col("doc_id").alias("b")))
+        chosen = F.slice("chosen", 1, 1 if forest else 2)
+        others = F.filter(chosen, lambda x: x["label"] != F.col("label"))
+        if not (forest and pairs):
+            pairs.append(rest.select(F.explode(F.transform(others, lambda x: x["doc_id"])).alias("a"),
+                                     F.col("doc_id").alias("b")))
         if rest.isEmpty():
             break
         rest = rest.select("doc_id", "label", "nodes")
@@ -274,7 +277,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
 
     def likely(labelled: DataFrame, trees: int, forest: bool) -> DataFrame:
-        leaves, pairs = _nodes(labelled, trees)
+        leaves, pairs = _nodes(labelled, trees, forest)
         return _confirmed(_likely_pairs(leaves, labelled, forest).union(_random_pairs(pairs, labelled)),
                           docs, shingle)
 
