@@ -24,8 +24,6 @@ MAX_PASSES = 3
 #: running word count of a large source is not made in one task.
 QUEUE_PARTS = 1024
 
-SIZE = F.size(words(F.col("text"))).cast("long")
-
 
 def cycled_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
     """``sources`` with weights 1, 2, ... ``cycle``, repeating, in code-point order, NULL last."""
@@ -55,7 +53,7 @@ def source_targets(sources: DataFrame) -> DataFrame:
         cap.cast("double"), F.col("weight") * F.coalesce(F.col("end"), F.lit(0.0))).alias("target"))
 
 
-def schedule(docs: DataFrame, weights: DataFrame | None = None, size: Column = SIZE,
+def schedule(docs: DataFrame, weights: DataFrame | None = None, size: Column | None = None,
              seed: int = 0) -> DataFrame:
     """``docs`` with size, source_size, weight, target, sent (words its source has sent at
     its end in the first pass) and copies (how often the mix takes it).
@@ -63,14 +61,15 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, size: Column = S
     A document is taken whole if most of it lies before its source's target, so
     a source misses its target by at most half a document.  Documents
     without words are taken as often as their place in the queue says and add
-    nothing.  A NULL source is a source.  ``weights`` has source and weight, one
+    nothing.  ``size`` defaults to the words of the text.  A NULL source is a source.  ``weights`` has source and weight, one
     row per source; without it all weights follow ``cycled_weights``.  Input columns
     with the names of the added ones are replaced.
     """
+    size = F.size(words(F.col("text"))) if size is None else size
     key = F.xxhash64("doc_id", "text", F.lit(seed))
     added = ("size", "source_size", "weight", "target", "sent", "copies")
     rows = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in added),
-                       size.alias("size"), key.alias("_key"),
+                       size.cast("long").alias("size"), key.alias("_key"),
                        F.pmod(key, F.lit(QUEUE_PARTS)).cast("int").alias("_part"))
     parts = rows.groupBy("source", "_part").agg(F.sum("size").alias("part_size"))
     totals = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
