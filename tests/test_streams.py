@@ -72,6 +72,20 @@ def test_replayed_and_empty_batches(spark, scratch_dir):
     assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [7.0, 8.0, 10.5]
 
 
+def test_reused_batch_numbers_keep_all_rows(spark, scratch_dir):
+    """A stream with a new checkpoint numbers its batches from 0 again."""
+    table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
+    for day, close in ((2, 10.0), (3, 11.0)):
+        bars.apply_bar_batch(table, spark.createDataFrame([bar(day, close, 1, 5)], SCHEMA), 0)
+    assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [10.0, 11.0]
+    table.compact()
+    assert table.batches() == []
+    bars.apply_bar_batch(table, spark.createDataFrame([bar(4, 12.0, 1, 5)], SCHEMA), 0)
+    assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [10.0, 11.0, 12.0]
+    table.compact()
+    assert sorted(float(r["close"]) for r in bars.raw_table(table).collect()) == [10.0, 11.0, 12.0]
+
+
 def test_batches_never_touch_earlier_files(spark, scratch_dir):
     table = bars.raw_price_table(spark, os.path.join(scratch_dir, "tables"))
     old = [("AAA", "2019-03-04", 5.0, 6.0, 4.0, 5.0, 5.0, 1.0, 1, dt.datetime(2019, 3, 5))]

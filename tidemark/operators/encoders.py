@@ -27,8 +27,9 @@ TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 
 
 def word_tokens(text: F.Column) -> F.Column:
-    """Lower-cased runs of letters and digits (any script)."""
-    return F.filter(F.split(F.lower(text), TOKEN_SPLIT), lambda t: t != "")
+    """Lower-cased runs of letters and digits (any script); a text without any is one token itself."""
+    found = F.filter(F.split(F.lower(text), TOKEN_SPLIT), lambda t: t != "")
+    return F.when(F.size(found) > 0, found).otherwise(F.array(text))
 
 
 def hashed_embedding(df: DataFrame, text_col: str, out_col: str = "values",

@@ -104,7 +104,7 @@ def drift_forecast(fit: DataFrame, horizon: int = HORIZON, level: float = LEVEL)
     steps = fit.select("*", F.posexplode(next_weekdays("last_date", horizon)).alias("pos", "ts"))
     h = (F.col("pos") + 1).cast("double")
     forecast, lower, upper = _interval(h, level)
-    return steps.select(F.col("symbol").alias("series"), "ts", forecast.alias("forecast"),
+    return steps.select(F.translate("symbol", '"', "").alias("series"), "ts", forecast.alias("forecast"),
                         lower.alias("lower_bound"), upper.alias("upper_bound"))
 
 

@@ -111,7 +111,7 @@ def conform_bars_contract(clean: DataFrame) -> DataFrame:
         "date_not_null": F.col("date").isNull(),
         "price_range": too_big,
         "price_precision": fine,
-        "volume_integral": F.col("volume") != F.floor(F.col("volume")),
+        "volume_integral": F.col("volume") != F.round("volume", 0),
     }
     action = F.when(F.col("rule").isin("price_precision", "volume_integral"), "round") \
         .otherwise("reject")

@@ -30,8 +30,10 @@ def series_map(body: Column | str = "body") -> Column:
     """The daily series object as ``map<date text, map<field, text>>``; NULL when the
     body is not a JSON object or has no such object."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, f"struct<`{SERIES_KEY}`: map<string, map<string, string>>>")
-    return F.when(F.json_object_keys(b).isNotNull(), parsed[SERIES_KEY])
+    # As the only element of an array: text after the object then fails to parse or adds an element.
+    parsed = F.from_json(F.concat(F.lit("["), b, F.lit("]")),
+                         f"array<struct<`{SERIES_KEY}`: map<string, map<string, string>>>>")
+    return F.when(F.json_object_keys(b).isNotNull() & (F.size(parsed) == 1), parsed[0][SERIES_KEY])
 
 
 def daily_series_json(payloads: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from ..functions.vectors import dot
 
 TOP_K = 5
+# Matrix products of unit vectors differ by less than this with a vector's place in its batch.
+ROUNDING = 1e-9
 # Queries shipped to the executors at once: 4,096 x 384 doubles is 12 MiB.
 QUERY_CHUNK = 4096
 
@@ -48,6 +50,16 @@ def _float_batch(pdf: pd.DataFrame, query_matrix: np.ndarray) -> np.ndarray:
     return query_matrix @ matrix.T
 
 
+def _row_scores(values: np.ndarray, cols: np.ndarray, query_matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Dot products of single pairs, summed in the same order wherever a vector lies in its
+    batch, so equal vectors have equal scores and rank by id."""
+    out = np.empty(len(rows))
+    for a in range(0, len(rows), 4096):
+        part = slice(a, a + 4096)
+        out[part] = (query_matrix[rows[part]] * values[cols[part]].astype(np.float64)).sum(axis=1)
+    return out
+
+
 def _partition_top_k(query_ids: np.ndarray, query_matrix: np.ndarray, k: int, score=_float_batch):
     """A ``mapInPandas`` function keeping each query's best ``k`` within one partition.
 
@@ -67,13 +79,16 @@ def _partition_top_k(query_ids: np.ndarray, query_matrix: np.ndarray, k: int, sc
             n = scores.shape[1]
             if n > k:
                 kth = np.partition(scores, n - k, axis=1)[:, n - k]
-                rows, cols = np.nonzero(scores >= kth[:, None])
+                rows, cols = np.nonzero(scores >= kth[:, None] - ROUNDING)
             else:
                 rows, cols = np.nonzero(np.ones_like(scores, dtype=bool))
             ids = pdf["vector_id"].to_numpy(dtype=object)
             titles = pdf["title"].to_numpy(dtype=object)
             all_rows = np.concatenate([kept_rows, rows])
-            all_scores = np.concatenate([kept_scores, scores[rows, cols]])
+            found = scores[rows, cols]
+            if score is _float_batch:
+                found = _row_scores(np.stack(pdf["values"].to_numpy()), cols, query_matrix, rows)
+            all_scores = np.concatenate([kept_scores, found])
             all_ids = np.concatenate([kept_ids, ids[cols]])
             all_titles = np.concatenate([kept_titles, titles[cols]])
             keep = _top_k_rows(all_rows, all_scores, all_ids, k)

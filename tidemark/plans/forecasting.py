@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import forecast
 from ..sources.tables import read_table, table_path
@@ -94,7 +95,8 @@ def forecast_job(spark: SparkSession, root: str) -> DataFrame:
     store.write_version("forecast_metrics", forecast.drift_metrics(training))
     predictions = forecast.drift_forecast(forecast.drift_fit(training))
     store.write_version(FORECAST_TABLE, predictions)
-    final = forecast.actuals_with_forecast(prices, store.read(FORECAST_TABLE))
+    final = forecast.actuals_with_forecast(prices, store.read(FORECAST_TABLE)).withColumn(
+        "symbol", F.translate("symbol", '"', ""))
     store.write_version(FINAL_TABLE, final)
     return store.read(FINAL_TABLE)
 

@@ -122,8 +122,9 @@ class UpsertLog:
     Each batch is appended under a new folder ``batch=<id>-<token>``, so a write
     never replaces or deletes anything and costs only the batch.  Reading takes
     the newest delivery per key over the log (a partial aggregate), so batches
-    may arrive late or twice.  ``compact`` writes the live rows as a new base;
-    later reads start from the newest base and the batches after it.
+    may arrive late or twice, and a stream that starts again from number 0 only adds to
+    the log.  ``compact`` writes the live rows as a new base together with the list of
+    folders it covers; later reads take the newest base and every folder it does not cover.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys, order):
@@ -134,38 +135,39 @@ class UpsertLog:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _committed(self, kind: str) -> dict[int, str]:
+    def _committed(self, kind: str) -> list[str]:
+        """Names of all committed folders of a kind, in order."""
         folder = self._Path(self.path)
         if not self._fs.exists(folder):
-            return {}
-        found: dict[int, str] = {}
-        for status in sorted(self._fs.listStatus(folder), key=lambda st: st.getPath().getName()):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith(f"{kind}=")):
-                continue
-            number = name[len(kind) + 1:].split("-", 1)[0]
-            path = status.getPath().toString()
-            if number.isdigit() and int(number) not in found and \
-                    self._fs.exists(self._Path(f"{path}/_SUCCESS")):
-                found[int(number)] = path
-        return found
+            return []
+        marker = "_covers" if kind == "base" else "_SUCCESS"
+        names = sorted(st.getPath().getName() for st in self._fs.listStatus(folder) if st.isDirectory())
+        return [n for n in names if n.startswith(f"{kind}=")
+                and self._fs.exists(self._Path(f"{self.path}/{n}/{marker}"))]
+
+    def _covered(self, base: str) -> list[str]:
+        """Folders whose rows a base holds."""
+        stream = self._fs.open(self._Path(f"{self.path}/{base}/_covers"))
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+        finally:
+            stream.close()
 
     def append(self, rows: DataFrame, batch_id: int) -> str:
         path = f"{self.path}/batch={batch_id:0{VERSION_DIGITS}d}-{run_id()}"
         rows.write.mode("errorifexists").parquet(path)
         return path
 
-    def batches(self) -> dict[int, str]:
-        """Committed batch folders (one per batch id) after the newest base."""
+    def batches(self) -> list[str]:
+        """Every committed batch folder that the newest base does not cover."""
         bases = self._committed("base")
-        start = max(bases) if bases else -1
-        return {b: p for b, p in self._committed("batch").items() if b > start}
+        covered = set(self._covered(bases[-1])) if bases else set()
+        return [n for n in self._committed("batch") if n not in covered]
 
     def log_rows(self) -> DataFrame | None:
-        """Every committed row of the newest base and the batches after it."""
-        bases = self._committed("base")
-        paths = ([bases[max(bases)]] if bases else []) + [p for _, p in sorted(self.batches().items())]
-        return self.spark.read.parquet(*paths) if paths else None
+        """Every committed row of the newest base and of the batches it does not cover."""
+        names = self._committed("base")[-1:] + self.batches()
+        return self.spark.read.parquet(*(f"{self.path}/{n}" for n in names)) if names else None
 
     def live(self) -> DataFrame | None:
         """The newest row per key."""
@@ -173,11 +175,20 @@ class UpsertLog:
         return None if rows is None else latest_per_key(rows, self.keys, self.order)
 
     def compact(self) -> str | None:
-        """Write the live rows as a new base covering every batch so far."""
-        done = self._committed("batch")
+        """Write the live rows as a new base covering every batch so far.
+
+        A maintenance step for the owner of the table to call; reads give the same rows before
+        and after it.  Batches that arrive meanwhile are not covered and stay in the log.
+        """
+        batches = self._committed("batch")
         live = self.live()
-        if live is None or not done:
+        if live is None or not batches:
             return None
-        path = f"{self.path}/base={max(done):0{VERSION_DIGITS}d}-{run_id()}"
-        live.write.mode("errorifexists").parquet(path)
-        return path
+        name = f"base={len(self._committed('base')):0{VERSION_DIGITS}d}-{run_id()}"
+        live.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        out = self._fs.create(self._Path(f"{self.path}/{name}/_covers"), False)
+        try:
+            out.writeBytes("\n".join(batches))
+        finally:
+            out.close()
+        return f"{self.path}/{name}"

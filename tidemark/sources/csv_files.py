@@ -57,4 +57,4 @@ def session_violations(df: DataFrame, table: str) -> F.Column:
     if table == "user_session_channel":
         return (F.col("user_id").isNull() | F.col("session_id").isNull()
                 | (F.char_length("session_id") > MAX_TEXT) | (F.char_length("channel") > MAX_TEXT))
-    return F.char_length("session_id") > MAX_TEXT
+    return F.col("session_id").isNull() | (F.char_length("session_id") > MAX_TEXT)

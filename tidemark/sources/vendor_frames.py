@@ -25,7 +25,8 @@ def first_level(name: str) -> str:
     text = name.strip()
     if text.startswith("(") and "," in text:
         return text[1:].split(",")[0].strip().strip("'\"")
-    return text
+    flat = [c for c in VENDOR_COLUMNS if text.startswith(f"{c}_")]
+    return flat[0] if flat else text
 
 
 def has_required(frame: DataFrame, required=REQUIRED) -> bool:

@@ -20,16 +20,16 @@ MARKET_TABLE = "market_data"
 
 
 def apply_payload_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch into the newest state; batch numbers may repeat after a restart."""
     newest = quotes.newest_usable_series(batch)
     if newest.isEmpty():
         return
-    version = batch_id + 1
-    state = store.read(STATE_TABLE, below=version)
+    state = store.read(STATE_TABLE)
     merged = newest if state is None else upsert.newer_wins_upsert(
         state, newest, keys=("symbol",), order=("requested_at", "payload_id"))
-    written = store.spark.read.parquet(store.write_version(STATE_TABLE, merged, version))
+    written = store.spark.read.parquet(store.write_version(STATE_TABLE, merged))
     table = quotes.refresh_rows(written).filter("symbol_ok").select(*quotes.MARKET_COLUMNS)
-    store.write_version(MARKET_TABLE, table, version)
+    store.write_version(MARKET_TABLE, table)
 
 
 def run_quote_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
