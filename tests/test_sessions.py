@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tidemark.operators import quality
+from tidemark.operators import quality, sessions
 from tidemark.operators.sessions import session_summary
 from tidemark.plans.sessions import audit_and_publish, load_session_csvs
 from tidemark.plans.store import TableStore
@@ -95,3 +95,13 @@ def test_conform_channels_defaults_only_absent_columns(spark):
     assert [tuple(r) for r in conform_channels(no_channel).collect()] == [(1, "s1", "direct")]
     with_null = spark.createDataFrame([("x", "s2", None)], "user_id string, session_id string, channel string")
     assert [tuple(r) for r in conform_channels(with_null).collect()] == [(None, "s2", None)]
+
+
+def test_weekly_channel_users(spark):
+    monday, sunday = dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 2, 23)
+    ch = spark.createDataFrame([(1, "a", " Google "), (1, "b", "google"), (2, "b", "google"), (None, "c", " "),
+                                (3, "c", None), (4, "d", "google"), (1, "a", " Google ")], CH)
+    ts = spark.createDataFrame([("a", monday), ("b", monday), ("b", sunday), ("c", monday), ("d", None)], TS)
+    got = {(str(r["week"]), r["channel"]): (r["users"], r["sessions"])
+           for r in sessions.weekly_channel_users(session_summary(ch, ts)).collect()}
+    assert got == {("2025-03-03", "google"): (2, 2), ("2025-02-24", "google"): (2, 1), ("2025-03-03", None): (1, 1)}

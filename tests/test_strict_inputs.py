@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from tidemark.functions.text import json_name_list
+from tidemark.operators.cleaning import clean_bars_with_order
 from tidemark.operators.encoders import hashed_embedding
 from tidemark.operators.quotes import daily_series_json
 from tidemark.operators.search import exact_top_k
+from tidemark.operators.upsert import latest_per_key, raw_price_rows
 from tidemark.sources.vendor_frames import first_level
 
 DAY = '{"Time Series (Daily)": {"2024-01-02": {"4. close": "5.0"}}}'
@@ -49,3 +53,13 @@ def test_texts_without_letters_have_unit_vectors(spark):
 def test_flattened_headers_keep_their_first_level():
     assert [first_level(h) for h in ("Close_AAA", "Adj Close_B_C", "('Open', 'AAA')", "Volume", "Closed")] == [
         "Close", "Adj Close", "Open", "Volume", "Closed"]
+
+
+def test_a_bar_that_does_not_fit_never_replaces_a_good_one(spark):
+    day, row = "2024-01-02", (1.0, 2.0, 1.0)
+    rows = [("AAA", day, *row, 2.0, 2.0, 10.0, 1, dt.datetime(2024, 1, 3)), ("AAA", day, *row, 1e12, 2.0, 10.0, 2, dt.datetime(2024, 1, 4)),
+            (None, day, *row, 2.0, 2.0, 10.0, 1, dt.datetime(2024, 1, 3)), ("A" * 17, day, *row, 2.0, 2.0, 10.0, 1, dt.datetime(2024, 1, 3))]
+    bars = spark.createDataFrame(rows, "symbol string, bar_date string, open double, high double, low double, close double, "
+                                       "adj_close double, volume double, run_id long, fetched_at timestamp_ntz")
+    stored = raw_price_rows(latest_per_key(clean_bars_with_order(bars))).collect()
+    assert [(r["symbol"], float(r["close"])) for r in stored] == [("AAA", 2.0)]

@@ -17,6 +17,10 @@ BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "adj_close", "v
                "run_id", "fetched_at")
 
 # Reject reasons, in the order they are tested.
+# What the raw price table's types hold: decimal(18,6) prices, decimal(38,0) volumes.
+MAX_SYMBOL = 16
+PRICE_LIMIT = 10 ** 12
+VOLUME_LIMIT = 1e38
 REJECT_REASONS = ("close_missing", "high_low_missing", "high_below_low",
                   "volume_missing", "volume_negative")
 
@@ -65,10 +69,24 @@ def clean_bars(vendor_bars: DataFrame) -> DataFrame:
                        "close", "adj_close", "volume", "run_id", "fetched_at")
 
 
+def storable_bar() -> Column:
+    """Whether the raw price table's types can hold a bar: keys present and short, values in range."""
+    fits = (F.col("symbol").isNotNull() & (F.char_length("symbol") <= MAX_SYMBOL)
+            & trading_date("bar_date").isNotNull() & (F.abs("volume") < VOLUME_LIMIT))
+    for price in ("open", "high", "low", "close", "adj_close"):
+        fits = fits & F.coalesce(F.abs(price) < PRICE_LIMIT, F.lit(True))
+    return fits
+
+
 def clean_bars_with_order(vendor_bars: DataFrame) -> DataFrame:
-    """``clean_bars`` plus the vendor date text, which breaks ties between deliveries."""
+    """The ``clean_bars`` that the raw price table takes, with the vendor date text, which
+    breaks ties between deliveries.
+
+    Rows that the table refuses (counted by ``conform_bars_contract``) go before the newest delivery is
+    chosen, so a bad new row never replaces a good older one.
+    """
     df = nulled_nan(vendor_bars)
-    kept = df.filter(F.col("close").isNotNull() & bar_sanity())
+    kept = df.filter(F.col("close").isNotNull() & bar_sanity() & storable_bar())
     return kept.select("symbol", trading_date("bar_date").alias("date"), "open", "high", "low",
                        "close", "adj_close", "volume", "run_id", "fetched_at", "bar_date")
 

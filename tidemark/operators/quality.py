@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .cleaning import PRICE_LIMIT
+
 NOT_NULL_COLUMNS = ("symbol", "date")
 UNIQUE_TEST = "unique_symbol_date"
-PRICE_LIMIT = 10 ** 12
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:

@@ -39,3 +39,15 @@ def conform_channels(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.lit(default).cast(dtype).alias(name))
     return df.select(*cols)
+
+
+def weekly_channel_users(summary: DataFrame) -> DataFrame:
+    """Distinct users and sessions per week (from Monday) and channel.
+
+    Channels differ by neither case nor white space around them; NULL and blank ones are one
+    group, shown as NULL.  Sessions without a time are left out.
+    """
+    channel = F.nullif(F.lower(F.regexp_replace("channel", r"(?U)^\s+|\s+$", "")), F.lit(""))
+    return (summary.filter("ts is not null")
+            .groupBy(F.trunc(F.to_date("ts"), "week").alias("week"), channel.alias("channel"))
+            .agg(F.countDistinct("user_id").alias("users"), F.countDistinct("session_id").alias("sessions")))

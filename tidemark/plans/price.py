@@ -207,6 +207,13 @@ def bars_lookback(spark: SparkSession, root: str) -> DataFrame:
                        "adj_close", "volume")
 
 
+def watchlist_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Volume and trading days of each watchlist per month of its look-back window."""
+    rows = in_lookback(watchlists(spark, root), stg_stock_data(spark, root).select("symbol", "date", "volume"))
+    return rows.groupBy("watchlist_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("volume").cast("decimal(38,0)").alias("volume"), F.countDistinct("date").alias("trading_days"))
+
+
 def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Indicator rows (computed on full histories) inside each watchlist's window.
 

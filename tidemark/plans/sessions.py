@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators.sessions import session_summary as join_sessions
+from ..operators.sessions import weekly_channel_users as channel_weeks
 from ..sources.csv_files import SESSION_TABLE_SCHEMAS, read_typed_csv, session_violations
 from ..sources.tables import read_table
 from .store import TableStore, job_root
@@ -19,6 +20,11 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
                          read_table(spark, root, "session_timestamp"))
 
 
+def weekly_channel_users(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly users and sessions of every marketing channel."""
+    return channel_weeks(session_summary(spark, root))
+
+
 def most_repeated_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.most_repeated_key(session_summary(spark, root), "session_id")
 
