@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .text import text_slices
+
 #: Marks between two entries of a rank directory.
 RANK_BITS = 512
 
@@ -91,17 +94,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(model)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        parts = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
-        new = list(set(parts).difference(self.known))
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(parts))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, parts))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        parts = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = list(set().union(*parts).difference(self.known))
+        for start in range(0, len(new), 10_000):
+            some = new[start:start + 10_000]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -126,10 +129,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         seq = start = size = 0
         doc_ids: list = []
         ids: list[bytes] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        for rows in text_slices(batches):
+            for doc_id, encoded in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").to_pylist())):
                 doc_ids.append(doc_id)
-                ids.append(encoder.encode(text.as_py()) + end)
+                ids.append(encoded + end)
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_TOKENS:
                     yield pa.RecordBatch.from_pylist([segment(part, seq, start, doc_ids, ids)], layout)
