@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tidemark.functions.text import json_name_list
-from tidemark.operators.cleaning import clean_bars_with_order
+from tidemark.operators.cleaning import clean_bars_with_order, storable_bars
 from tidemark.operators.encoders import hashed_embedding
 from tidemark.operators.quotes import daily_series_json
 from tidemark.operators.search import exact_top_k
@@ -61,5 +61,5 @@ def test_a_bar_that_does_not_fit_never_replaces_a_good_one(spark):
             (None, day, *row, 2.0, 2.0, 10.0, 1, dt.datetime(2024, 1, 3)), ("A" * 17, day, *row, 2.0, 2.0, 10.0, 1, dt.datetime(2024, 1, 3))]
     bars = spark.createDataFrame(rows, "symbol string, bar_date string, open double, high double, low double, close double, "
                                        "adj_close double, volume double, run_id long, fetched_at timestamp_ntz")
-    stored = raw_price_rows(latest_per_key(clean_bars_with_order(bars))).collect()
+    stored = raw_price_rows(latest_per_key(storable_bars(clean_bars_with_order(bars)))).collect()
     assert [(r["symbol"], float(r["close"])) for r in stored] == [("AAA", 2.0)]

@@ -69,24 +69,23 @@ def clean_bars(vendor_bars: DataFrame) -> DataFrame:
                        "close", "adj_close", "volume", "run_id", "fetched_at")
 
 
-def storable_bar() -> Column:
-    """Whether the raw price table's types can hold a bar: keys present and short, values in range."""
+def storable_bars(clean: DataFrame) -> DataFrame:
+    """Clean bars that the raw price table's types can hold: keys present and short, values in range.
+
+    Loads apply it before they choose the newest delivery, so a bad new row never replaces a
+    good older one.  ``conform_bars_contract`` counts the refused rows.
+    """
     fits = (F.col("symbol").isNotNull() & (F.char_length("symbol") <= MAX_SYMBOL)
-            & trading_date("bar_date").isNotNull() & (F.abs("volume") < VOLUME_LIMIT))
+            & F.col("date").isNotNull() & (F.abs("volume") < VOLUME_LIMIT))
     for price in ("open", "high", "low", "close", "adj_close"):
         fits = fits & F.coalesce(F.abs(price) < PRICE_LIMIT, F.lit(True))
-    return fits
+    return clean.filter(fits)
 
 
 def clean_bars_with_order(vendor_bars: DataFrame) -> DataFrame:
-    """The ``clean_bars`` that the raw price table takes, with the vendor date text, which
-    breaks ties between deliveries.
-
-    Rows that the table refuses (counted by ``conform_bars_contract``) go before the newest delivery is
-    chosen, so a bad new row never replaces a good older one.
-    """
+    """``clean_bars`` plus the vendor date text, which breaks ties between deliveries."""
     df = nulled_nan(vendor_bars)
-    kept = df.filter(F.col("close").isNotNull() & bar_sanity() & storable_bar())
+    kept = df.filter(F.col("close").isNotNull() & bar_sanity())
     return kept.select("symbol", trading_date("bar_date").alias("date"), "open", "high", "low",
                        "close", "adj_close", "volume", "run_id", "fetched_at", "bar_date")
 

@@ -118,7 +118,7 @@ def merge_upsert_job(spark: SparkSession, root: str,
     """
 
     store = TableStore(spark, job_root(spark, "merge_upsert", table_path(root, "vendor_bars")))
-    clean = cleaning.clean_bars_with_order(vendor_bars(spark, root))
+    clean = cleaning.storable_bars(cleaning.clean_bars_with_order(vendor_bars(spark, root)))
     c = F.lit(cutoff).cast("timestamp_ntz")
     newest = functools.partial(upsert.latest_per_key, ties_are_copies=True)
     target_rows = upsert.raw_price_rows(newest(clean.filter(F.col("fetched_at") < c)))
@@ -293,7 +293,7 @@ def load_batch(store, batch: DataFrame, load_ts: str | None = None) -> int:
     """
 
     when = load_ts or datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    staged_rows = upsert.raw_price_rows(upsert.latest_per_key(batch, ties_are_copies=True),
+    staged_rows = upsert.raw_price_rows(upsert.latest_per_key(cleaning.storable_bars(batch), ties_are_copies=True),
                                         load_ts=F.lit(when).cast("timestamp_ntz"), keep_order=True)
     candidate = store.write_candidate("staged_bars", staged_rows)
     staged = store.spark.read.parquet(candidate)

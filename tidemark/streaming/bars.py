@@ -31,7 +31,7 @@ def apply_bar_batch(table: UpsertLog, batch: DataFrame, batch_id: int) -> None:
 
     An empty batch, or one whose rows are all rejected, writes nothing.
     """
-    clean = cleaning.clean_bars_with_order(batch)
+    clean = cleaning.storable_bars(cleaning.clean_bars_with_order(batch))
     staged = upsert.raw_price_rows(upsert.latest_per_key(clean, ties_are_copies=True),
                                    keep_order=True)
     if staged.isEmpty():
