@@ -14,13 +14,15 @@ identifies a token.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,10 @@ SEGMENT_TOKENS = 1 << 20
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
+#: New words encoded in one call, and the character between them; it has a token of its own.
+TOGETHER = 100
+MARK = "\x01"
+
 SEGMENT = ("part int, seq int, start_in_part long, n_tokens long, doc_ids binary, null_ids binary, "
            "lengths binary, levels array<binary>, marks array<binary>, ranks array<binary>")
 
@@ -88,23 +94,69 @@ class DirectCodes:
 
 
 class WordEncoder:
-    """Encodes texts by a tokenizer that never merges across white space, word by word."""
+    """Encodes texts word by word, remembering what it has met.
 
-    def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.known: dict[str, bytes] = {}
+    The tokenizer must ignore case and white space, and cut a text between a letter or digit
+    and the punctuation after it, so "Word," costs nothing once "word" and "," are known.
+    """
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or "(?!)").search
+        self.mark, = self._ids(MARK)
+        self.known = {"": b""}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _core(self, word: str) -> str:
+        """The word in lower case, without the punctuation at its end if that is encoded apart."""
+        if self.special(word):
+            return word
+        core = word.rstrip(string.punctuation)
+        if not core or core[-1] >= "\u0100" or not core[-1].isalnum():
+            core = word
+        return core.lower() if core.isascii() else core
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces, many in one text with marks between them."""
+        for piece in (p for p in pieces if MARK in p):
+            self.known[piece] = self._ids(piece).tobytes()
+        pieces = [p for p in pieces if MARK not in p]
+        for start in range(0, len(pieces), TOGETHER):
+            some = pieces[start:start + TOGETHER]
+            ids = self._ids(f" {MARK} ".join(some))
+            ends = [*(4 * np.flatnonzero(ids == self.mark)).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update((p, data[a + 4:b]) for p, a, b in zip(some, [-4, *ends], ends))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in order, and how many each text has.
+
+        Arrow lists the distinct words, so Python handles each of them once per call.
+        """
+        texts = pc.fill_null(texts, "")
+        for space in "\n\t":
+            texts = pc.replace_substring(texts, space, " ")
+        parts = pc.split_pattern(texts, " ")
+        coded = parts.flatten().dictionary_encode()
+        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*parts).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+            self.known = {"": b""}
+        new = [w for w in words if w not in self.known]
+        cores = [self._core(w) for w in new]
+        tails = [w[len(core):] for w, core in zip(new, cores)]
+        self._learn(list({*cores, *tails}.difference(self.known)))
+        for w, core, tail in zip(new, cores, tails):
+            self.known[w] = self.known[core] + self.known[tail]
+        ids = [self.known[w] for w in words]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        count, first = sizes[word], (np.cumsum(sizes) - sizes)[word]
+        ends = np.concatenate(([0], np.cumsum(count)))
+        at = np.repeat(first - ends[:-1], count) + np.arange(ends[-1])
+        offsets = parts.offsets.to_numpy()
+        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(ends[offsets - offsets[0]])
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -112,28 +164,29 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     ``doc_id`` must be a long.  An empty table gives a dataset without segments.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shipped = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
+    # A worker process loads a broadcast tokenizer once for all its tasks.
+    shipped = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    end = np.array([end_id], "<u4")
 
-    def segment(part: int, seq: int, start: int, doc_ids: list, ids: list[bytes]) -> dict:
-        codes = DirectCodes.encode(np.frombuffer(b"".join(ids), "<u4"))
-        return {"part": part, "seq": seq, "start_in_part": start, "n_tokens": sum(map(len, ids)) // 4,
+    def segment(part: int, seq: int, start: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
+        codes = DirectCodes.encode(np.concatenate(ids))
+        return {"part": part, "seq": seq, "start_in_part": start, "n_tokens": sum(map(len, ids)),
                 "doc_ids": np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
                 "null_ids": np.packbits([d is None for d in doc_ids], bitorder="little").tobytes(),
-                "lengths": np.array([len(x) // 4 for x in ids], "<i8").tobytes(),
+                "lengths": np.array([len(x) for x in ids], "<i8").tobytes(),
                 "levels": codes.levels, "marks": codes.marks, "ranks": codes.ranks}
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(shipped.value), TaskContext.get().partitionId()
         seq = start = size = 0
         doc_ids: list = []
-        ids: list[bytes] = []
+        ids: list[np.ndarray] = []
         for rows in text_slices(batches):
-            for doc_id, encoded in zip(rows.column("doc_id").to_pylist(), encoder.encode(rows.column("text").to_pylist())):
+            encoded, counts = encoder.encode(rows.column("text"))
+            for doc_id, one in zip(rows.column("doc_id").to_pylist(), np.split(encoded, np.cumsum(counts)[:-1])):
                 doc_ids.append(doc_id)
-                ids.append(encoded + end)
-                size += len(ids[-1]) // 4
+                ids.append(np.concatenate((one, end)))
+                size += len(ids[-1])
                 if size >= SEGMENT_TOKENS:
                     yield pa.RecordBatch.from_pylist([segment(part, seq, start, doc_ids, ids)], layout)
                     seq, start, size, doc_ids, ids = seq + 1, start + size, 0, [], []
