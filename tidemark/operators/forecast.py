@@ -142,9 +142,10 @@ def fit_predict_in_pandas(prices: DataFrame, model, horizon: int = HORIZON,
 
 
 def drift_metrics(prices: DataFrame, holdout: int = HOLDOUT, min_points: int = MIN_EVAL_POINTS,
-                  level: float = LEVEL) -> DataFrame:
+                  level: float = LEVEL, keep_values: bool = False) -> DataFrame:
     """Hold out each symbol's last ``holdout`` closes, refit the drift model on the
     rest and score the forecasts: MAE, MSE, MAPE, sMAPE and interval coverage.
+    With ``keep_values`` the held-out closes, forecasts and bounds come along as lists in step order.
 
     One window pass numbers the rows from the end; the fit and the scoring are
     aggregates keyed by symbol, so the whole evaluation is two shuffles at most.
@@ -163,7 +164,12 @@ def drift_metrics(prices: DataFrame, holdout: int = HOLDOUT, min_points: int = M
     forecast, lower, upper = _interval(F.col("h").cast("double"), level)
     e = F.col("actual") - forecast
     denom = F.abs(F.col("actual")) + F.abs(forecast)
+    steps = F.sort_array(F.collect_list(F.struct(
+        "h", F.col("actual").alias("actuals"), forecast.alias("forecasts"), lower.alias("lower_bounds"),
+        upper.alias("upper_bounds"))))
+    values = ("actuals", "forecasts", "lower_bounds", "upper_bounds") if keep_values else ()
     return scored.groupBy("symbol").agg(
+        *(steps[name].alias(name) for name in values),
         F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e * e).alias("mse"),

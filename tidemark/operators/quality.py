@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .cleaning import PRICE_LIMIT
@@ -119,6 +119,38 @@ def conform_bars_contract(clean: DataFrame) -> DataFrame:
     return rule_counts(clean, rules).select("rule", action.alias("action"), "rows_affected")
 
 
+def missing_ranges(bars: DataFrame) -> DataFrame:
+    """Unbroken runs of trading days on which a symbol has no bar, between its first and last.
+
+    A trading day is a date with a bar of any symbol.  ``bars`` has one row per symbol and
+    date.  The trading days are numbered in one task, which sees one row per calendar date.
+    """
+    calendar = Window.orderBy("date")
+    days = bars.select("date").distinct().select(
+        "date", F.row_number().over(calendar).alias("day"),
+        F.lag("date").over(calendar).alias("day_before"), F.lead("date").over(calendar).alias("day_after"))
+    series = Window.partitionBy("symbol").orderBy("date")
+    gaps = bars.select("symbol", "date").join(days, "date").select(
+        "symbol", F.col("day_after").alias("first_date"),
+        F.lead("day_before").over(series).alias("last_date"),
+        (F.lead("day").over(series) - F.col("day") - 1).cast("bigint").alias("missing_days"))
+    return gaps.filter(F.col("missing_days") > 0)
+
+
+def feed_differences(vendor: DataFrame, market: DataFrame) -> DataFrame:
+    """Bars of two price tables side by side, for the symbols and date spans of ``market``."""
+    spans = market.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    ours = vendor.join(spans, "symbol").filter(F.col("date").between(F.col("first"), F.col("last"))).select(
+        "symbol", "date", F.col("close").alias("vendor_close"), F.col("volume").alias("vendor_volume"))
+    theirs = market.select("symbol", "date", F.col("close").cast("decimal(38,6)").alias("quote_close"),
+                           F.col("volume").cast("decimal(38,0)").alias("quote_volume"))
+    return ours.join(theirs, ["symbol", "date"], "full_outer").select(
+        "symbol", "date", "vendor_close", "quote_close",
+        (F.col("vendor_close") - F.col("quote_close")).cast("decimal(38,6)").alias("close_diff"),
+        "vendor_volume", "quote_volume",
+        (F.col("vendor_volume") - F.col("quote_volume")).cast("decimal(38,0)").alias("volume_diff"))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of each table, one row per table."""
     return _union_all([df.agg(F.count(F.lit(1)).alias("row_count"))

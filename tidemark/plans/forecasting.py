@@ -12,6 +12,7 @@ from .store import TableStore, job_root
 INPUT_TABLE = "stock_price"
 FORECAST_TABLE = "stock_forecast"
 FINAL_TABLE = "stock_final"
+METRICS_TABLE = "forecast_metrics"
 
 
 def histories(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +93,7 @@ def forecast_job(spark: SparkSession, root: str) -> DataFrame:
     prices = full_refresh(store, INPUT_TABLE, refreshed_prices(spark, root))
     prices.select("date", "close", "symbol").createOrReplaceTempView("stock_price_view")
     training = spark.table("stock_price_view")
-    store.write_version("forecast_metrics", forecast.drift_metrics(training))
+    store.write_version(METRICS_TABLE, forecast.drift_metrics(training, keep_values=True))
     predictions = forecast.drift_forecast(forecast.drift_fit(training))
     store.write_version(FORECAST_TABLE, predictions)
     final = forecast.actuals_with_forecast(prices, store.read(FORECAST_TABLE)).withColumn(
@@ -101,6 +102,15 @@ def forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return store.read(FINAL_TABLE)
 
 
+def forecast_job_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Run the forecast job and return the evaluation it wrote, with the held-out values."""
+    forecast_job(spark, root)
+    store = TableStore(spark, job_root(spark, "forecast", table_path(root, "ticker_histories")))
+    return store.read(METRICS_TABLE).select(
+        "symbol", "n_test", "actuals", "forecasts", "lower_bounds", "upper_bounds",
+        "mae", "mse", "mape", "smape", "coverage")
+
+
 def fitted_in_pandas(spark: SparkSession, root: str, model) -> DataFrame:
     """Forecast with a caller's per-symbol model instead of the drift model."""
     return forecast.fit_predict_in_pandas(refreshed_prices(spark, root), model)

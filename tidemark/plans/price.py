@@ -241,7 +241,7 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
     1. Clean the landed rows and stage the newest delivery per (symbol, date).
     2. Upsert them into the raw price table (a stored row is replaced only by a
        newer delivery), written as a new table version.  An empty batch writes
-       nothing anywhere.
+       nothing anywhere, except that the first run creates its tables.
     3. Publish the staging and metric models as views over the written table.
     4. Run the eight data tests on them and write the report.
     5. Only if every test passes, apply a history snapshot of the staging model.
@@ -255,7 +255,7 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
                                                          ties_are_copies=True),
                                    load_ts=run_ts, keep_order=True)
     current = store.read(RAW_TABLE)
-    if not staged.isEmpty():
+    if current is None or not staged.isEmpty():
         merged = staged if current is None else upsert.newer_wins_upsert(current, staged)
         store.write_version(RAW_TABLE, merged)
         raw = store.read(RAW_TABLE).select(*upsert.RAW_COLUMNS)
@@ -270,11 +270,9 @@ def price_elt_job(spark: SparkSession, root: str, store=None,
         if report.filter(~F.col("passed")).isEmpty():
             snapshot = store.read(SNAPSHOT_TABLE)
             store.write_version(SNAPSHOT_TABLE, history.snapshot_step(snapshot, stg, run_ts))
-    raw = store.read(RAW_TABLE)
-    raw = None if raw is None else raw.select(*upsert.RAW_COLUMNS)
-    stg = None if raw is None else indicators.stg_stock_data(raw)
-    return {"raw": raw, "stg_stock_data": stg,
-            "fct_stock_metrics": None if stg is None else indicators.fct_stock_metrics(stg),
+    raw = store.read(RAW_TABLE).select(*upsert.RAW_COLUMNS)
+    stg = indicators.stg_stock_data(raw)
+    return {"raw": raw, "stg_stock_data": stg, "fct_stock_metrics": indicators.fct_stock_metrics(stg),
             "data_test_report": store.read(TEST_REPORT), "snapshot": store.read(SNAPSHOT_TABLE)}
 
 
@@ -283,6 +281,23 @@ def price_elt(spark: SparkSession, root: str) -> DataFrame:
     return price_elt_job(spark, root)["fct_stock_metrics"]
 
 
+def price_elt_test_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly price ELT and return the test report it wrote, with whether the
+    snapshot ran and how many versions are open after it."""
+    tables = price_elt_job(spark, root)
+    open_versions = F.lit(0).cast("bigint")
+    if tables["snapshot"] is not None:
+        open_versions = tables["snapshot"].agg(F.count_if(F.col("valid_to").isNull())).scalar()
+    return tables["data_test_report"].select(
+        "table_name", "test", "columns", "failures", "passed", F.col("all_passed").alias("snapshot_run"),
+        open_versions.alias("open_versions"))
+
+
+def missing_bar_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days that a symbol lacks between its first and last bar, as ranges to fetch again."""
+    return quality.missing_ranges(raw_price_table(spark, root))
+
+
 def load_batch(store, batch: DataFrame, load_ts: str | None = None) -> int:
     """Stage one batch of clean bars and upsert it into the raw price table.
 

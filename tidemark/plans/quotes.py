@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import quotes
+from ..operators import quality, quotes
 from ..sources.tables import read_table, table_path
 from .forecasting import full_refresh
+from .price import raw_price_table
 from .store import TableStore, job_root
 
 MARKET_TABLE = "market_data"
@@ -54,6 +55,11 @@ def table_preview(spark: SparkSession, root: str) -> DataFrame:
     return quote_refresh_job(spark, root)["preview"]
 
 
+def price_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The raw price table against the refreshed market table, day by day."""
+    return quality.feed_differences(raw_price_table(spark, root), quote_refresh(spark, root))
+
+
 def refused_quote_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Symbols whose newest usable payload has unreadable values among its kept dates."""
     return quotes.quote_refresh(payloads(spark, root))[1]
