@@ -20,7 +20,7 @@ from ..sources.tables import RAW_INPUT_TABLES, read_table, table_path
 from .store import TableStore, job_root
 
 # Names of the tables the price jobs maintain.
-RAW_TABLE = "two_stock_v2"
+RAW_TABLE = "raw_prices"
 TEST_REPORT = "data_test_report"
 SNAPSHOT_TABLE = "stock_prices_snapshot"
 

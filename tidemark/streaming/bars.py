@@ -18,7 +18,7 @@ from ..operators import cleaning, upsert
 from ..plans.store import UpsertLog
 from ..session import run_id
 
-RAW_TABLE = "two_stock_v2"
+RAW_TABLE = "raw_prices"
 
 
 def raw_price_table(spark: SparkSession, root: str) -> UpsertLog:
