@@ -128,3 +128,10 @@ def test_contamination_equals_a_window_search(spark, docs, doc_rows, monkeypatch
 
 def test_lesser_matches_are_cut_out():
     assert decontamination.cut_words("One two, three four.", [{"start": 1, "end": 3}]) == "One  four."
+
+
+def test_capitals_before_a_match_do_not_move_the_cut():
+    text = "I met McDonald in the US: one TWO Three, and É left."
+    words = decontamination.item_words(text)
+    at = words.index(b"one")
+    assert decontamination.cut_words(text, [{"start": at, "end": at + 3}]) == "I met McDonald in the US: , and É left."

@@ -35,7 +35,8 @@ COVERAGE_PERCENT = 5
 BLOCK_WORDS = 50_000
 
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The same words in a text as written, with capitals.
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def item_words(text: str | None) -> list[bytes]:
