@@ -89,6 +89,24 @@ def test_deleted_documents_give_their_lines_back(spark):
     assert got == {3: "Shared by all \nnew in the third", 4: ""}
 
 
+def test_a_line_stays_known_when_one_with_its_fingerprint_is_deleted(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LEAST_SHARDS", 1)
+    seen = {}
+    for i in range(100_000):
+        line = f"made-up line {i}"
+        # The low 20 bits are the fingerprint and the bucket in the smallest filter.
+        other = seen.setdefault(line_dedup.line_keys(line)[0] & 0xFFFFF, line)
+        if other != line:
+            break
+    index = line_dedup.LineIndex()
+    one, two, three = (spark.createDataFrame([row], "doc_id long, text string")
+                       for row in [(1, other), (2, line), (3, line)])
+    index, _ = index.insert(one)
+    index, _ = index.insert(two)
+    _, repeated = index.delete(one).insert(three)
+    assert [r["first"] for r in repeated.collect()] == [2]
+
+
 def test_cuckoo_filter_finds_what_it_holds_and_forgets_what_is_removed():
     keys = np.random.default_rng(3).integers(0, 2**63, 20_000).astype(np.uint64)
     table = line_dedup.CuckooFilter.of_size(10_000)

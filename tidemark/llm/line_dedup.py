@@ -12,8 +12,8 @@ several documents keeps its lines in the smallest doc_id only.
 
 A new batch asks the filters first.  A key they don't know is new, so the batch
 alone decides about it; only keys they may know are looked up in the
-references.  Cuckoo filters can forget keys, so deletions keep them exact
-enough: a key leaves its filter with its last reference.
+references.  Several keys may stand behind one fingerprint, so a deletion doesn't take
+fingerprints out: shards that lose a key get a new filter of the keys still referenced.
 
 Rows without a doc_id take no part and lose no lines.  Rows that share a doc_id count as
 one document.
@@ -137,6 +137,13 @@ def _unsigned(keys: pd.Series) -> np.ndarray:
     return keys.to_numpy(np.int64).view(np.uint64)
 
 
+def _filter_of(keys: np.ndarray) -> CuckooFilter:
+    size = len(keys)
+    while not (table := CuckooFilter.of_size(size)).insert(keys):
+        size *= 2
+    return table
+
+
 def _probe(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     """Ask a shard's filters for its keys, then add those they don't know."""
     values = _unsigned(keys["key"])
@@ -146,10 +153,7 @@ def _probe(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         known |= table.contains(values)
     new = values[~known]
     if len(new):
-        size = len(new)
-        while not (table := CuckooFilter.of_size(size)).insert(new):
-            size *= 2
-        tables.append(table)
+        tables.append(_filter_of(new))
     shard = (keys if len(keys) else stored)["shard"].iloc[0]
     # Nullable types from the start: a detour through floats would lose bits of the keys.
     out = keys.astype({"key": "Int64", "first": "Int64", "last": "Int64"}).assign(
@@ -158,16 +162,9 @@ def _probe(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([out, row], ignore_index=True)[["shard", "key", "first", "last", "known", "filters"]]
 
 
-def _forget(keys: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-    """Take keys out of a shard's filters."""
-    left, tables = _unsigned(keys["key"]), []
-    for data in (t for ts in stored["filters"] for t in ts):
-        table = CuckooFilter.from_bytes(data)
-        held = table.contains(left)
-        table.remove(left[held])
-        left = left[~held]
-        tables.append(table.to_bytes())
-    return pd.DataFrame({"shard": stored["shard"].head(1), "filters": [tables] if len(stored) else []})
+def _rebuilt(keys: pd.DataFrame) -> pd.DataFrame:
+    """One new filter of all keys of a shard."""
+    return pd.DataFrame({"shard": keys["shard"].head(1), "filters": [[_filter_of(_unsigned(keys["key"])).to_bytes()]]})
 
 
 @dataclass(frozen=True)
@@ -224,12 +221,14 @@ class LineIndex:
         (stored.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_semi")
          .select("key", "doc_id", (-F.col("n")).alias("n")).write.parquet(folder))
         left = replace(self, references=(*self.references, folder))
-        gone = (spark.read.parquet(folder).select("key").distinct()
-                .join(left.stored(spark).select("key"), "key", "left_anti")
-                .withColumn("shard", F.pmod(F.hash("key"), F.lit(self.shards)).cast("int")))
+        shard = F.pmod(F.hash("key"), F.lit(self.shards)).cast("int").alias("shard")
+        held = left.stored(spark).select("key").distinct()
+        changed = (spark.read.parquet(folder).select("key").distinct().join(held, "key", "left_anti")
+                   .select(shard).distinct())
         filters = new_folder(doc_ids, "line-filters")
-        (gone.groupBy("shard").cogroup(self._stored_filters(spark).groupBy("shard"))
-         .applyInPandas(_forget, "shard int, filters array<binary>").write.parquet(filters))
+        (held.select("key", shard).join(changed, "shard", "left_semi").groupBy("shard")
+         .applyInPandas(_rebuilt, "shard int, filters array<binary>")
+         .union(self._stored_filters(spark).join(changed, "shard", "left_anti")).write.parquet(filters))
         return replace(left, filters=filters)
 
 
