@@ -143,6 +143,20 @@ def test_large_groups_of_variants_are_joined(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0, 999}
 
 
+def test_pairs_in_a_large_family_of_similar_pages_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAF", 20)
+    template = [f"menu{i}" for i in range(150)]
+    texts = {2 * i: template + [f"page{i}x{j}" for j in range(50)] for i in range(400)}
+    # The second page of each pair differs in 20 of 200 words: 180 of 220 shingles are common.
+    texts |= {d + 1: words[:180] + [f"new{d}x{j}" for j in range(20)] for d, words in texts.items()}
+    sets = {d: set(words) for d, words in texts.items()}
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert linked == {(d, d + 1) for d in range(0, 800, 2)}
+    docs = spark.createDataFrame([(d, " ".join(words)) for d, words in texts.items()], "doc_id long, text string")
+    got = near_duplicates.near_duplicate_groups(docs, 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {d: d - d % 2 for d in texts}
+
+
 def test_no_documents(no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert katz.score_documents(no_docs, F.lit(False)).count() == 0

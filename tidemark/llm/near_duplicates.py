@@ -7,17 +7,19 @@ connected components of the links.
 Finding the links:
 
 1. Documents with equal sets form a class; only its smallest doc_id goes on.
-2. Each class follows one path in each of ``TREES`` random trees.  At a node, the node's own
+2. Each class follows several paths through random trees.  At a node, the node's own
    choice among ``MINIMA`` minwise hashes decides to which child a set goes.  Similar
    sets share nodes with a probability that grows with their similarity.
-3. Nodes of up to ``LEAF`` sets are compared exhaustively by the hashes.  In a larger node
-   everyone is compared with two members, a random one and the one with the smallest doc_id
-   (copies mostly come after their original), and the node branches further.
+3. Nodes of up to ``LEAF`` sets are compared exhaustively by the hashes.  The sets of larger
+   nodes go deeper, where nodes are smaller.  A pair at the threshold shares fewer nodes there,
+   so the number of paths grows with the depth: at each depth all but ``MISSED`` of these
+   pairs meet.  At the last depth, nodes of any size are compared.
 4. Pairs that may reach the threshold are confirmed on full sets.
 
-The first round confirms a spanning forest of the likely pairs of two trees and joins what
-it links.  The second one takes all trees, but only pairs between different
-groups, so a large group of copies costs one pair per member instead of all pairs.
+A first round follows few paths, confirms a spanning forest of the likely pairs and joins what
+it links.  In its large nodes everyone is compared with the member with the smallest doc_id
+(copies mostly come after their original).  The second round takes all paths, but only pairs
+between different groups, so a large group of copies costs one pair per member instead of all pairs.
 
 A set without words is linked with nothing.  Rows without doc_id are their own group and
 always stay.  Rows that share a doc_id are one document: the union of their pairs counts.
@@ -25,8 +27,10 @@ always stay.  Rows that share a doc_id are one document: the union of their pair
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +43,24 @@ from .text import mix, text_slices, word_hashes
 
 THRESHOLD_PERCENT = 80
 
-#: Trees; a pair at the threshold shares a node at the first depth of one with probability
-#: 1 - (1 - 0.8 ** 3) ** 12 = 0.9998.
-TREES = 12
+#: Share of the pairs at the threshold that may have no common node at a depth.
+MISSED = 0.0002
+
+#: Paths per set in the first round.
 FIRST_TREES = 2
 
 #: Minwise hashes per set.
 MINIMA = 128
 
-#: Path lengths at which node sizes are looked at.
-DEPTHS = (3, 6, 12, 24, 48)
+#: Path lengths at which sets are compared.
+DEPTHS = (3, 6, 9)
+
+#: Sets in a node that is compared exhaustively; a tenth of it in the first round.  A node with
+#: large groups may have more sets, but no more pairs between groups.
+LEAF = 2000
 
-#: Sets in a node that is compared exhaustively.
-LEAF = 200
+#: Likely pairs that are held before they are passed on.
+HELD_PAIRS = 1_000_000
 
 #: Pairs whose share of equal minwise hashes is below this can't be expected to reach the
 #: threshold: at 0.8 the share has a standard deviation of 0.035.
@@ -107,56 +116,62 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         sketched, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def _paths(classes: DataFrame, trees: int) -> DataFrame:
-    """Per class and tree: doc_id, label and its nodes at each of ``DEPTHS``."""
+def trees_at(depth: int) -> int:
+    """Paths per set with which all but ``MISSED`` of the pairs at the threshold share a node.
+
+    All trees choose among the same hashes, so a pair with few equal ones needs more trees.
+    """
+    likeness, equal = THRESHOLD_PERCENT / 100, np.arange(MINIMA + 1)
+    chance = np.array([math.comb(MINIMA, k) * likeness ** k * (1 - likeness) ** (MINIMA - k) for k in equal.tolist()])
+    apart = 1 - (equal / MINIMA) ** depth
+    return next(n for n in count(1) if chance @ apart ** n <= MISSED)
+
+
+def _paths(classes: DataFrame, depth: int, trees: int) -> DataFrame:
+    """Per class and tree: doc_id, label and its node at ``depth``."""
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, MINIMA)
             at = np.arange(len(table))
             for tree in range(trees):
                 node = np.full(len(table), mix(np.array([tree + 1], np.uint64))[0])
-                nodes = []
-                for depth in range(1, DEPTHS[-1] + 1):
+                for _ in range(depth):
                     chosen = (mix(node) % np.uint64(MINIMA)).astype(np.int64)
                     node = mix(node * np.uint64(5) + table[at, chosen])
-                    if depth in DEPTHS:
-                        nodes.append(node.view(np.int64))
-                values = np.stack(nodes, axis=1).ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("label"),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * len(DEPTHS), pa.int32()),
-                                              pa.array(values))], ["doc_id", "label", "nodes"])
+                    [rows.column("doc_id"), rows.column("label"), pa.array(node.view(np.int64))],
+                    ["doc_id", "label", "node"])
 
-    return classes.select("doc_id", "label", "sketch").mapInArrow(
-        walked, "doc_id long, label long, nodes array<long>")
+    return classes.select("doc_id", "label", "sketch").mapInArrow(walked, "doc_id long, label long, node long")
 
 
-def _nodes(classes: DataFrame, trees: int, forest: bool) -> tuple[DataFrame, DataFrame]:
-    """The leaves (node, doc_id) and, for larger nodes, pairs (a, b) of two members and the others.
+def _nodes(classes: DataFrame, forest: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes to compare (node, doc_id) and, for a ``forest``, pairs (a, b) of larger nodes.
 
-    Nodes and pairs within one group (``label``) have nothing to find and are left out.  For a
-    ``forest`` one pair per member is enough, with the smallest doc_id of its first node.
+    Nodes within one group (``label``) have nothing to find and are left out.  The pairs are
+    those of each member of a large node with its smallest doc_id.
     """
-    leaves, pairs = [], []
-    rest = written(_paths(classes, trees), "paths")
-    for level in range(len(DEPTHS)):
-        rows = rest.withColumn("node", F.col("nodes")[level])
-        sizes = rows.groupBy("node").agg(
-            F.count("*").alias("n"), F.min("label").alias("least"), F.max("label").alias("most"),
-            F.array(F.min(F.struct("doc_id", "label")), F.min_by(
-                F.struct("doc_id", "label"), F.xxhash64("doc_id", "node"))).alias("chosen")).filter("least < most")
-        shared = written(rows.join(sizes.select("node", "n", "chosen"), "node"), "nodes")
-        leaves.append(shared.filter(F.col("n") <= LEAF).select("node", "doc_id"))
-        rest = shared.filter(F.col("n") > LEAF)
-        chosen = F.slice("chosen", 1, 1 if forest else 2)
-        others = F.filter(chosen, lambda x: x["label"] != F.col("label"))
-        if not (forest and pairs):
-            pairs.append(rest.select(F.explode(F.transform(others, lambda x: x["doc_id"])).alias("a"),
-                                     F.col("doc_id").alias("b")))
-        if rest.isEmpty():
+    leaf = LEAF // 10 if forest else LEAF
+    leaves, pairs, rest = [], None, classes
+    for depth in DEPTHS:
+        rows = written(_paths(rest, depth, FIRST_TREES if forest else trees_at(depth)), "paths")
+        # n_pairs counts each pair of sets of different groups once.
+        sizes = (rows.groupBy("node", "label").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+                 .groupBy("node").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("n_pairs"),
+                                      F.min("first").alias("first")).filter("n_pairs > 0"))
+        shared = written(rows.join(sizes, "node"), "nodes")
+        small = F.col("n_pairs") <= leaf * (leaf - 1) / 2
+        large = shared.filter(~small)
+        if depth == DEPTHS[-1] and not forest:
+            leaves.append(shared.select("node", "doc_id"))
+            break
+        leaves.append(shared.filter(small).select("node", "doc_id"))
+        if forest and pairs is None:
+            pairs = large.filter("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+        if large.isEmpty():
             break
-        rest = rest.select("doc_id", "label", "nodes")
-    return reduce(DataFrame.union, leaves), reduce(DataFrame.union, pairs)
+        rest = classes.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
+    return reduce(DataFrame.union, leaves), pairs
 
 
 def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -198,46 +213,57 @@ def _forest(a: np.ndarray, b: np.ndarray, share: np.ndarray) -> np.ndarray:
     return np.array(kept, dtype=np.int64)
 
 
+def _equal_share(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The share of equal minwise hashes in each row."""
+    return np.bitwise_count((x == y).view(np.uint64)).sum(axis=1) / MINIMA
+
+
 def _likely_pairs(leaves: DataFrame, sketches: DataFrame, forest: bool) -> DataFrame:
     """Pairs (a, b) of different groups in one leaf that may reach the threshold.
 
     ``sketches`` has doc_id, label (its group) and sketch.
     """
+    def passed_on(doc: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+        a, b, share = map(np.concatenate, zip(*found))
+        if forest:
+            # Leaves of different trees in the same batch may form one forest: every
+            # likely pair still lies in one connected part.
+            kept = _forest(doc[a], doc[b], share)
+            a, b = a[kept], b[kept]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])), pa.array(np.maximum(doc[a], doc[b]))],
+                                          ["a", "b"])
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_nodes(batches):
             node, doc, label = (rows.column(c).to_numpy() for c in ("node", "doc_id", "label"))
             table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, MINIMA)
-            found = []
+            found, held = [], 0
             for d in range(1, len(node)):
                 same = np.flatnonzero(node[:-d] == node[d:])
                 if not len(same):
                     break
                 same = same[label[same] != label[same + d]]
-                share = (table[same] == table[same + d]).mean(axis=1)
+                share = _equal_share(table[same], table[same + d])
                 same, share = same[share >= LIKELY], share[share >= LIKELY]
                 found.append((same, same + d, share))
-            if not found:
-                continue
-            a, b, share = map(np.concatenate, zip(*found))
-            if forest:
-                # Leaves of different trees in the same batch may form one forest: every
-                # likely pair still lies in one connected part.
-                kept = _forest(doc[a], doc[b], share)
-                a, b = a[kept], b[kept]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])), pa.array(np.maximum(doc[a], doc[b]))],
-                                             ["a", "b"])
+                held += len(same)
+                if held >= HELD_PAIRS:
+                    yield passed_on(doc, found)
+                    found, held = [], 0
+            if found:
+                yield passed_on(doc, found)
 
     return (leaves.join(sketches, "doc_id").select("node", "doc_id", "label", "sketch")
             .repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compared, "a long, b long"))
 
 
-def _random_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _likely_of(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those pairs (a, b) of large nodes that may reach the threshold."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             x, y = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint16).reshape(-1, MINIMA)
                     for c in ("sketch_a", "sketch_b"))
-            yield rows.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= LIKELY))
+            yield rows.select(["a", "b"]).filter(pa.array(_equal_share(x, y) >= LIKELY))
 
     ends = [sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
     both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -276,16 +302,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5) -> DataFrame:
     classes = written(sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
 
-    def likely(labelled: DataFrame, trees: int, forest: bool) -> DataFrame:
-        leaves, pairs = _nodes(labelled, trees, forest)
-        return _confirmed(_likely_pairs(leaves, labelled, forest).union(_random_pairs(pairs, labelled)),
-                          docs, shingle)
+    def likely(labelled: DataFrame, forest: bool) -> DataFrame:
+        leaves, pairs = _nodes(labelled, forest)
+        found = _likely_pairs(leaves, labelled, forest)
+        return _confirmed(found.union(_likely_of(pairs, labelled)) if forest else found, docs, shingle)
 
-    links = written(likely(classes.withColumn("label", F.col("doc_id")), FIRST_TREES, forest=True), "links")
+    links = written(likely(classes.withColumn("label", F.col("doc_id")), forest=True), "links")
     groups = components(links).withColumnRenamed("id", "doc_id")
     labelled = written(classes.join(groups, "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch"), "groups")
-    more = likely(labelled, TREES, forest=False)
+    more = likely(labelled, forest=False)
     groups = components(links.union(more)).withColumnRenamed("id", "first_id")
     classes = classes.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
