@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, katz, line_dedup, mixing, near_duplicates, quality, token_counts, token_files, warc
-from .storage import new_folder
+from . import (decontamination, hard_negatives, katz, licenses, line_dedup, mixing, near_duplicates, quality, token_counts,
+               token_files, vector_codes, warc)
+from .storage import new_folder, written
 
 END_OF_DOCUMENT = 1
 
+#: Notices that the licence report counts; the others only add labels.
+COUNTED_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
+
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of the line-first quality rules for every document."""
@@ -72,3 +78,33 @@ def katz_scores(spark: SparkSession, root: str) -> DataFrame:
 def warc_derivatives(spark: SparkSession, root: str) -> DataFrame:
     """Metadata and plain-text records of all archived pages."""
     return warc.derivatives(read_table(spark, root, "pages"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of all vectors goes by the next label."""
+    vectors = read_table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def quantized_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code in hexadecimal digits, its error, and the errors added up per label."""
+    codes, codebooks = vector_codes.learn_codes(read_table(spark, root, "embeddings"))
+    codes = written(codes, "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    components = ",".join(str(x) for book in codebooks for x in book.ravel().tolist())
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def license_report(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document, where they stand, and the licences they name."""
+    found = licenses.license_statements(read_table(spark, root, "documents"))
+    counted = F.filter("places", lambda p: p["phrase"].isin(*COUNTED_NOTICES))
+    return found.withColumn("counted", counted).select(
+        "doc_id", "n_words", F.size("counted").cast("long").alias("n_base"),
+        F.array_min("counted.word").alias("first_word"), F.array_max("counted.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("counted.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score", "terms")
