@@ -69,17 +69,53 @@ def clean_bars(vendor_bars: DataFrame) -> DataFrame:
                        "close", "adj_close", "volume", "run_id", "fetched_at")
 
 
+def measurable_bars(clean: DataFrame) -> DataFrame:
+    """Clean bars whose high, low, close and volume fit the raw price table's types.
+
+    Applied before the newest delivery is chosen, so that a senseless new close never erases a good
+    older one.  Open and adjusted close may be missing, so one that doesn't fit is stored as NULL; NULL keys
+    stay for the data tests to find.
+    """
+    fits = F.abs("volume") < VOLUME_LIMIT
+    for price in ("high", "low", "close"):
+        fits = fits & (F.abs(price) < PRICE_LIMIT)
+    return clean.filter(fits)
+
+
+def refusal() -> Column:
+    """The first rule of the raw price table's contract that a clean bar breaks, or NULL when it is storable."""
+    too_big = F.lit(False)
+    for price in PRICE_COLUMNS:
+        too_big = too_big | F.coalesce(F.abs(price) >= PRICE_LIMIT, F.lit(False))
+    return (F.when(F.col("date").isNull(), "date_not_null")
+            .when(F.col("symbol").isNull(), "symbol_not_null")
+            .when(F.char_length("symbol") > MAX_SYMBOL, "symbol_max_16")
+            .when(too_big, "price_range")
+            .when(F.abs("volume") >= VOLUME_LIMIT, "volume_range"))
+
+
 def storable_bars(clean: DataFrame) -> DataFrame:
-    """Clean bars that the raw price table's types can hold: keys present and short, values in range.
+    """Clean bars that the raw price table can hold: keys present and short, values in range.
 
     Loads apply it before they choose the newest delivery, so a bad new row never replaces a
-    good older one.  ``conform_bars_contract`` counts the refused rows.
+    good older one.  ``quarantined_bars`` keeps the refused rows.
     """
-    fits = (F.col("symbol").isNotNull() & (F.char_length("symbol") <= MAX_SYMBOL)
-            & F.col("date").isNotNull() & (F.abs("volume") < VOLUME_LIMIT))
-    for price in ("open", "high", "low", "close", "adj_close"):
-        fits = fits & F.coalesce(F.abs(price) < PRICE_LIMIT, F.lit(True))
-    return clean.filter(fits)
+    return clean.filter(refusal().isNull())
+
+
+def quarantined_bars(vendor_bars: DataFrame) -> DataFrame:
+    """Every landed bar that loads refuse, as landed, with its reason and whether it was made good.
+
+    ``resolved`` is true if a storable bar of the same symbol and date was fetched later.  Copies of one
+    bar all stay.  The join sees refused rows and, of the others, the latest fetch per symbol and date.
+    """
+    landed = F.struct(*vendor_bars.columns).alias("landed")
+    judged = nulled_nan(vendor_bars.withColumn("landed", landed)).withColumn("date", trading_date("bar_date"))
+    judged = judged.withColumn("reason", F.coalesce(reject_reason(), refusal()))
+    good = judged.filter("reason is null").groupBy("symbol", "date").agg(F.max("fetched_at").alias("last_good"))
+    refused = judged.filter("reason is not null").select("landed", "reason", "symbol", "date")
+    return refused.join(good, ["symbol", "date"], "left").select(
+        "landed.*", "reason", F.coalesce(F.col("last_good") > F.col("landed.fetched_at"), F.lit(False)).alias("resolved"))
 
 
 def clean_bars_with_order(vendor_bars: DataFrame) -> DataFrame:

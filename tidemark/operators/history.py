@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .upsert import DELIVERY_ORDER, KEY, to_price, to_volume
+from .upsert import DELIVERY_ORDER, KEY, to_price, to_volume, typed_measures
 
 # Columns whose change opens a new version (adjusted close alone never does).
 CHECK_COLUMNS = ("open", "high", "low", "close", "volume")
@@ -126,6 +126,54 @@ def history_from_runs(clean_with_order: DataFrame, vendor_bars: DataFrame,
                            "valid_from", F.lead("valid_from").over(wv).alias("valid_to"))
 
 
+def new_versions(clean_with_order: DataFrame, runs: DataFrame, stored: DataFrame,
+                 check_cols=CHECK_COLUMNS) -> DataFrame:
+    """The versions that new deliveries open: symbol, date, measures and valid_from.
+
+    ``stored`` is the raw price table before them, with its delivery order, reduced to the keys they
+    touch.  It counts as a run before all others that opens no version itself.
+    """
+    columns = [*KEY, "run_ts", *DELIVERY_ORDER, *check_cols]
+    delivered = typed_measures(clean_with_order).join(runs, "run_id").select(*columns)
+    states = delivered.unionByName(stored.withColumn("run_ts", F.lit(None).cast("timestamp_ntz")).select(*columns))
+    points = states.groupBy(*KEY, "run_ts").agg(F.max(F.struct(*DELIVERY_ORDER, *check_cols)).alias("best"))
+    series = Window.partitionBy(*KEY).orderBy(F.col("run_ts").asc_nulls_first())
+    running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = points.withColumn("best", F.max("best").over(running)).select(*KEY, "run_ts", *(f"best.{c}" for c in check_cols))
+    before = [F.lag(c).over(series).alias("p_" + c) for c in check_cols]
+    flagged = states.select("*", *before, (F.row_number().over(series) == 1).alias("is_first"))
+    return flagged.filter(F.col("run_ts").isNotNull() & (F.col("is_first") | _differs("", "p_", check_cols))).select(
+        *KEY, *check_cols, F.col("run_ts").alias("valid_from"))
+
+
+def history_of(versions: DataFrame) -> DataFrame:
+    """The type-2 history of appended versions: each ends where its key's next one begins."""
+    series = Window.partitionBy(*KEY).orderBy("valid_from")
+    return versions.select(symbol_date_key().alias("symbol_date_key"), *KEY, *CHECK_COLUMNS, "valid_from",
+                           F.lead("valid_from").over(series).alias("valid_to"))
+
+
+def batch_outcomes(clean_with_order: DataFrame, vendor_bars: DataFrame, refused: Column) -> DataFrame:
+    """Per run, in run order, what loading it as one guarded batch does.
+
+    One refused row refuses its whole batch.  table_rows is the running number of keys that loaded
+    batches brought first; it is added up over one row per run.
+    """
+    runs = run_times(vendor_bars)
+    per_run = clean_with_order.groupBy("run_id").agg(F.count("*").alias("batch_rows"), F.count_if(refused).alias("refused_rows"))
+    loaded = per_run.filter("refused_rows = 0").join(runs, "run_id").select("run_id", "run_ts")
+    first = (clean_with_order.select("run_id", *KEY).join(loaded, "run_id")
+             .groupBy(*KEY).agg(F.min(F.struct("run_ts", "run_id")).alias("first"))
+             .groupBy(F.col("first.run_id").alias("run_id")).agg(F.count("*").alias("new_keys")))
+    so_far = Window.orderBy("run_ts", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows, refused_rows = (F.coalesce(c, F.lit(0)) for c in ("batch_rows", "refused_rows"))
+    outcome = F.when(rows == 0, "empty").when(refused_rows > 0, "refused").otherwise("loaded")
+    return runs.join(per_run, "run_id", "left").join(first, "run_id", "left").select(
+        "run_id", rows.alias("batch_rows"), refused_rows.alias("refused_rows"), outcome.alias("outcome"),
+        F.when(outcome == "loaded", rows).otherwise(0).alias("staged_rows"),
+        F.coalesce(F.sum("new_keys").over(so_far), F.lit(0)).alias("table_rows"))
+
+
 def run_load_counts(clean_with_order: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     """Per run: clean rows staged, distinct keys, keys inserted, keys already stored and
     keys whose stored row the run changed (six measures, NULL equal to NULL)."""

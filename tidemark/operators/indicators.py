@@ -138,22 +138,36 @@ def rsi_14(stg: DataFrame, rows: int = RSI_ROWS) -> DataFrame:
     return df.select("symbol", "date", rsi_value().alias("rsi_14"))
 
 
-def fct_stock_metrics(stg: DataFrame, ordered: bool = False) -> DataFrame:
+def fct_stock_metrics(stg: DataFrame, ordered: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """The flagship indicator model: close, 7- and 30-row moving averages, return and RSI.
 
     Early rows average over shorter frames (no warm-up NULLs, no gap filling).
     ``ordered`` adds a sort by symbol and date, which costs a second shuffle, so
-    it is off unless a caller needs ordered output.
+    it is off unless a caller needs ordered output.  ``extra`` columns of ``stg`` are passed on.
     """
     df = with_gain_loss_sums(with_gain_loss(with_price_change(stg)))
     out = df.select("symbol", "date", "close",
                     moving_average(SHORT_MA_ROWS).alias("moving_avg_7d"),
                     moving_average(LONG_MA_ROWS).alias("moving_avg_30d"),
                     pct_change_of(F.col("price_change"), F.col("prev_close")).alias("pct_change"),
-                    rsi_value().alias("rsi_14"))
+                    rsi_value().alias("rsi_14"), *extra)
     return out.orderBy("symbol", "date") if ordered else out
 
 
+def metrics_around_changes(stg: DataFrame) -> DataFrame:
+    """The metric rows that changed bars can have moved, equal to those of a full run.
+
+    ``stg`` has a boolean column ``moved``: the bar is new or has another close.  A bar moves the rows whose
+    trailing frame holds it, so the model runs on the rows near a moved bar only.  All windows share one
+    shuffle on symbol.
+    """
+    reach = LONG_MA_ROWS - 1
+    before = series_window().rowsBetween(-reach, Window.currentRow)
+    around = series_window().rowsBetween(-reach, reach)
+    near = stg.withColumns({"affected": F.max("moved").over(before), "near": F.max("moved").over(around)}).filter("near")
+    return fct_stock_metrics(near, extra=("affected",)).filter("affected").drop("affected")
+
+
 def rsi_bands(stg: DataFrame) -> DataFrame:
     """Each day's RSI labelled 'oversold' (< 30), 'overbought' (> 70) or 'neutral'.
 

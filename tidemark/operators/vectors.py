@@ -28,11 +28,15 @@ def rebuild_index(upserts: DataFrame, dim: int = DIMENSION) -> DataFrame:
     return newest.select(*VECTOR_COLUMNS)
 
 
+def reject_reason(dim: int = DIMENSION):
+    """Why a write can't be stored: NULL values or a wrong dimension; NULL if it can."""
+    return (F.when(F.col("values").isNull(), "null_values")
+            .when(F.size("values") != dim, "wrong_dimension"))
+
+
 def rejected_counts(upserts: DataFrame, dim: int = DIMENSION) -> DataFrame:
     """Writes rejected by reason: NULL values or a wrong dimension."""
-    reason = (F.when(F.col("values").isNull(), "null_values")
-              .when(F.size("values") != dim, "wrong_dimension"))
-    return (upserts.select(reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return (upserts.select(reject_reason(dim).alias("reason")).filter(F.col("reason").isNotNull())
             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
 
 

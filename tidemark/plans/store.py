@@ -12,6 +12,7 @@ table; it is a publish convention, not a transaction log.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,79 +117,39 @@ class TableStore:
             self.write_version(name, like.limit(0), 1)
 
 
-class UpsertLog:
-    """A keyed table kept as an append-only log of batches; live rows are the newest per key.
+@dataclass(frozen=True)
+class ChangeTable:
+    """A keyed table kept as appended changes in plain Parquet files.
 
-    Each batch is appended under a new folder ``batch=<id>-<token>``, so a write
-    never replaces or deletes anything and costs only the batch.  Reading takes
-    the newest delivery per key over the log (a partial aggregate), so batches
-    may arrive late or twice, and a stream that starts again from number 0 only adds to
-    the log.  ``compact`` writes the live rows as a new base together with the list of
-    folders it covers; later reads take the newest base and every folder it does not cover.
+    Its live rows are the newest per key by ``order``, so a change that arrives late or twice alters
+    nothing, and a write costs only the changes.  ``copy_live_rows`` is the maintenance job that
+    starts a new table without the replaced rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys, order):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys, self.order = tuple(keys), tuple(order)
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self, kind: str) -> list[str]:
-        """Names of all committed folders of a kind, in order."""
-        folder = self._Path(self.path)
-        if not self._fs.exists(folder):
-            return []
-        marker = "_covers" if kind == "base" else "_SUCCESS"
-        names = sorted(st.getPath().getName() for st in self._fs.listStatus(folder) if st.isDirectory())
-        return [n for n in names if n.startswith(f"{kind}=")
-                and self._fs.exists(self._Path(f"{self.path}/{n}/{marker}"))]
-
-    def _covered(self, base: str) -> list[str]:
-        """Folders whose rows a base holds."""
-        stream = self._fs.open(self._Path(f"{self.path}/{base}/_covers"))
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
-        finally:
-            stream.close()
-
-    def append(self, rows: DataFrame, batch_id: int) -> str:
-        path = f"{self.path}/batch={batch_id:0{VERSION_DIGITS}d}-{run_id()}"
-        rows.write.mode("errorifexists").parquet(path)
-        return path
-
-    def batches(self) -> list[str]:
-        """Every committed batch folder that the newest base does not cover."""
-        bases = self._committed("base")
-        covered = set(self._covered(bases[-1])) if bases else set()
-        return [n for n in self._committed("batch") if n not in covered]
-
-    def log_rows(self) -> DataFrame | None:
-        """Every committed row of the newest base and of the batches it does not cover."""
-        names = self._committed("base")[-1:] + self.batches()
-        return self.spark.read.parquet(*(f"{self.path}/{n}" for n in names)) if names else None
-
-    def live(self) -> DataFrame | None:
-        """The newest row per key."""
-        rows = self.log_rows()
-        return None if rows is None else latest_per_key(rows, self.keys, self.order)
-
-    def compact(self) -> str | None:
-        """Write the live rows as a new base covering every batch so far.
-
-        A maintenance step for the owner of the table to call; reads give the same rows before
-        and after it.  Batches that arrive meanwhile are not covered and stay in the log.
-        """
-        batches = self._committed("batch")
-        live = self.live()
-        if live is None or not batches:
-            return None
-        name = f"base={len(self._committed('base')):0{VERSION_DIGITS}d}-{run_id()}"
-        live.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        out = self._fs.create(self._Path(f"{self.path}/{name}/_covers"), False)
-        try:
-            out.writeBytes("\n".join(batches))
-        finally:
-            out.close()
-        return f"{self.path}/{name}"
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+
+    def create(self) -> ChangeTable:
+        """Create the empty table if its folder doesn't exist."""
+        self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path)
+        return self
+
+    def append(self, rows: DataFrame) -> None:
+        columns = self.spark.createDataFrame([], self.schema).columns
+        rows.select(*columns).write.mode("append").parquet(self.path)
+
+    def changes(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def live(self) -> DataFrame:
+        """The newest row per key (a partial aggregate before the shuffle)."""
+        return latest_per_key(self.changes(), self.keys, self.order)
+
+    def copy_live_rows(self, path: str) -> ChangeTable:
+        """Write the live rows as a new table at ``path``."""
+        copied = replace(self, path=path).create()
+        copied.append(self.live())
+        return copied

@@ -7,28 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
 from ..streaming import bars, quotes, vectors
-from .store import TableStore, job_root
-
-def _store(spark: SparkSession, job: str, source: str) -> tuple[TableStore, str]:
-    root = job_root(spark, job, source)
-    return TableStore(spark, root), f"{root}/_checkpoint"
+from .models import raw_price_changes
+from .store import job_root
 
 
 def incremental_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream landed vendor bars into the raw price table by upsert."""
     source = table_path(root, "vendor_bars")
     folder = job_root(spark, "bar_stream", source)
-    table = bars.raw_price_table(spark, folder)
-    bars.run_bar_stream(spark, source, table, f"{folder}/_checkpoint", f"{folder}/_staging")
+    table = raw_price_changes(spark, folder)
+    bars.run_bar_stream(source, table, f"{folder}/_checkpoint")
     return bars.raw_table(table)
 
 
 def quote_payload_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep the market table on each symbol's newest usable payload as payloads arrive."""
     source = table_path(root, "quote_payloads")
-    store, checkpoint = _store(spark, "quote_stream", source)
-    quotes.run_quote_stream(spark, source, store, checkpoint)
-    return store.read(quotes.MARKET_TABLE)
+    folder = job_root(spark, "quote_stream", source)
+    table = quotes.payload_table(spark, folder)
+    quotes.run_quote_stream(source, table, f"{folder}/_checkpoint")
+    return quotes.market_table(table)
 
 
 def vector_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -36,5 +34,5 @@ def vector_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     source = table_path(root, "vector_upserts")
     folder = job_root(spark, "vector_stream", source)
     tables = vectors.VectorTables(spark, folder)
-    vectors.run_vector_stream(spark, source, tables, f"{folder}/_checkpoint")
+    vectors.run_vector_stream(source, tables, f"{folder}/_checkpoint")
     return tables.read()

@@ -1,87 +1,28 @@
-"""Incremental upsert of landed vendor bars with Structured Streaming.
+"""Incremental upsert of landed vendor bars into the raw price table.
 
-Landed files are read as a stream; progress lives in the query checkpoint, so
-each file is applied once and a restart resumes where it stopped.  Every
-micro-batch is cleaned, reduced to the newest delivery per (symbol, date), and
-merged into the raw price table, where a stored row is replaced only by a newer
-delivery.  The table is an append-only log of staged batches whose live rows
-are the newest delivery per key, so a batch costs only its own rows and a
-replayed batch, a restart or a late, older file gives the same table.  No
-watermark is used: late corrections must still win.
+Every bar is cleaned and typed; the newest delivery per (symbol, date) is live.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ..operators import cleaning, upsert
-from ..plans.store import UpsertLog
-from ..session import run_id
+from ..plans.store import ChangeTable
+from .upserts import run_upsert_stream
 
-RAW_TABLE = "raw_prices"
 
+def price_rows(bars: DataFrame) -> DataFrame:
+    """Landed bars as rows of the raw price table."""
+    clean = cleaning.measurable_bars(cleaning.clean_bars_with_order(bars))
+    return upsert.raw_price_rows(clean, keep_order=True)
 
-def raw_price_table(spark: SparkSession, root: str) -> UpsertLog:
-    """The streamed raw price table under ``root``: newest delivery per (symbol, date)."""
-    return UpsertLog(spark, f"{root}/{RAW_TABLE}", upsert.KEY, upsert.DELIVERY_ORDER)
 
-
-def apply_bar_batch(table: UpsertLog, batch: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch's clean, newest-per-key rows to the raw price table.
-
-    An empty batch, or one whose rows are all rejected, writes nothing.
-    """
-    clean = cleaning.storable_bars(cleaning.clean_bars_with_order(batch))
-    staged = upsert.raw_price_rows(upsert.latest_per_key(clean, ties_are_copies=True),
-                                   keep_order=True)
-    if staged.isEmpty():
-        return
-    table.append(staged, batch_id)
-
-
-def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, apply,
-                        staging: str, max_files_per_trigger: int | None = None) -> None:
-    """Stream the Parquet files under ``source`` through ``apply(batch, batch_id)``,
-    process everything not yet applied, then stop (``availableNow``).
-
-    Each micro-batch is first staged as Parquet in a new folder under ``staging``
-    and ``apply`` reads the staged copy: the work runs as an ordinary batch job,
-    and a lost executor recomputes from the staged files instead of the source.
-    """
-    schema = spark.read.parquet(source).schema
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(path):
-        # A single landed file is watched through a one-name glob, so the file
-        # source treats its folder, not the file, as the base path.
-        source = f"{path.getParent().toString()}/{{{path.getName()}}}"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        landed = f"{staging}/batch={batch_id}-{run_id()}"
-        batch.write.mode("errorifexists").parquet(landed)
-        apply(spark.read.parquet(landed), batch_id)
-
-    query = (stream.writeStream.foreachBatch(each)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-
-
-def run_bar_stream(spark: SparkSession, source: str, table: UpsertLog, checkpoint: str,
-                   staging: str, max_files_per_trigger: int | None = None) -> None:
+def run_bar_stream(source: str, table: ChangeTable, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert every landed vendor file not yet applied into the raw price table."""
-    run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_bar_batch(table, df, batch_id),
-                        staging, max_files_per_trigger)
+    run_upsert_stream(table, source, checkpoint, price_rows, max_files_per_trigger)
 
 
-def raw_table(table: UpsertLog) -> DataFrame | None:
+def raw_table(table: ChangeTable) -> DataFrame:
     """The live raw price table without the delivery-order columns."""
-    df = table.live()
-    return None if df is None else df.select(*upsert.RAW_COLUMNS)
-
+    return table.live().select(*upsert.RAW_COLUMNS)

@@ -1,39 +1,34 @@
 """Continuous refresh of the market table from arriving quote payloads.
 
-State is one row per symbol: its newest usable payload's parsed series, kept
-with ``requested_at`` and ``payload_id`` so an older payload arriving later never
-replaces a newer one.  Each micro-batch merges its newest payload per symbol
-into that state (newer wins) and rewrites the market table from it, both as the
-versions numbered after the batch, so replays and restarts give the same tables.
+The table keeps the parsed series of each symbol's newest usable payload; an older payload arriving later
+never replaces a newer one.  The market table is read from these series.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import quotes, upsert
-from ..plans.store import TableStore
-from .bars import run_until_caught_up
+from ..operators import quotes
+from ..plans.store import ChangeTable
+from .upserts import run_upsert_stream
 
-STATE_TABLE = "latest_payloads"
-MARKET_TABLE = "market_data"
 
+def payload_table(spark: SparkSession, root: str) -> ChangeTable:
+    schema = ("symbol string, requested_at timestamp_ntz, payload_id bigint, "
+              "series map<string, map<string, string>>")
+    return ChangeTable(spark, f"{root}/latest_payloads", schema, ("symbol",), ("requested_at", "payload_id"))
 
-def apply_payload_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the newest state; batch numbers may repeat after a restart."""
-    newest = quotes.newest_usable_series(batch)
-    if newest.isEmpty():
-        return
-    state = store.read(STATE_TABLE)
-    merged = newest if state is None else upsert.newer_wins_upsert(
-        state, newest, keys=("symbol",), order=("requested_at", "payload_id"))
-    written = store.spark.read.parquet(store.write_version(STATE_TABLE, merged))
-    table = quotes.refresh_rows(written).filter("symbol_ok").select(*quotes.MARKET_COLUMNS)
-    store.write_version(MARKET_TABLE, table)
 
+def usable_series(payloads: DataFrame) -> DataFrame:
+    series = quotes.series_map("body").alias("series")
+    return payloads.select("symbol", "requested_at", "payload_id", series).filter(F.size("series") > 0)
 
-def run_quote_stream(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> None:
-    run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_payload_batch(store, df, batch_id),
-                        f"{store.root}/_staging", max_files_per_trigger)
+
+def run_quote_stream(source: str, table: ChangeTable, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    run_upsert_stream(table, source, checkpoint, usable_series, max_files_per_trigger)
+
+
+def market_table(table: ChangeTable) -> DataFrame:
+    """The newest bars of every symbol whose newest usable payload has readable values."""
+    return quotes.refresh_rows(table.live()).filter("symbol_ok").select(*quotes.MARKET_COLUMNS)

@@ -1,10 +1,7 @@
 """Applying vector upserts to the document vector table as they arrive.
 
-Each micro-batch drops rejected writes (NULL values or a wrong dimension),
-counting them, keeps its newest write per id and merges it into the table so
-that a write with an older ``upserted_at`` never replaces a newer one.  The
-table is an append-only log whose live rows are the newest write per id, so a
-batch costs only its own rows and replays and restarts give the same table.
+The newest accepted write per id is live.  Rejected writes (NULL values or a wrong dimension) are kept by id
+and time in a table of their own, so a write that arrives twice counts once.
 """
 
 from __future__ import annotations
@@ -13,48 +10,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import vectors
-from ..plans.store import UpsertLog
-from .bars import run_until_caught_up
-
-VECTOR_TABLE = "movie_vectors"
-REJECTS_TABLE = "rejected_writes"
+from ..plans.store import ChangeTable
+from .upserts import run_upsert_stream
 
 
 class VectorTables:
-    """The streamed vector table and its log of rejected writes."""
+    """The streamed vector table and its table of rejected writes."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.vectors = UpsertLog(spark, f"{self.root}/{VECTOR_TABLE}", ("vector_id",), ("upserted_at",))
-        self.rejects = UpsertLog(spark, f"{self.root}/{REJECTS_TABLE}", ("batch_id", "reason"),
-                                 ("rows",))
+        self.vectors = ChangeTable(
+            spark, f"{root.rstrip('/')}/movie_vectors", "vector_id string, values array<float>, metadata struct<title: string, "
+            "release_date: string, movie_id: string>, upserted_at timestamp_ntz", ("vector_id",), ("upserted_at",))
+        keys = ("vector_id", "upserted_at", "reason")
+        self.rejects = ChangeTable(spark, f"{root.rstrip('/')}/rejected_writes",
+                                   "vector_id string, upserted_at timestamp_ntz, reason string", keys, keys)
+
+    def read(self) -> DataFrame:
+        return self.vectors.live().select(*vectors.VECTOR_COLUMNS)
+
 
-    def read(self) -> DataFrame | None:
-        df = self.vectors.live()
-        return None if df is None else df.select(*vectors.VECTOR_COLUMNS)
+def accepted_writes(writes: DataFrame) -> DataFrame:
+    return writes.filter(vectors.accepted(writes)).select(*vectors.VECTOR_COLUMNS)
 
 
-def apply_vector_batch(tables: VectorTables, batch: DataFrame, batch_id: int) -> None:
-    rejected = vectors.rejected_counts(batch).withColumn("batch_id", F.lit(batch_id))
-    if not rejected.isEmpty():
-        tables.rejects.append(rejected, batch_id)
-    newest = vectors.rebuild_index(batch)
-    if newest.isEmpty():
-        return
-    tables.vectors.append(newest, batch_id)
+def rejected_writes(writes: DataFrame) -> DataFrame:
+    return writes.select("vector_id", "upserted_at", vectors.reject_reason().alias("reason")).filter("reason is not null")
 
 
-def run_vector_stream(spark: SparkSession, source: str, tables: VectorTables, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
-    run_until_caught_up(spark, source, checkpoint,
-                        lambda df, batch_id: apply_vector_batch(tables, df, batch_id),
-                        f"{tables.root}/_staging", max_files_per_trigger)
+def run_vector_stream(source: str, tables: VectorTables, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Apply every landed file not yet applied; accepted and rejected writes have a query each."""
+    run_upsert_stream(tables.vectors, source, f"{checkpoint}/accepted", accepted_writes, max_files_per_trigger)
+    run_upsert_stream(tables.rejects, source, f"{checkpoint}/rejected", rejected_writes, max_files_per_trigger)
 
 
 def rejected_total(tables: VectorTables) -> DataFrame:
-    """Rejected writes per reason over every batch applied so far (a replayed batch once)."""
-    log = tables.rejects.live()
-    if log is None:
-        return tables.spark.createDataFrame([], "reason string, rows bigint")
-    return log.groupBy("reason").agg(F.sum("rows").alias("rows"))
+    """Rejected writes per reason."""
+    return tables.rejects.changes().distinct().groupBy("reason").agg(F.count("*").alias("rows"))
