@@ -11,7 +11,7 @@ from tidemark.operators import cleaning
 from tidemark.plans.forecasting import full_refresh
 from tidemark.plans.price import RAW_TABLE, load_batch
 from tidemark.plans.store import TableStore
-from tidemark.sources.vendor_frames import union_usable
+from tidemark.sources.vendor_frames import frame_bars, union_usable
 
 VENDOR = "`Date` string, `Open` double, `High` double, `Low` double, `Close` double, " \
          "`Adj Close` double, `Volume` double"
@@ -29,6 +29,34 @@ def test_vendor_frames_union_skips_unusable(spark):
     assert union_usable({"BBB": empty}) is None
 
 
+def test_frames_of_any_layout_in_one_scan(spark):
+    plain = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
+    day, t = ["2024-01-02", "1.0", "2.0", "0.5", "1.5", "1.4", "10.0"], dt.datetime(2024, 1, 3)
+    frames = [
+        ("plain", [[c] for c in plain], day), ("levels", [[c, "AAA"] for c in plain], day),
+        ("reversed", [["Dividends"], *([c] for c in plain[::-1])], ["9.0", *day[::-1]]),
+        ("no adj", [[c] for c in plain if c != "Adj Close"], day[:5] + day[6:]),
+        ("case", [[c.lower()] for c in plain], day), ("nan", [[c] for c in plain], [*day[:5], "NaN", None]),
+        ("short row", [[c] for c in plain], day[:2]), ("no header", [], []), ("null", None, None)]
+    rows = [(i, name, t, header, cells) for i, (name, header, cells) in enumerate(frames)]
+    got = frame_bars(spark.createDataFrame(
+        rows, "run_id long, symbol string, fetched_at timestamp_ntz, header array<array<string>>, cells array<string>"))
+    values = {r["symbol"]: tuple(r)[3:] for r in got.collect()}
+    whole = ("2024-01-02", 1.0, 2.0, 0.5, 1.5, 1.4, 10.0)
+    assert [values.pop(name) for name in ("plain", "levels", "reversed")] == [whole] * 3
+    assert values.pop("short row") == ("2024-01-02", 1.0, None, None, None, None, None)
+    (last,) = values.values()
+    assert last[:5] == whole[:5] and last[5] != last[5] and last[6] is None
+
+
+def test_one_bad_row_refuses_a_batch(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    good = ("AAA", "2024-01-02", 1.0, 2.0, 0.5, 1.5, 1.4, 10.0, 1, dt.datetime(2024, 1, 3))
+    batch = spark.createDataFrame([good, ("A" * 17, *good[1:])], SCHEMA)
+    assert load_batch(store, cleaning.clean_bars_with_order(batch)) == 0
+    assert store.read(RAW_TABLE) is None
+
+
 def test_load_batch_guards_and_counts(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     t = dt.datetime(2024, 1, 3)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tidemark.operators import quality, sessions
 from tidemark.operators.sessions import session_summary
@@ -105,3 +106,18 @@ def test_weekly_channel_users(spark):
     got = {(str(r["week"]), r["channel"]): (r["users"], r["sessions"])
            for r in sessions.weekly_channel_users(session_summary(ch, ts)).collect()}
     assert got == {("2025-03-03", "google"): (2, 2), ("2025-02-24", "google"): (2, 1), ("2025-03-03", None): (1, 1)}
+
+
+def test_a_load_that_stops_half_way_is_not_seen(spark, scratch_dir):
+    from tidemark.plans.sessions import read_loaded
+    store = TableStore(spark, scratch_dir)
+    for name, rows in (("a", "1,s1,Google\n"), ("b", "s1,2025-01-01 00:00:00\n")):
+        os.makedirs(f"{scratch_dir}/in/{name}")
+        with open(f"{scratch_dir}/in/{name}/1.csv", "w") as out:
+            out.write("header,line,x\n" if name == "a" else "header,line\n")
+            out.write(rows)
+    files = {"user_session_channel": f"{scratch_dir}/in/a", "session_timestamp": f"{scratch_dir}/in/b"}
+    load_session_csvs(spark, store, files)
+    read_loaded(store, "user_session_channel").selectExpr("*", "'unfinished' AS load_id").write.mode("append").parquet(
+        store.table_dir("user_session_channel"))
+    assert [read_loaded(store, table).count() for table in files] == [1, 1]

@@ -1,30 +1,34 @@
 """Similarity search: exact top-k by dot product, and a quantised approximation.
 
-Exact search scores every stored vector.  The queries are the small side: their
-count is checked, and they are shipped to the executors in chunks of bounded
-size.  Each corpus partition keeps only its own best ``k`` per query while it
-streams Arrow batches through NumPy, so the shuffle carries ``k`` rows per query
-and partition; the final top-k is a window over those rows.  No (query, vector)
-pair is ever materialised as a row.
+Exact search scores every stored vector.  Queries and corpus are joined in blocks: a row of the join
+holds one block of each, scored as a matrix product that keeps the best ``k`` per query.  So one
+plan serves any number of queries, none of them passes through the driver, and a task's memory
+depends on the block sizes only.  Spark broadcasts the query blocks if they are small.  Otherwise
+both sides are shuffled by shard.  The final top-k is a window over ``k`` rows per query and corpus block; no
+(query, vector) pair is ever materialised as a row.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.vectors import dot
+from ..session import run_id, shared_root
 
 TOP_K = 5
 # Matrix products of unit vectors differ by less than this with a vector's place in its batch.
 ROUNDING = 1e-9
-# Queries shipped to the executors at once: 4,096 x 384 doubles is 12 MiB.
+# Queries in a block: 4,096 x 384 doubles is 12 MiB.  A corpus block is one Arrow batch.
 QUERY_CHUNK = 4096
+# Up to this many blocks of queries go to every corpus block at once; more are dealt to shards.
+WHOLE_BLOCKS = 2
+SHARDS = 64
 
 MATCH_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -107,21 +111,51 @@ def _rank(matches: DataFrame, k: int) -> DataFrame:
             .select("request_id", "rank", "vector_id", "score", "title"))
 
 
-def _query_chunks(queries: DataFrame, chunk: int):
-    """Query ids and vectors in chunks of at most ``chunk`` rows.
+def _corpus_blocks(corpus: DataFrame, shards: int) -> DataFrame:
+    """Each Arrow batch of the corpus as one row of arrays, with the shard it belongs to."""
+    names = corpus.columns
+
+    def packed(batches):
+        part = TaskContext.get().partitionId()
+        for seq, batch in enumerate(b for b in batches if b.num_rows):
+            whole = pa.array([0, batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([(part + seq) % shards], pa.int32()), *(pa.ListArray.from_arrays(whole, c) for c in batch.columns)],
+                ["shard", *names])
+
+    columns = ", ".join(f"`{f.name}` array<{f.dataType.simpleString()}>" for f in corpus.schema)
+    return corpus.mapInArrow(packed, f"shard int, {columns}")
+
+
+def _query_blocks(queries: DataFrame, chunk: int) -> tuple[DataFrame, int]:
+    """Written rows of about ``chunk`` queries each, one per shard, and the number of shards."""
+    spark = queries.sparkSession
+    n_blocks = max(1, -(-queries.count() // chunk))
+    shards = 1 if n_blocks <= WHOLE_BLOCKS else SHARDS
+    block = F.pmod(F.xxhash64("request_id"), F.lit(n_blocks))
+    packed = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct("request_id", "query_vector")).alias("asked"))
+    path = f"{shared_root(spark)}/tidemark/query-blocks/{run_id()}"
+    packed.select("asked").write.parquet(path)
+    # Spark knows the size of a written table, so it broadcasts it only if that is small.
+    return spark.read.parquet(path).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), shards
 
-    Partitions stream to the driver one at a time (``toLocalIterator``), so the
-    driver never holds more than one chunk and one partition.
-    """
-    ids, vectors = [], []
-    for row in queries.toLocalIterator():
-        ids.append(row["request_id"])
-        vectors.append(row["query_vector"])
-        if len(ids) == chunk:
-            yield np.array(ids, dtype=np.int64), np.array(vectors, dtype=np.float64)
-            ids, vectors = [], []
-    if ids:
-        yield np.array(ids, dtype=np.int64), np.array(vectors, dtype=np.float64)
+
+def _block_matches(corpus: DataFrame, queries: DataFrame, k: int, chunk: int, score=_float_batch) -> DataFrame:
+    """Each query's best ``k`` rows of every corpus block."""
+    blocks, shards = _query_blocks(queries, chunk)
+    names = corpus.columns
+
+    def scored(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                asked = batch.column("asked")[i].values
+                ids = asked.field("request_id").to_numpy(zero_copy_only=False)
+                vectors = asked.field("query_vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                rows = pa.Table.from_arrays([batch.column(c)[i].values for c in names], names).to_pandas()
+                for found in _partition_top_k(ids, vectors.reshape(len(ids), -1), k, score)([rows]):
+                    yield pa.RecordBatch.from_pandas(found, preserve_index=False).select(MATCH_SCHEMA.names)
+
+    return _corpus_blocks(corpus, shards).join(blocks, "shard").mapInArrow(scored, MATCH_SCHEMA)
 
 
 def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, k: int = TOP_K,
@@ -129,25 +163,10 @@ def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, k: i
     """The ``k`` highest dot products per query over the whole corpus; ties to the smaller id.
 
     ``corpus``: ``vector_id``, ``values`` (array<float>), ``title``.
-    ``queries``: ``request_id``, ``query_vector``.  Each chunk of at most
-    ``chunk`` queries (a fixed bound on what is shipped to the executors) runs
-    as one scan of the corpus; the chunks' partial results are ranked together.
+    ``queries``: ``request_id``, ``query_vector``.  ``chunk`` is the number of queries in a block.
     """
-    q = queries.select("request_id", "query_vector")
-    corpus = corpus.select("vector_id", "values", "title")
-    scored = [corpus.mapInPandas(_partition_top_k(ids, matrix, k), MATCH_SCHEMA)
-              for ids, matrix in _query_chunks(q, chunk)]
-    if not scored:
-        return spark.createDataFrame([], _rank_schema())
-    return _rank(reduce(DataFrame.unionByName, scored), k)
-
-
-def _rank_schema() -> T.StructType:
-    return T.StructType([T.StructField("request_id", T.LongType()),
-                         T.StructField("rank", T.IntegerType()),
-                         T.StructField("vector_id", T.StringType()),
-                         T.StructField("score", T.DoubleType()),
-                         T.StructField("title", T.StringType())])
+    return _rank(_block_matches(corpus.select("vector_id", "values", "title"),
+                                queries.select("request_id", "query_vector"), k, chunk), k)
 
 
 # Scalar quantisation: each stored vector becomes 8-bit codes and one scale.
@@ -198,9 +217,8 @@ def approx_top_k(spark: SparkSession, index: DataFrame, vectors: DataFrame, quer
 
     1. Scan the 8-bit ``index`` (``quantized_index``) and keep each query's
        ``candidates`` best approximate scores per partition, then overall.
-    2. Join the candidates (at most ``chunk x candidates`` rows per query chunk,
-       broadcast) with ``vectors`` on (bucket, vector_id); with ``vectors``
-       partitioned by bucket, dynamic partition pruning reads only the buckets
+    2. Join the candidates with ``vectors`` on (bucket, vector_id); with ``vectors``
+       partitioned by bucket, dynamic partition pruning can read only the buckets
        that hold candidates.
     3. Score the candidates exactly (in double) and keep the best ``k``.
 
@@ -212,22 +230,9 @@ def approx_top_k(spark: SparkSession, index: DataFrame, vectors: DataFrame, quer
     q = queries.select("request_id", "query_vector")
     codes = index.select("vector_id", "bucket", "scale", "codes", F.lit("").alias("title"))
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("vector_id"))
-    parts = []
-    for ids, matrix in _query_chunks(q, chunk):
-        picked = codes.mapInPandas(_partition_top_k(ids, matrix, c, _quantized_batch(dim)),
-                                   MATCH_SCHEMA)
-        best = (picked.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= c)
-                .select("request_id", "vector_id", bucket_of("vector_id", buckets).alias("bucket")))
-        # Both broadcast sides are bounded by the chunk: at most chunk x c candidate ids,
-        # and the chunk's own query vectors.
-        asked = spark.createDataFrame(
-            [(int(i), [float(x) for x in v]) for i, v in zip(ids, matrix)],
-            "request_id bigint, query_vector array<double>")
-        scored = (F.broadcast(best).join(vectors, ["bucket", "vector_id"])
-                  .join(F.broadcast(asked), "request_id")
-                  .select("request_id", "vector_id", dot("query_vector", "values").alias("score"),
-                          "title"))
-        parts.append(scored)
-    if not parts:
-        return spark.createDataFrame([], _rank_schema())
-    return _rank(reduce(DataFrame.unionByName, parts), k)
+    best = (_block_matches(codes, q, c, chunk, _quantized_batch(dim))
+            .withColumn("r", F.row_number().over(w)).filter(F.col("r") <= c)
+            .select("request_id", "vector_id", bucket_of("vector_id", buckets).alias("bucket")))
+    scored = best.join(vectors, ["bucket", "vector_id"]).join(q, "request_id").select(
+        "request_id", "vector_id", dot("query_vector", "values").alias("score"), "title")
+    return _rank(scored, k)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import quality
 from ..operators.sessions import session_summary as join_sessions
 from ..operators.sessions import weekly_channel_users as channel_weeks
+from ..session import run_id
 from ..sources.csv_files import SESSION_TABLE_SCHEMAS, read_typed_csv, session_violations
 from ..sources.tables import read_table
 from .store import TableStore, job_root
@@ -67,62 +69,53 @@ def session_elt(spark: SparkSession, root: str) -> DataFrame:
     return audit_and_publish(store, SUMMARY_TABLE, session_summary(spark, root), "session_id")
 
 
-LOAD_LOG = "_load_log"
-LOAD_LOG_SCHEMA = "table_name string, file string, version int"
+COMMITS = "committed_loads"
+COMMITS_SCHEMA = "load_id string, table_name string, file string"
 
 
-def _loaded_version(store: TableStore, log: DataFrame | None, table: str) -> int | None:
-    if log is None:
-        return None
-    v = log.filter(F.col("table_name") == table).agg(F.max("version")).collect()[0][0]
-    return None if v is None else int(v)
+def _commits(store: TableStore) -> DataFrame:
+    return store.spark.read.schema(COMMITS_SCHEMA).parquet(store.table_dir(COMMITS))
 
 
-def read_loaded(store: TableStore, table: str) -> DataFrame | None:
-    """A session table as of the last committed load."""
-    v = _loaded_version(store, store.read(LOAD_LOG), table)
-    return None if v is None else store.spark.read.parquet(store.path_of(table, v))
+def read_loaded(store: TableStore, table: str) -> DataFrame:
+    """The rows of a session table that committed loads brought."""
+    schema = SESSION_TABLE_SCHEMAS[table]
+    rows = store.spark.read.schema(T.StructType([*schema, T.StructField("load_id", T.StringType())])).parquet(
+        store.table_dir(table))
+    return rows.join(_commits(store).select("load_id").distinct(), "load_id", "left_semi").select(*schema.names)
 
 
 def load_session_csvs(spark: SparkSession, store: TableStore,
                       files: dict[str, str]) -> DataFrame:
     """Bulk-load headered CSV extracts into the typed session tables, all or nothing.
 
-    ``files`` maps a table name to a CSV file or folder.  Files already recorded
-    in the load log are skipped.  If any new row breaks the contract (NULL
-    user or session id, a text over 32 characters) neither table changes.
-    Otherwise each table gets a new version (previous rows plus the new ones)
-    and the load log, written last, records the files and versions; the log is
-    the commit point, so a load that dies half-way is redone from the same base.
+    ``files`` maps a table name to a CSV file or folder.  Files that a committed load
+    has brought are skipped.  If any new row breaks the contract (NULL user or session id, a text over 32
+    characters) neither table changes.  Otherwise the new rows are appended to both tables under
+    one load id, and one record of the load, written last, makes them visible together.  A load that
+    dies half-way leaves both tables as before, and is done again from its files.
     Returns one row per table: file_rows, violations, loaded_rows, loaded.
     """
     for name, schema in SESSION_TABLE_SCHEMAS.items():
-        store.ensure_exists(name, spark.createDataFrame([], schema))
-    log = store.read(LOAD_LOG)
-    done = set() if log is None else {r["file"] for r in log.select("file").collect()}
-    staged, stats = {}, {}
+        spark.createDataFrame([], schema).withColumn("load_id", F.lit("")).write.mode("ignore").parquet(store.table_dir(name))
+    spark.createDataFrame([], COMMITS_SCHEMA).write.mode("ignore").parquet(store.table_dir(COMMITS))
+    load_id, staged, stats = run_id(), {}, {}
     for table, path in files.items():
         schema = SESSION_TABLE_SCHEMAS[table]
-        new_files = [f for f in read_typed_csv(spark, path, schema).inputFiles() if f not in done]
-        rows = read_typed_csv(spark, new_files, schema) if new_files else spark.createDataFrame([], schema)
+        found = [(load_id, table, f) for f in read_typed_csv(spark, path, schema).inputFiles()]
+        new = [r["file"] for r in spark.createDataFrame(found, COMMITS_SCHEMA).join(_commits(store), "file", "left_anti").collect()]
+        rows = read_typed_csv(spark, new, schema) if new else spark.createDataFrame([], schema)
         counts = rows.agg(F.count(F.lit(1)).alias("n"),
                           F.count_if(session_violations(rows, table)).alias("bad")).collect()[0]
-        staged[table] = (rows, new_files)
+        staged[table] = (rows, new)
         stats[table] = (int(counts["n"]), int(counts["bad"]))
     ok = all(bad == 0 for _, bad in stats.values())
-    if ok and any(new for _, new in staged.values()):
-        entries = []
-        for table, (rows, new_files) in staged.items():
-            base = _loaded_version(store, log, table)
-            current = (spark.read.parquet(store.path_of(table, base)) if base is not None
-                       else store.read(table))
-            version = (base or 1) + 1
-            store.write_version(table, current.unionByName(rows), version)
-            entries += [(table, f, version) for f in new_files]
-            if not new_files:
-                entries.append((table, "", version))
-        new_log = spark.createDataFrame(entries, LOAD_LOG_SCHEMA)
-        store.write_version(LOAD_LOG, new_log if log is None else log.unionByName(new_log))
+    commits = [(load_id, table, f) for table, (_, new) in staged.items() for f in new]
+    if ok and commits:
+        for table, (rows, new) in staged.items():
+            if new:
+                rows.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(store.table_dir(table))
+        spark.createDataFrame(commits, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(store.table_dir(COMMITS))
     out = [(t, n, bad, n if ok else 0, ok) for t, (n, bad) in stats.items()]
     return spark.createDataFrame(
         out, "table_name string, file_rows bigint, violations bigint, loaded_rows bigint, "

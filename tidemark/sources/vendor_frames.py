@@ -5,6 +5,9 @@ Some vendors deliver one frame per symbol with headers such as ``Date``, ``Open`
 keep the first header level, rename to the bar columns, add the symbol, and
 skip frames that are empty or lack a required column, then union the rest into
 one DataFrame; the union is lazy and nothing is collected.
+
+Thousands of frames come as one table instead, a row per frame row with the frame's
+header; ``frame_bars`` maps all of them in one scan.
 """
 
 from __future__ import annotations
@@ -53,3 +56,23 @@ def union_usable(frames: dict[str, DataFrame]) -> DataFrame | None:
     usable = [normalize_columns(df, sym) for sym, df in frames.items()
               if has_required(df) and not df.isEmpty()]
     return reduce(DataFrame.unionByName, usable) if usable else None
+
+
+def frame_bars(frames: DataFrame) -> DataFrame:
+    """Bar rows of many frames with headers of their own, in one scan without a shuffle.
+
+    ``frames`` has one row per frame row: run_id, symbol, fetched_at, ``header`` (for each column its header
+    levels) and ``cells`` (the values as text).  The first header level names a column, exactly.
+    Column order and extra columns don't matter; of repeated names the first counts.  Frames that lack a
+    required column give no rows.
+    """
+    names = F.transform("header", lambda levels: levels[0])
+    complete = F.size(F.array_except(F.array(*map(F.lit, REQUIRED)), names)) == 0
+
+    def cell(name: str):
+        return F.get("cells", (F.array_position(names, name) - 1).cast("int"))
+
+    return frames.filter(complete).select(
+        "run_id", "symbol", "fetched_at",
+        *(cell(name).cast("string" if column == "bar_date" else "double").alias(column)
+          for name, column in VENDOR_COLUMNS.items()))
