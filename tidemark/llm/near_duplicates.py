@@ -18,8 +18,11 @@ Finding the links:
 
 A first round follows few paths, confirms a spanning forest of the likely pairs and joins what
 it links.  In its large nodes everyone is compared with the member with the smallest doc_id
-(copies mostly come after their original).  The second round takes all paths, but only pairs
-between different groups, so a large group of copies costs one pair per member instead of all pairs.
+(copies mostly come after their original).  The next round takes all paths, but only pairs
+between different groups, and of each set only its ``PARTNERS`` likeliest partners in every other
+group.  If more were likely and the two groups are still apart after the others were confirmed, another
+round takes eight times as many, until no likely pair is left out.  So a large group of copies costs some pairs per
+member instead of all pairs, and no link between groups is lost.
 
 A set without words is linked with nothing.  Rows without doc_id are their own group and
 always stay.  Rows that share a doc_id are one document: the union of their pairs counts.
@@ -49,8 +52,11 @@ MISSED = 0.0002
 #: Paths per set in the first round.
 FIRST_TREES = 2
 
-#: Minwise hashes per set.
-MINIMA = 128
+#: Minwise hashes per set, 8 bits each.
+MINIMA = 256
+
+#: Likeliest partners of a set in another group that are confirmed first.
+PARTNERS = 2
 
 #: Path lengths at which sets are compared.
 DEPTHS = (3, 6, 9)
@@ -63,7 +69,7 @@ LEAF = 2000
 HELD_PAIRS = 1_000_000
 
 #: Pairs whose share of equal minwise hashes is below this can't be expected to reach the
-#: threshold: at 0.8 the share has a standard deviation of 0.035.
+#: threshold: at 0.8 the share has a standard deviation of 0.025.
 LIKELY = 0.67
 
 _RANDOM = np.random.default_rng(7)
@@ -93,12 +99,20 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """Minwise hashes of a set, 16 bits each."""
+    """Minwise hashes of a set.
+
+    Each hash is scrambled before the minimum is taken: the minima of plain linear functions depend on each other.
+    """
     low = np.full(MINIMA, 2**32 - 1, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    for a in range(0, len(short), 4096):
-        np.minimum(low, (short[a:a + 4096, None] * _FACTORS + _SHIFTS).min(axis=0), out=low)
-    return (low ^ (low >> np.uint32(16))).astype(np.uint16)
+    for a in range(0, len(short), 1024):
+        hashes = short[a:a + 1024, None] * _FACTORS
+        hashes += _SHIFTS
+        hashes ^= hashes >> np.uint32(15)
+        hashes *= np.uint32(0x85EBCA6B)
+        np.minimum(low, hashes.min(axis=0), out=low)
+    low ^= low >> np.uint32(16)
+    return (low ^ (low >> np.uint32(8))).astype(np.uint8)
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
@@ -131,7 +145,7 @@ def _paths(classes: DataFrame, depth: int, trees: int) -> DataFrame:
     """Per class and tree: doc_id, label and its node at ``depth``."""
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, MINIMA)
+            table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, MINIMA)
             at = np.arange(len(table))
             for tree in range(trees):
                 node = np.full(len(table), mix(np.array([tree + 1], np.uint64))[0])
@@ -218,25 +232,45 @@ def _equal_share(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.bitwise_count((x == y).view(np.uint64)).sum(axis=1) / MINIMA
 
 
-def _likely_pairs(leaves: DataFrame, sketches: DataFrame, forest: bool) -> DataFrame:
+def _likeliest(a: np.ndarray, other: np.ndarray, share: np.ndarray, partners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair: whether it is among the ``partners`` likeliest of ``a`` in the ``other`` group, and whether more exist."""
+    order = np.lexsort((-share, other, a))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(a[order]) != 0) | (np.diff(other[order]) != 0)
+    starts = np.flatnonzero(new)
+    sizes = np.diff(np.append(starts, len(order)))
+    kept, more = np.empty(len(order), bool), np.empty(len(order), bool)
+    kept[order] = np.arange(len(order)) - np.repeat(starts, sizes) < partners
+    more[order] = np.repeat(sizes > partners, sizes)
+    return kept, more
+
+
+def _likely_pairs(leaves: DataFrame, sketches: DataFrame, partners: int | None) -> DataFrame:
     """Pairs (a, b) of different groups in one leaf that may reach the threshold.
 
-    ``sketches`` has doc_id, label (its group) and sketch.
+    ``sketches`` has doc_id, label (its group) and sketch.  Without ``partners`` the pairs form a forest.
+    ``more`` tells that a pair stands for others of the same set and group that were left out.
     """
-    def passed_on(doc: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
+    def passed_on(doc: np.ndarray, label: np.ndarray, found: list[tuple]) -> pa.RecordBatch:
         a, b, share = map(np.concatenate, zip(*found))
-        if forest:
+        if partners is None:
             # Leaves of different trees in the same batch may form one forest: every
             # likely pair still lies in one connected part.
             kept = _forest(doc[a], doc[b], share)
-            a, b = a[kept], b[kept]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[a], doc[b])), pa.array(np.maximum(doc[a], doc[b]))],
-                                          ["a", "b"])
+            more = np.zeros(len(kept), bool)
+        else:
+            (mine, mine_more), (theirs, theirs_more) = (
+                _likeliest(x, label[y], share, partners) for x, y in ((a, b), (b, a)))
+            kept = np.flatnonzero(mine | theirs)
+            more = (mine_more | theirs_more)[kept]
+        a, b = doc[a[kept]], doc[b[kept]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)],
+                                          ["a", "b", "more"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_nodes(batches):
             node, doc, label = (rows.column(c).to_numpy() for c in ("node", "doc_id", "label"))
-            table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint16).reshape(-1, MINIMA)
+            table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, MINIMA)
             found, held = [], 0
             for d in range(1, len(node)):
                 same = np.flatnonzero(node[:-d] == node[d:])
@@ -248,27 +282,27 @@ def _likely_pairs(leaves: DataFrame, sketches: DataFrame, forest: bool) -> DataF
                 found.append((same, same + d, share))
                 held += len(same)
                 if held >= HELD_PAIRS:
-                    yield passed_on(doc, found)
+                    yield passed_on(doc, label, found)
                     found, held = [], 0
             if found:
-                yield passed_on(doc, found)
+                yield passed_on(doc, label, found)
 
     return (leaves.join(sketches, "doc_id").select("node", "doc_id", "label", "sketch")
-            .repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compared, "a long, b long"))
+            .repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(compared, "a long, b long, more boolean"))
 
 
 def _likely_of(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Those pairs (a, b) of large nodes that may reach the threshold."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            x, y = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint16).reshape(-1, MINIMA)
+            x, y = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, MINIMA)
                     for c in ("sketch_a", "sketch_b"))
-            yield rows.select(["a", "b"]).filter(pa.array(_equal_share(x, y) >= LIKELY))
+            yield rows.select(["a", "b", "more"]).filter(pa.array(_equal_share(x, y) >= LIKELY))
 
     ends = [sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
     both = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return (both.join(ends[0], "a").join(ends[1], "b")
-            .select("a", "b", "sketch_a", "sketch_b").mapInArrow(compared, "a long, b long"))
+    return (both.join(ends[0], "a").join(ends[1], "b").withColumn("more", F.lit(False))
+            .select("a", "b", "more", "sketch_a", "sketch_b").mapInArrow(compared, "a long, b long, more boolean"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -288,7 +322,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                 keep.append(100 * both >= THRESHOLD_PERCENT * (len(x) + len(y) - both))
             yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = written(pairs.distinct(), "pairs")
+    pairs = pairs.select("a", "b")
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     full = written(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi")
                    .mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
@@ -302,17 +336,32 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5) -> DataFrame:
     classes = written(sets.filter("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "classes")
 
-    def likely(labelled: DataFrame, forest: bool) -> DataFrame:
-        leaves, pairs = _nodes(labelled, forest)
-        found = _likely_pairs(leaves, labelled, forest)
-        return _confirmed(found.union(_likely_of(pairs, labelled)) if forest else found, docs, shingle)
-
-    links = written(likely(classes.withColumn("label", F.col("doc_id")), forest=True), "links")
-    groups = components(links).withColumnRenamed("id", "doc_id")
-    labelled = written(classes.join(groups, "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch"), "groups")
-    more = likely(labelled, forest=False)
-    groups = components(links.union(more)).withColumnRenamed("id", "first_id")
+    def likely(labelled: DataFrame, partners: int | None) -> DataFrame:
+        leaves, pairs = _nodes(labelled, partners is None)
+        found = _likely_pairs(leaves, labelled, partners)
+        if pairs is not None:
+            found = found.union(_likely_of(pairs, labelled))
+        return written(found.groupBy("a", "b").agg(F.bool_and("more").alias("more")), "pairs")
+
+    def labelled_by(links: DataFrame) -> DataFrame:
+        groups = components(links).withColumnRenamed("id", "doc_id")
+        return written(classes.join(groups, "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("label"), "sketch"), "groups")
+
+    own = classes.withColumn("label", F.col("doc_id"))
+    links = written(_confirmed(likely(own, None), docs, shingle), "links")
+    partners, apart = PARTNERS, True
+    while apart:
+        labelled = labelled_by(links)
+        pairs = likely(labelled, partners)
+        links = written(links.union(_confirmed(pairs, docs, shingle)), "links")
+        partners *= 8
+        left_out = pairs.filter("more")
+        apart = not left_out.isEmpty()
+        if apart:
+            ends = [labelled_by(links).select(F.col("doc_id").alias(c), F.col("label").alias(f"group_{c}")) for c in "ab"]
+            apart = not left_out.join(ends[0], "a").join(ends[1], "b").filter("group_a != group_b").isEmpty()
+    groups = components(links).withColumnRenamed("id", "first_id")
     classes = classes.select("set_key", F.col("doc_id").alias("first_id")).join(groups, "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("component_id"))
     return sets.join(classes, "set_key", "left").select(
