@@ -39,6 +39,9 @@ SEGMENT_TOKENS = 1 << 20
 #: Encoded words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
 
+#: Bytes of text whose distinct words are listed at once.
+ENCODED_BYTES = 4 << 20
+
 #: New words encoded in one call, and the character between them; it has a token of its own.
 TOGETHER = 100
 MARK = "\x01"
@@ -108,11 +111,11 @@ class WordEncoder:
         self.known = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _core(self, word: str) -> str:
         """The word in lower case, without the punctuation at its end if that is encoded apart."""
-        if self.special(word):
+        if self.special(word) or self.special(word.lower()):
             return word
         core = word.rstrip(string.punctuation)
         if not core or core[-1] >= "\u0100" or not core[-1].isalnum():
@@ -164,8 +167,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
 
     ``doc_id`` must be a long.  An empty table gives a dataset without segments.
     """
-    # A worker process loads a broadcast tokenizer once for all its tasks.
-    shipped = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
+    # A worker process loads a broadcast encoder once, so it remembers words from task to task.
+    shipped = docs.sparkSession.sparkContext.broadcast(WordEncoder(Tokenizer.from_file(tokenizer_file)))
     end = np.array([end_id], "<u4")
 
     def segment(part: int, seq: int, start: int, doc_ids: list, ids: list[np.ndarray]) -> dict:
@@ -177,11 +180,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
                 "levels": codes.levels, "marks": codes.marks, "ranks": codes.ranks}
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(shipped.value), TaskContext.get().partitionId()
+        encoder, part = shipped.value, TaskContext.get().partitionId()
         seq = start = size = 0
         doc_ids: list = []
         ids: list[np.ndarray] = []
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, size=ENCODED_BYTES):
             encoded, counts = encoder.encode(rows.column("text"))
             for doc_id, one in zip(rows.column("doc_id").to_pylist(), np.split(encoded, np.cumsum(counts)[:-1])):
                 doc_ids.append(doc_id)
