@@ -23,7 +23,8 @@ def doc_rows() -> list[tuple]:
     rows += [(100 + i, base.replace("the", "a", i), "s1") for i in range(6)]
     rows += [(200 + i, base, None) for i in range(3)]
     rows += [(300, None, "s0"), (301, "", "s1"), (302, " \t\n\x0b ", "s2"), (303, "one", None), (304, "\n\n", "s0"),
-             (305, sentence(rng, 5000), "s2"), (306, "a b\x1cc <|endoftext|> 's  x\t y\r\n", "s1")]
+             (305, sentence(rng, 5000), "s2"), (306, "a b\x1cc <|endoftext|> 's  x\t y\r\n", "s1"),
+             (307, "a <|ENDOFTEXT|>K b <|EndOfText|> c<|ENDOFTEXT|>", "s2")]
     return rows + rows[:2]
 
 

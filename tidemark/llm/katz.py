@@ -30,13 +30,16 @@ from pyspark.sql import functions as F
 
 from ..session import run_id
 from .storage import written
-from .text import SLICE_BYTES, mix, text_slices, word_hashes
+from .text import mix, text_slices, word_hashes
 
 #: Counts above this are taken as they are.
 DISCOUNTED = 5
 
 #: Tokens planned for each partition of the n-gram tables.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 1_000_000
+
+#: Bytes of text in a block.
+BLOCK_BYTES = 6 << 20
 
 END = np.uint64(0x5E5E5E5E5E5E5E5E)
 
@@ -164,7 +167,7 @@ def _blocks(docs: DataFrame, held_out: Column, parts: int) -> DataFrame:
         for rows in text_slices(batches):
             held.append(rows)
             size += rows.column("text").nbytes
-            if size >= 2 * SLICE_BYTES:
+            if size >= BLOCK_BYTES:
                 yield block()
                 held, size, number = [], 0, number + 1
         if held:

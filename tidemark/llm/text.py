@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\f\r"
 
 #: Bytes of text hashed at once; each byte takes about 30 bytes of working memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(WHITESPACE.encode())] = True
@@ -62,14 +62,40 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the lower-cased words of all texts, and the word count of each text.
 
     Works on the texts' UTF-8 bytes at once: each word's hash is a polynomial in
-    its byte codes, summed between word starts.  NULL texts have no words.
+    its byte codes, summed between word starts.  NULL texts have no words.  Long texts are hashed in
+    pieces of about ``SLICE_BYTES`` that end at white space.
     """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    counts = np.zeros(len(texts), np.int64)
     if len(texts) == 0 or offsets[-1] == offsets[0]:
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.empty(0, np.uint64), counts
     data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
     bounds = offsets - offsets[0]
+    found, start = [], 0
+    while start < len(data):
+        end = _piece_end(data, bounds, start + SLICE_BYTES)
+        hashes, more = _piece_hashes(data[start:end], np.clip(bounds, start, end) - start)
+        found.append(hashes)
+        counts += more
+        start = end
+    return np.concatenate(found), counts
+
+
+def _piece_end(data: np.ndarray, bounds: np.ndarray, at: int) -> int:
+    """The first white space or end of a text from ``at`` on."""
+    if at >= len(data):
+        return len(data)
+    last = int(bounds[np.searchsorted(bounds, at)])
+    for a in range(at, last, 4096):
+        spaces = np.flatnonzero(_SPACE[data[a:min(a + 4096, last)]])
+        if len(spaces):
+            return a + int(spaces[0])
+    return last
+
+
+def _piece_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of consecutive texts in ``data``, and their number in each text."""
     inside = ~_SPACE[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -85,14 +111,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(codes, at)), counts
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each holds about ``SLICE_BYTES`` of text (one long text may exceed it)."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that each holds about ``size`` bytes of text (one long text may exceed it)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = np.nan_to_num(np.asarray(
             pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False), dtype=float))
-        part = (np.cumsum(sizes) // SLICE_BYTES).astype(np.int64)
+        part = (np.cumsum(sizes) // size).astype(np.int64)
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
