@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import put_back, set_aside
+
 #: Consecutive item words that make a match; a shorter item must match whole.
 WINDOW = 13
 
@@ -231,6 +233,6 @@ def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    marked = mark_contaminated(docs, items).filter(~F.col("contaminated"))
+    marked = mark_contaminated(set_aside(docs, "text"), items).filter(~F.col("contaminated"))
     clean = marked.withColumn("text", F.when(F.size("spans") == 0, F.col("text")).otherwise(cut("text", "spans")))
-    return clean.select(*(f"`{c}`" for c in docs.columns))
+    return clean.select(*put_back(clean, docs.columns, "text"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .storage import put_back, set_aside
 from .text import words
 
 #: How often a source's documents may be used.
@@ -98,7 +99,8 @@ def schedule(docs: DataFrame, weights: DataFrame | None = None, size: Column | N
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row per copy taken, in serving order."""
-    taken = schedule(docs, weights, seed=seed).filter(F.col("copies") > 0)
+    used = ("doc_id", "text", "source")
+    taken = schedule(set_aside(docs, *used), weights, seed=seed).filter(F.col("copies") > 0)
     served = taken.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
     finish = (F.col("_pass") * F.col("source_size") + F.col("sent")) / F.col("weight")
-    return served.orderBy(finish, "source", "doc_id").select(*(f"`{c}`" for c in docs.columns))
+    return served.orderBy(finish, "source", "doc_id").select(*put_back(served, docs.columns, *used))

@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .storage import put_back, set_aside
 from .text import WHITESPACE, let, words
 
 SYMBOLS = "#*$%&|<>"
@@ -137,3 +138,9 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     # A generator computes the struct once, however many of its fields are used.
     return docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in MEASURES),
                        F.inline(F.array(judged)))
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` for the documents that are kept, with their cleaned texts."""
+    good = clean_documents(set_aside(docs, "text")).filter("kept").withColumn("text", F.col("clean_text"))
+    return good.select(*put_back(good, docs.columns, "text"))

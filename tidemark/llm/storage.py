@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ..session import run_id, shared_root
 
@@ -24,3 +25,14 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, with all others in the column ``_aside``, where no added column can overwrite them."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used]
+    return df.select(*used, (F.struct(*others) if others else F.lit(None)).alias("_aside"))
+
+
+def put_back(df: DataFrame, columns: list[str], *used: str) -> list[Column]:
+    """The ``columns`` that ``set_aside`` was given, in their order."""
+    return [df[c] if c in used else F.col("_aside")[c].alias(c) for c in columns]
