@@ -19,10 +19,10 @@ from tidemark.sources.tables import read_table
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules, without their bad lines."""
-    good = quality.clean_documents(docs).filter("kept").withColumn("text", F.col("clean_text"))
+    good = quality.keep_good(docs)
     if "n_chars" in docs.columns:
         good = good.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return good.select(*docs.columns)
+    return good
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
