@@ -120,3 +120,24 @@ def test_forecast_job_writes_its_tables(spark, data_root):
     assert fc and all(r["lower_bound"] <= r["forecast"] <= r["upper_bound"] for r in fc)
     assert all(r["actual"] is None for r in fc)
     assert len(final) - len(fc) == store.read("stock_price").count()
+
+
+def test_backtest_equals_fits_on_each_past_day(spark):
+    rng = np.random.default_rng(3)
+    series = {"TINY": [10, 11, 10.5, 10.5], "SHORT": [1, 2, 3], "FLAT": [5] * 12, "LONG": list(50 + rng.normal(0, 1, 40).cumsum())}
+    got = {(r["symbol"], r["step"]): tuple(r)[2:] for r in forecast.drift_backtest(prices(spark, series)).collect()}
+    want = {}
+    for symbol, closes in series.items():
+        pairs = {}
+        for n in range(3, len(closes)):
+            past = np.array(closes[:n], float)
+            drift, sigma = (past[-1] - past[0]) / (n - 1), np.diff(past).std(ddof=1)
+            for h in range(1, min(7, len(closes) - n) + 1):
+                error = abs(closes[n + h - 1] - past[-1] - h * drift)
+                half = 1.959963984540054 * sigma * np.sqrt(h * (1 + h / (n - 1)))
+                pairs.setdefault(h, []).append((error, abs(closes[n + h - 1] - past[-1]), error <= half + 1e-6))
+        want |= {(symbol, h): (len(p), *np.mean(p, axis=0)) for h, p in pairs.items()}
+    assert got[("TINY", 1)] == pytest.approx((1, 0.25, 0, 1))
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values), key

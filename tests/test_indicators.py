@@ -102,3 +102,17 @@ def test_model_uses_one_shuffle(spark):
         .executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1
     assert "Python" not in plan
+
+
+def test_index_compounds_mean_returns_and_measures_the_fall(spark):
+    day = [D(2024, 1, d) for d in range(1, 6)]
+    rows = [(1, day[0], None), (1, day[0], 0.1), (1, day[1], 0.5), (1, day[1], -0.1), (1, day[2], None), (1, day[3], -0.5),
+            (2, day[0], -0.5), (2, day[1], -1.0), (2, day[2], 3.0)]
+    got = {}
+    for r in indicators.equal_weight_index(spark.createDataFrame(rows, "watchlist_id long, date date, pct_change double")).collect():
+        got[r["watchlist_id"], r["date"].day] = tuple(r)[2:]
+    want = {(1, 1): (1, 0.1, 110, 0), (1, 2): (2, 0.2, 132, 0), (1, 3): (0, 0, 132, 0), (1, 4): (1, -0.5, 66, -0.5),
+            (2, 1): (1, -0.5, 50, -0.5), (2, 2): (1, -1, 0, -1), (2, 3): (1, 3, 0, -1)}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == pytest.approx(values), key

@@ -70,3 +70,23 @@ def test_refresh_takes_newest_usable_payload_and_keeps_90_dates(spark):
     preview = quotes.table_preview(table).collect()
     assert len(preview) == 5 and all(r["total_rows"] == 90 for r in preview)
     assert [r["date"] for r in preview] == sorted(r["date"] for r in preview)
+
+
+def test_gaps_take_the_newest_usable_bar_and_stored_bars_stay(spark):
+    # Made-up payloads: the newest one lacks a readable close on one day and has a senseless price on another.
+    newest = json.dumps({"Time Series (Daily)": series(["2024-01-02", "2024-01-03"], "13")
+                         | series(["2024-01-04"], "None") | series(["2024-01-05"], "1e12") | series(["2024-01-08"], "7.1234567")})
+    days = ["2024-01-02", "2024-01-04", "2024-01-05"]
+    fills = quotes.fill_bars(payloads(spark, [
+        (1, "AAA", T, 200, body(days, "11")), (2, "AAA", T, 200, body(days, "12")),
+        (3, "AAA", T + dt.timedelta(days=1), 200, newest), (4, "NEW", T, 200, body(["2024-01-02"])), (5, "AAA", T, 503, "")]))
+    stored = spark.createDataFrame(
+        [("AAA", dt.date(2024, 1, 2), 1, 1, 1, 1, 1, 1, "yfinance")],
+        "symbol string, date date, open int, high int, low int, close int, volume int, adj_close int, source string").selectExpr(
+        "symbol", "date", *(f"cast({c} as decimal(18,6)) {c}" for c in ("open", "high", "low", "close")),
+        "cast(volume as decimal(38,0)) volume", "cast(adj_close as decimal(18,6)) adj_close", "source")
+    repaired = quotes.fill_gaps(stored, fills)
+    got = sorted((r["symbol"], r["date"].day, float(r["close"]), r["source"]) for r in repaired.collect())
+    assert got == [("AAA", 2, 1.0, "yfinance"), ("AAA", 3, 13.0, "quotes"), ("AAA", 4, 12.0, "quotes"), ("AAA", 5, 12.0, "quotes"),
+                   ("AAA", 8, 7.123457, "quotes"), ("NEW", 2, 10.0, "quotes")]
+    assert quotes.fill_gaps(repaired, fills).exceptAll(repaired).count() == 0

@@ -7,7 +7,7 @@ import os
 
 from tidemark.operators import quality, sessions
 from tidemark.operators.sessions import session_summary
-from tidemark.plans.sessions import audit_and_publish, load_session_csvs
+from tidemark.plans.sessions import audit_and_publish, load_session_csvs, repair_and_publish
 from tidemark.plans.store import TableStore
 
 CH = "user_id bigint, session_id string, channel string"
@@ -121,3 +121,30 @@ def test_a_load_that_stops_half_way_is_not_seen(spark, scratch_dir):
     read_loaded(store, "user_session_channel").selectExpr("*", "'unfinished' AS load_id").write.mode("append").parquet(
         store.table_dir("user_session_channel"))
     assert [read_loaded(store, table).count() for table in files] == [1, 1]
+
+
+def test_retention_counts_users_once_per_month(spark):
+    at = dt.datetime
+    rows = [(1, "a", "web", at(2024, 12, 31, 23)), (1, "b", "ads", at(2025, 2, 1)), (1, "c", None, at(2025, 2, 9)),
+            (2, "d", "web", at(2024, 12, 1)), (2, "d", "web", at(2024, 12, 1)), (3, "b", "web", at(2025, 2, 1)),
+            (None, "e", "web", at(2024, 1, 1)), (2, "f", "web", None)]
+    got = sessions.user_retention(spark.createDataFrame(rows, CH + ", ts timestamp_ntz")).collect()
+    december, february = dt.date(2024, 12, 1), dt.date(2025, 2, 1)
+    assert sorted(map(tuple, got)) == [(december, 0, 2, 2, 1.0), (december, 2, 2, 1, 0.5), (february, 0, 1, 1, 1.0)]
+
+
+def test_repair_publishes_sound_rows_and_holds_back_the_rest(spark, scratch_dir):
+    rows = [(1, "same", "web", T), (1, "same", "web", T), (1, "both", "web", T), (2, "both", "web", T),
+            (3, "null", None, None), (3, "null", None, None), (4, "ok", "web", T), (None, "ok", "web", T),
+            (5, "long", "é" * 32, T), (5, "too long", "é" * 33, T), (6, "x" * 33, None, T), (7, "time", "web", T), (7, "time", "web", None)]
+    store = TableStore(spark, scratch_dir)
+    summary = spark.createDataFrame(rows, CH + ", ts timestamp_ntz")
+    for _ in range(2):
+        judged = repair_and_publish(store, summary).collect()
+        assert len(judged) == len(set(rows))
+        outcomes = {(r["user_id"], r["session_id"]): r["outcome"] for r in judged}
+        assert outcomes == {(1, "same"): "published", (1, "both"): "conflict", (2, "both"): "conflict", (3, "null"): "published",
+                            (4, "ok"): "published", (None, "ok"): "invalid", (5, "long"): "published", (5, "too long"): "invalid",
+                            (6, "x" * 33): "invalid", (7, "time"): "conflict"}
+        assert sorted(r["session_id"] for r in store.read("session_summary").collect()) == ["long", "null", "ok", "same"]
+        assert store.read("quarantined_sessions").count() == 7

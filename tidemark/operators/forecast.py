@@ -179,6 +179,34 @@ def drift_metrics(prices: DataFrame, holdout: int = HOLDOUT, min_points: int = M
               .otherwise(0.0)).alias("coverage"))
 
 
+def drift_backtest(prices: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
+    """Replay the drift forecast from every past row: accuracy per symbol and number of rows ahead.
+
+    ``prices`` has symbol, date and close, one row per symbol and date.  A row with two earlier ones is an
+    origin; its model sees the closes up to it only.  One window per symbol yields each fit from running
+    aggregates, so no origin is fitted anew.  Returns symbol, step, n_forecasts, mae, naive_mae (error of the
+    last price as the forecast) and coverage of the ``level`` interval.
+    """
+    series = Window.partitionBy("symbol").orderBy("date")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closes = prices.filter("close is not null").select("symbol", "date", F.col("close").cast("double").alias("last_close"))
+    closes = closes.withColumn("change", F.col("last_close") - F.lag("last_close").over(series))
+    fits = closes.select(
+        "symbol", "last_close", F.row_number().over(series).alias("n_points"),
+        F.first("last_close").over(so_far).alias("first_close"), F.stddev_samp("change").over(so_far).alias("sigma"),
+        F.array(*(F.lead("last_close", h).over(series) for h in range(1, horizon + 1))).alias("later"))
+    fits = fits.filter("n_points > 2").withColumn("drift", (F.col("last_close") - F.col("first_close")) / (F.col("n_points") - 1))
+    pairs = fits.select("*", F.posexplode("later").alias("pos", "actual")).filter("actual is not null")
+    forecast, _, upper = _interval((F.col("pos") + 1).cast("double"), level)
+    scored = pairs.select("symbol", (F.col("pos") + 1).cast("int").alias("step"), F.abs(F.col("actual") - forecast).alias("error"),
+                          F.abs(F.col("actual") - F.col("last_close")).alias("naive_error"), (upper - forecast).alias("half"))
+    # A flat series has a half-width of 0: its errors are rounding only.
+    inside = (F.col("error") <= F.col("half") + 1e-6).cast("double")
+    return scored.groupBy("symbol", "step").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg("error").alias("mae"), F.avg("naive_error").alias("naive_mae"),
+        F.avg(inside).alias("coverage"))
+
+
 def actuals_with_forecast(prices: DataFrame, forecasts: DataFrame) -> DataFrame:
     """History and forecasts stacked (duplicates kept), padded with NULLs."""
     actual = prices.select("symbol", "date", F.col("close").alias("actual"))

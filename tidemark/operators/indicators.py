@@ -182,3 +182,22 @@ def monthly_volume(stg: DataFrame) -> DataFrame:
     return (stg.groupBy("symbol", F.trunc("date", "month").alias("month"))
             .agg(F.sum("volume").cast("decimal(38,0)").alias("volume"),
                  F.count(F.lit(1)).alias("trading_days")))
+
+
+def equal_weight_index(metrics: DataFrame, group: str = "watchlist_id", start: float = 100.0) -> DataFrame:
+    """The value of ``start`` spread evenly over each group's symbols every day, and its fall from the last peak.
+
+    ``metrics`` has the group, date and pct_change, one row per symbol.  A day without a return leaves the index as it is;
+    at 0 it stays there.  The running product is a sum of logarithms, over one row per date.
+    """
+    days = metrics.groupBy(group, "date").agg(F.count("pct_change").alias("members"),
+                                              F.coalesce(F.avg("pct_change"), F.lit(0.0)).alias("index_return"))
+    so_far = Window.partitionBy(group).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    factor = 1 + F.col("index_return")
+    alive = F.min(F.abs(factor)).over(so_far) > 0
+    sign = 1 - 2 * (F.count_if(factor < 0).over(so_far) % 2)
+    # ln of 0 is NULL, which the sum leaves out.
+    level = F.when(alive, F.lit(start) * sign * F.exp(F.coalesce(F.sum(F.log(F.abs(factor))).over(so_far), F.lit(0.0))))
+    days = days.withColumn("index_level", F.coalesce(level, F.lit(0.0)))
+    peak = F.greatest(F.max("index_level").over(so_far), F.lit(start))
+    return days.withColumn("drawdown", F.col("index_level") / peak - 1)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import iso_date
 from ..functions.numbers import parse_double, parse_whole
-from .upsert import latest_per_key
+from .cleaning import bar_sanity, storable_bars
+from .upsert import latest_per_key, typed_measures
 
 SERIES_KEY = "Time Series (Daily)"
 # Field names of one daily entry, in payload order, and the columns they become.
@@ -23,6 +24,7 @@ FIELDS = (("1. open", "open"), ("2. high", "high"), ("3. low", "low"), ("4. clos
 # Message keys an error body may carry, in the order they are reported.
 MESSAGE_KEYS = ("Error Message", "Note", "Information")
 KEEP_DATES = 90
+REPAIRED_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "adj_close", "source")
 MARKET_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 
 
@@ -44,12 +46,12 @@ def daily_series_json(payloads: DataFrame) -> DataFrame:
                            *[F.col("f")[k].alias(f"{c}_text") for k, c in FIELDS])
 
 
-def typed_quote_fields(rows: DataFrame) -> DataFrame:
-    """Text fields to a date, double prices and a whole volume, with ``parse_ok``."""
+def typed_quote_fields(rows: DataFrame, *carried: str) -> DataFrame:
+    """Text fields to a date, double prices and a whole volume, with ``parse_ok``; ``carried`` columns come along."""
     typed = rows.select(
         "payload_id", "date_text", "symbol", iso_date("date_text").alias("date"),
         *[parse_double(f"{c}_text").alias(c) for _, c in FIELDS[:4]],
-        parse_whole("volume_text").alias("volume"))
+        parse_whole("volume_text").alias("volume"), *carried)
     ok = F.lit(True)
     for c in ("date", "open", "high", "low", "close", "volume"):
         ok = ok & F.col(c).isNotNull()
@@ -110,3 +112,23 @@ def table_preview(table: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows with the smallest (symbol, date), each with the table's row count."""
     total = table.agg(F.count(F.lit(1))).scalar()
     return table.orderBy("symbol", "date").limit(n).withColumn("total_rows", total)
+
+
+def fill_bars(payloads: DataFrame) -> DataFrame:
+    """The newest bar per symbol and date that the raw price table can hold, from all payloads, old ones too.
+
+    A date whose newest bar can't be used falls back to the next newest usable one.  Columns are those of clean
+    bars; the quote feed has no adjusted close.
+    """
+    rows = payloads.select("payload_id", "symbol", "requested_at", F.explode(series_map("body")).alias("date_text", "f"))
+    bars = typed_quote_fields(rows.select("payload_id", "symbol", "requested_at", "date_text",
+                                          *[F.col("f")[k].alias(f"{c}_text") for k, c in FIELDS]), "requested_at")
+    usable = storable_bars(bars.filter(F.col("parse_ok") & bar_sanity()).withColumn("adj_close", F.lit(None).cast("double")))
+    return latest_per_key(usable.drop("date_text", "parse_ok"), order=("requested_at", "payload_id"), ties_are_copies=True)
+
+
+def fill_gaps(stored: DataFrame, fills: DataFrame) -> DataFrame:
+    """``stored`` price rows, unchanged, and the ``fills`` for symbols and dates that it lacks, marked as from the quote feed."""
+    missing = typed_measures(fills).join(stored.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    return stored.select(*REPAIRED_COLUMNS).unionByName(
+        missing.withColumn("source", F.lit("quotes")).select(*REPAIRED_COLUMNS))

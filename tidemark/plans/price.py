@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, history, indicators, quality, upsert
+from ..operators.forecast import drift_backtest
 from ..operators.ranking import latest_n
 from ..operators.watchlists import in_lookback
 from ..operators.watchlists import watchlist_symbols as list_symbols
@@ -236,6 +237,16 @@ def watchlist_metrics(spark: SparkSession, root: str) -> DataFrame:
                        "moving_avg_30d", "pct_change", "rsi_14")
 
 
+def watchlist_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each watchlist as one equally weighted index over its look-back window."""
+    return indicators.equal_weight_index(watchlist_metrics(spark, root).select("watchlist_id", "date", "pct_change"))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the drift forecast did from every past trading day, per symbol and days ahead."""
+    return drift_backtest(stg_stock_data(spark, root))
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.row_counts({name: read_table(spark, root, name) for name in RAW_INPUT_TABLES})
 

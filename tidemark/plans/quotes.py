@@ -63,3 +63,10 @@ def price_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def refused_quote_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Symbols whose newest usable payload has unreadable values among its kept dates."""
     return quotes.quote_refresh(payloads(spark, root))[1]
+
+
+def gap_filled_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The price history with its missing days filled from the quote feed, written as a table of its own."""
+    store = market_store(spark, root)
+    store.write_version("repaired_prices", quotes.fill_gaps(raw_price_table(spark, root), quotes.fill_bars(payloads(spark, root))))
+    return store.read("repaired_prices")

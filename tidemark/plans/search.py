@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import documents, encoders, search, vectors
+from ..functions.text import decode_metadata
+from ..operators import documents, encoders, keywords, search, vectors
+from ..operators.trained_encoder import TrainedEncoder
 from ..sources.csv_files import read_inferred_csv, write_csv
 from ..sources.tables import read_table, table_path
 from ..session import run_id
@@ -151,3 +153,35 @@ def semantic_search(spark: SparkSession, root: str) -> DataFrame:
     queries = encoders.hashed_embedding(req, "query_text", "query_vector")
     found = search.exact_top_k(spark, _corpus(index), queries)
     return found.select("request_id", "rank", F.col("vector_id").alias("id"), "score", "title")
+
+
+def trained_text_encoder(spark: SparkSession, root: str) -> DataFrame:
+    """Search with an encoder learned from the catalogue: each request's five best documents.
+
+    Against ``semantic_search``, words that most documents share no longer decide the ranking, and documents can match by words
+    that often occur together with those asked for.  The model is stored beside the vectors, so later requests are encoded
+    by the same one.
+    """
+    store = TableStore(spark, job_root(spark, "trained_search", table_path(root, "movies")))
+    store.write_version("documents", documents.documents_to_index(prepared(spark, root)))
+    docs = store.read("documents")
+    encoder = TrainedEncoder.fit(docs)
+    store.write_version("text_encoder", encoder.table(spark))
+    title = F.coalesce(decode_metadata("metadata")["title"], F.lit(""))
+    store.write_version(VECTOR_TABLE, encoder.encode(docs, "text").select(
+        F.col("id").alias("vector_id"), "values", title.alias("title")))
+    requests = encoder.encode(read_table(spark, root, "search_requests").select("request_id", "query_text"),
+                              "query_text", "query_vector")
+    found = search.exact_top_k(spark, store.read(VECTOR_TABLE), requests.select("request_id", "query_vector"))
+    return found.select("request_id", "rank", F.col("vector_id").alias("id"), "score", "title")
+
+
+def keyword_search(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's five best documents by its words; the documents' inverted index is written first."""
+    store = TableStore(spark, job_root(spark, "keyword_search", table_path(root, "movies")))
+    store.write_version("documents", documents.documents_to_index(prepared(spark, root)))
+    docs = store.read("documents")
+    store.write_version("word_counts", keywords.word_counts(docs))
+    found = keywords.best_matches(store.read("word_counts"), docs.count(), read_table(spark, root, "search_requests"))
+    titles = docs.select("id", F.coalesce(decode_metadata("metadata")["title"], F.lit("")).alias("title"))
+    return found.join(titles, "id").select("request_id", "rank", "id", "score", "title")

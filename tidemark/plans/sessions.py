@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import quality
+from ..operators.sessions import publishing_outcomes
 from ..operators.sessions import session_summary as join_sessions
+from ..operators.sessions import user_retention as cohort_retention
 from ..operators.sessions import weekly_channel_users as channel_weeks
 from ..session import run_id
 from ..sources.csv_files import SESSION_TABLE_SCHEMAS, read_typed_csv, session_violations
@@ -27,6 +29,11 @@ def weekly_channel_users(spark: SparkSession, root: str) -> DataFrame:
     return channel_weeks(session_summary(spark, root))
 
 
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Returning users per monthly cohort."""
+    return cohort_retention(session_summary(spark, root))
+
+
 def most_repeated_key(spark: SparkSession, root: str) -> DataFrame:
     return quality.most_repeated_key(session_summary(spark, root), "session_id")
 
@@ -69,6 +76,26 @@ def session_elt(spark: SparkSession, root: str) -> DataFrame:
     return audit_and_publish(store, SUMMARY_TABLE, session_summary(spark, root), "session_id")
 
 
+def repair_and_publish(store: TableStore, summary: DataFrame) -> DataFrame:
+    """Publish what is sound of a summary and write the rest to the table ``quarantined_sessions``.
+
+    Returns all distinct rows with their outcome.  The published rows still pass the key audit
+    before they replace the table; if it fails, the table stays and an error is raised.
+    """
+    judged = store.spark.read.parquet(store.write_candidate("session_outcomes", publishing_outcomes(summary)))
+    store.write_version("quarantined_sessions", judged.filter("outcome != 'published'"))
+    sound = judged.filter("outcome = 'published'").drop("outcome")
+    if not audit_and_publish(store, SUMMARY_TABLE, sound, "session_id").collect()[0]["published"]:
+        raise RuntimeError("the repaired session summary still repeats a session id")
+    return judged
+
+
+def session_repair_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The session summary's rows with their outcome; sound ones are published although others conflict."""
+    store = TableStore(spark, job_root(spark, "repaired_sessions", root))
+    return repair_and_publish(store, session_summary(spark, root))
+
+
 COMMITS = "committed_loads"
 COMMITS_SCHEMA = "load_id string, table_name string, file string"
 
