@@ -69,6 +69,25 @@ def expected_lines(rows: list[tuple]) -> dict[int, str]:
             for d, t, *_ in rows}
 
 
+def test_lines_dropped_in_batches_equal_a_plain_search(spark):
+    lines = [f"line number {i % 9} of many" for i in range(40)]
+    texts = {i: "\n".join([lines[i], " " + lines[i * 3 % 40].upper() + "\t", "short", f"only in {i} here"]) for i in range(40)} | {40: None, 41: ""}
+    first = {}
+    for doc, text in texts.items():
+        for line in (text or "").split("\n"):
+            first.setdefault(line.strip().lower(), doc)
+    for batches in (1, 4):
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+        got = {r["doc_id"]: r for r in line_dedup.clean_in_batches(docs, batches).collect()}
+        assert got.keys() == texts.keys()
+        for doc, text in texts.items():
+            every = (text or "").split("\n")
+            kept = [x for x in every if len(x.strip()) < 10 or first[x.strip().lower()] == doc]
+            assert (got[doc]["n_lines"], got[doc]["n_dropped"], got[doc]["clean_text"]) == (
+                len(every), len(every) - len(kept), "\n".join(kept)), doc
+    assert line_dedup.clean_in_batches(docs.limit(0)).count() == 0
+
+
 def test_repeated_lines_stay_in_the_smallest_document(docs, doc_rows):
     index, repeated = line_dedup.LineIndex().insert(docs)
     got = {r["doc_id"]: r["clean_text"] for r in line_dedup.drop_lines(docs, index, repeated).collect()}

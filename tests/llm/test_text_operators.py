@@ -103,6 +103,23 @@ def test_mix_meets_targets_and_budget(spark):
     assert mixing.mix(docs).count() == planned.agg(F.sum("copies")).first()[0]
 
 
+def test_mix_is_the_start_of_one_order_up_to_the_budget(spark):
+    rows = [(i, "w " * (i * 7 % 50), "abc"[i % 3] if i % 5 else None) for i in range(600)] + [(600, None, "a"), (601, "", "empty")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, source string").repartition(5)
+    planned = mixing.schedule(docs).collect()
+    assert len(planned) == 2 * len(rows)
+    served = sorted(((turn * r["source_size"] + r["sent"] - r["size"] / 2) / r["weight"], r["size"], turn < r["copies"])
+                    for r in planned for turn in range(3) if r["size"])
+    budget, total = sum(r["size"] for r in planned), 0
+    for finish, size, taken in served:
+        total += size
+        assert taken == (total - size / 2 <= budget) or abs(total - budget) <= 100, finish
+    assert abs(sum(size for _, size, taken in served if taken) - budget) <= 50
+    assert [r["copies"] for r in planned if r["source"] == "empty"] == [1, 1]
+    again = mixing.schedule(docs.repartition(2)).collect()
+    assert sorted((r["doc_id"], r["copies"]) for r in again) == sorted((r["doc_id"], r["copies"]) for r in planned)
+
+
 @pytest.mark.parametrize("block_words", [50_000, 20])
 def test_contamination_equals_a_window_search(spark, docs, doc_rows, monkeypatch, block_words):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)

@@ -57,8 +57,7 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
     """Lines that every document loses because a document with a smaller id has them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    index, repeated = line_dedup.LineIndex().insert(docs)
-    return line_dedup.drop_lines(docs, index, repeated).select(
+    return line_dedup.clean_in_batches(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("clean_text", 256).alias("kept_sha256"))
 
 

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -264,3 +265,19 @@ def drop_lines(docs: DataFrame, index: LineIndex, repeated: DataFrame) -> DataFr
     schema = given.drop("_drops").withColumns({
         "n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long"), "clean_text": F.lit("")}).schema
     return given.mapInArrow(cleaned, schema)
+
+
+def clean_in_batches(docs: DataFrame, batches: int = 4) -> DataFrame:
+    """``drop_lines`` over a corpus that enters a new index in ``batches`` of ascending doc_id.
+
+    The filters tell each batch which of its lines earlier ones may hold, and only those are looked up.  As ids ascend,
+    no later batch changes an earlier result.  The bounds are approximate quantiles; they only balance the batches.
+    """
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] or []))
+    place = F.coalesce(sum((F.col("doc_id") > bound).cast("int") for bound in bounds) if bounds else F.lit(0), F.lit(0))
+    index, cleaned = LineIndex(), []
+    for number in range(len(bounds) + 1):
+        batch = docs.filter(place == number)
+        index, repeated = index.insert(batch)
+        cleaned.append(drop_lines(batch, index, repeated))
+    return reduce(DataFrame.union, cleaned)
