@@ -59,11 +59,12 @@ def _project(features: np.ndarray, weights: np.ndarray, projection: np.ndarray)
     return places, values, (values[:, None] * projection[places]).sum(axis=0)
 
 
-def _rows(places: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(places), ROWS_AT_ONCE):
-        some = places[at:at + ROWS_AT_ONCE]
-        values = pa.array(sums[some].ravel())
+def _rows(features: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``sums`` (one row per feature) in batches."""
+    for at in range(0, len(features), ROWS_AT_ONCE):
+        some = features[at:at + ROWS_AT_ONCE]
         offsets = pa.array(np.arange(len(some) + 1, dtype=np.int32) * DIMENSION)
+        values = pa.array(sums[at:at + ROWS_AT_ONCE].ravel())
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.ListArray.from_arrays(offsets, values)],
                                          ["feature", "sums"])
 
@@ -80,7 +81,7 @@ def _multiplied(documents: DataFrame, weights: np.ndarray, projection: np.ndarra
                 places, values, projected = _project(row.values.to_numpy(), weights, projection)
                 sums[places] += np.rint(np.outer(values, projected) * 2.0 ** FRACTION_BITS).astype(np.int64)
                 seen[places] = True
-        yield from _rows(np.flatnonzero(seen), sums)
+        yield from _rows(np.flatnonzero(seen), sums[seen])
 
     def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -88,9 +89,8 @@ def _multiplied(documents: DataFrame, weights: np.ndarray, projection: np.ndarra
             for feature, row in zip(batch.column("feature").to_pylist(), batch.column("sums")):
                 values = row.values.to_numpy()
                 sums[feature] = sums[feature] + values if feature in sums else values.copy()
-        for feature, values in sums.items():
-            yield pa.RecordBatch.from_arrays([pa.array([feature], pa.int32()), pa.array([values.astype(np.float32)])],
-                                             ["feature", "sums"])
+        if sums:
+            yield from _rows(np.array(list(sums)), np.array(list(sums.values()), np.float32))
 
     total = (documents.mapInArrow(per_task, "feature int, sums array<long>").repartition("feature")
              .mapInArrow(added_up, "feature int, sums array<float>").toArrow())
@@ -124,7 +124,7 @@ class TrainedEncoder:
         projection = start
         for _ in range(ROUNDS):
             found = _multiplied(hashed, weights, projection.astype(np.float32))
-            scale = np.linalg.norm(found, 2) or 1.0
+            scale = np.sqrt(np.linalg.norm(found.T @ found, 2)) or 1.0  # the largest singular value
             projection = np.linalg.qr(found / scale + UNSEEN * start)[0]
         return cls(weights, projection.astype(np.float32))
 
