@@ -158,3 +158,24 @@ def test_export_in_global_order(spark, data_root):
     keys = [(r["symbol"], r["date"]) for r in rows]
     assert keys == sorted(keys)
     assert rows_of(exported.drop("position")) == rows_of(price.fct_stock_metrics(spark, folder))
+
+
+def test_deliveries_are_told_apart_by_fetch_time_or_by_join(spark, scratch_dir):
+    """A delivery that is fetched between known ones is found; without any, no join is planned."""
+    landed = os.path.join(scratch_dir, "landed")
+    land(spark, landed, [bar("2024-01-02", 10.0, 1, 1), bar("2024-01-03", 11.0, 2, 2), bar("2024-01-04", 12.0, 3, 3)])
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    bars = price.vendor_bars(spark, landed)
+    ledger = price.delivery_ledger(spark, f"{store.root}/ledger")
+    rows, new = price.pending_bars(bars, ledger, store)
+    assert rows.count() == new.count() == 3
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    ledger.append(new.filter("run_id = 2"))
+    rows, new = price.pending_bars(bars, ledger, store)
+    assert rows_of(rows, ["run_id"]) == rows_of(new, ["run_id"]) == [(1,), (3,)]
+    raw = models.raw_price_changes(spark, store.root)
+    raw.append(price.raw_price_table(spark, landed, keep_order=True))
+    applied = price.delivery_ledger(spark, f"{store.root}/applied")
+    applied.append(bars.select(*applied.keys))
+    assert rows_of(price.bars_of_others(raw, applied, new), ["run_id"]) == [(2,)]
+    assert rows_of(price.bars_of_others(raw, applied, new.filter("run_id = 3")), ["run_id"]) == [(1,), (2,)]
