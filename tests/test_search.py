@@ -171,3 +171,23 @@ def test_normalised_vectors_have_unit_length(spark, data_root):
         length = float(np.linalg.norm(np.asarray(r["values"], np.float64)))
         assert (r["norm"] == 0 and length == 0) or abs(length - 1) < 1e-6
         assert len(r["values"]) == 384
+
+
+def test_scores_are_computed_in_bounded_parts(spark, monkeypatch):
+    """However many queries and vectors meet in a block, only so many scores exist at once."""
+    limit = 600
+    monkeypatch.setattr(search, "SCORES_AT_ONCE", limit)
+    rng = np.random.default_rng(3)
+    vecs = {f"v{i:03d}": rng.standard_normal(4) for i in range(100)}
+    qs = {i: rng.standard_normal(4) for i in range(50)}
+
+    def score(batch, query_matrix):
+        assert len(batch) * len(query_matrix) <= limit
+        return query_matrix @ np.stack(batch["values"].to_numpy()).astype(np.float64).T
+
+    corpus, queries = corpus_frame(spark, vecs).coalesce(1), queries_frame(spark, qs)
+    assert search._block_matches(corpus, queries, 3, 4096, score).count() == 150
+    got = {}
+    for r in search.exact_top_k(spark, corpus, queries, k=3).orderBy("rank").collect():
+        got.setdefault(r["request_id"], []).append(r["vector_id"])
+    assert got == brute_force(vecs, {i: np.float32(q) for i, q in qs.items()}, 3)

@@ -26,6 +26,8 @@ TOP_K = 5
 ROUNDING = 1e-9
 # Queries in a block: 4,096 x 384 doubles is 12 MiB.  A corpus block is one Arrow batch.
 QUERY_CHUNK = 4096
+# Scores computed at once: 32 MiB of doubles, however many queries and vectors the blocks hold.
+SCORES_AT_ONCE = 1 << 22
 # Up to this many blocks of queries go to every corpus block at once; more are dealt to shards.
 WHOLE_BLOCKS = 2
 SHARDS = 64
@@ -111,7 +113,7 @@ def _rank(matches: DataFrame, k: int) -> DataFrame:
             .select("request_id", "rank", "vector_id", "score", "title"))
 
 
-def _corpus_blocks(corpus: DataFrame, shards: int) -> DataFrame:
+def corpus_blocks(corpus: DataFrame, shards: int) -> DataFrame:
     """Each Arrow batch of the corpus as one row of arrays, with the shard it belongs to."""
     names = corpus.columns
 
@@ -127,13 +129,16 @@ def _corpus_blocks(corpus: DataFrame, shards: int) -> DataFrame:
     return corpus.mapInArrow(packed, f"shard int, {columns}")
 
 
-def _query_blocks(queries: DataFrame, chunk: int) -> tuple[DataFrame, int]:
-    """Written rows of about ``chunk`` queries each, one per shard, and the number of shards."""
+def query_blocks(queries: DataFrame, chunk: int) -> tuple[DataFrame, int]:
+    """Written rows of about ``chunk`` queries each, one per shard, and the number of shards.
+
+    The first column of ``queries`` is their key.
+    """
     spark = queries.sparkSession
     n_blocks = max(1, -(-queries.count() // chunk))
     shards = 1 if n_blocks <= WHOLE_BLOCKS else SHARDS
-    block = F.pmod(F.xxhash64("request_id"), F.lit(n_blocks))
-    packed = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct("request_id", "query_vector")).alias("asked"))
+    block = F.pmod(F.xxhash64(queries.columns[0]), F.lit(n_blocks))
+    packed = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct(*queries.columns)).alias("asked"))
     path = f"{shared_root(spark)}/tidemark/query-blocks/{run_id()}"
     packed.select("asked").write.parquet(path)
     # Spark knows the size of a written table, so it broadcasts it only if that is small.
@@ -142,7 +147,7 @@ def _query_blocks(queries: DataFrame, chunk: int) -> tuple[DataFrame, int]:
 
 def _block_matches(corpus: DataFrame, queries: DataFrame, k: int, chunk: int, score=_float_batch) -> DataFrame:
     """Each query's best ``k`` rows of every corpus block."""
-    blocks, shards = _query_blocks(queries, chunk)
+    blocks, shards = query_blocks(queries, chunk)
     names = corpus.columns
 
     def scored(batches):
@@ -152,10 +157,12 @@ def _block_matches(corpus: DataFrame, queries: DataFrame, k: int, chunk: int, sc
                 ids = asked.field("request_id").to_numpy(zero_copy_only=False)
                 vectors = asked.field("query_vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
                 rows = pa.Table.from_arrays([batch.column(c)[i].values for c in names], names).to_pandas()
-                for found in _partition_top_k(ids, vectors.reshape(len(ids), -1), k, score)([rows]):
-                    yield pa.RecordBatch.from_pandas(found, preserve_index=False).select(MATCH_SCHEMA.names)
+                vectors, some = vectors.reshape(len(ids), -1), max(1, SCORES_AT_ONCE // len(rows))
+                for at in range(0, len(ids), some):
+                    for found in _partition_top_k(ids[at:at + some], vectors[at:at + some], k, score)([rows]):
+                        yield pa.RecordBatch.from_pandas(found, preserve_index=False).select(MATCH_SCHEMA.names)
 
-    return _corpus_blocks(corpus, shards).join(blocks, "shard").mapInArrow(scored, MATCH_SCHEMA)
+    return corpus_blocks(corpus, shards).join(blocks, "shard").mapInArrow(scored, MATCH_SCHEMA)
 
 
 def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, k: int = TOP_K,
