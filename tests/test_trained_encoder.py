@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.operators import keywords
@@ -84,3 +85,15 @@ def test_keyword_search_equals_a_plain_version(spark):
         want += [(request, rank, doc, pytest.approx(scores[doc])) for rank, doc in enumerate(best, 1)]
     got = keywords.best_matches(keywords.word_counts(docs), 7, asked, k=3).collect()
     assert sorted(map(tuple, got)) == want
+
+
+def test_a_common_word_leaves_a_block_with_few_documents():
+    """Two searches for a word that all 1,000 documents hold bring back k documents each, ties by id."""
+    ids = pa.array([f"d{i:04d}" for i in reversed(range(1000))])
+    held = pa.array([[{"word": "the", "part": 1.0}, {"word": f"w{i}", "part": 1.0}] for i in reversed(range(1000))])
+    asked = pa.array([{"search": "the", "terms": [{"word": "the", "weight": 0.5}]},
+                      {"search": "the w7", "terms": [{"word": "the", "weight": 0.5}, {"word": "w7", "weight": 2.0}]},
+                      {"search": "unknown", "terms": [{"word": "unknown", "weight": 2.0}]}])
+    got = keywords._best_in_block(asked, ids, held, 2).to_pylist()
+    assert [(r["search"], r["id"], r["score"]) for r in got] == [
+        ("the", "d0000", 0.5), ("the", "d0001", 0.5), ("the w7", "d0007", 2.5), ("the w7", "d0000", 0.5)]
