@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tidemark.operators import keywords
+from tidemark.operators import keywords, trained_encoder
 from tidemark.operators.encoders import hashed_embedding
 from tidemark.operators.trained_encoder import TrainedEncoder
 
@@ -97,3 +98,17 @@ def test_a_common_word_leaves_a_block_with_few_documents():
     got = keywords._best_in_block(asked, ids, held, 2).to_pylist()
     assert [(r["search"], r["id"], r["score"]) for r in got] == [
         ("the", "d0000", 0.5), ("the", "d0001", 0.5), ("the w7", "d0007", 2.5), ("the w7", "d0000", 0.5)]
+
+
+def test_sums_leave_a_task_without_a_second_copy():
+    sums = np.arange(8192 * trained_encoder.DIMENSION).reshape(8192, -1)
+    features = np.arange(1, 8192)
+    tracemalloc.start()
+    seen = 0
+    for batch in trained_encoder._rows_of(features, sums):
+        assert batch.column("sums")[0].as_py()[0] == sums[batch.column("feature")[0].as_py(), 0]
+        seen += batch.num_rows
+        del batch
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == len(features) and peak < sums.nbytes / 2

@@ -69,6 +69,13 @@ def _rows(features: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
                                          ["feature", "sums"])
 
 
+def _rows_of(features: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows of ``features`` in the whole matrix ``sums``, copied batch by batch."""
+    for at in range(0, len(features), ROWS_AT_ONCE):
+        some = features[at:at + ROWS_AT_ONCE]
+        yield from _rows(some, sums[some])
+
+
 def _multiplied(documents: DataFrame, weights: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """One round: each feature's row becomes the weighted sum of the projected documents that hold it."""
     model = documents.sparkSession.sparkContext.broadcast((weights, projection))
@@ -81,7 +88,7 @@ def _multiplied(documents: DataFrame, weights: np.ndarray, projection: np.ndarra
                 places, values, projected = _project(row.values.to_numpy(), weights, projection)
                 sums[places] += np.rint(np.outer(values, projected) * 2.0 ** FRACTION_BITS).astype(np.int64)
                 seen[places] = True
-        yield from _rows(np.flatnonzero(seen), sums[seen])
+        yield from _rows_of(np.flatnonzero(seen), sums)
 
     def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
