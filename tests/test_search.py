@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tidemark.operators import encoders, search, vectors
+from tidemark.plans import search as plans
 
 UPSERTS = ("vector_id string, values array<float>, "
            "metadata struct<title:string,release_date:string,movie_id:string>, upserted_at timestamp_ntz")
@@ -191,3 +192,18 @@ def test_scores_are_computed_in_bounded_parts(spark, monkeypatch):
     for r in search.exact_top_k(spark, corpus, queries, k=3).orderBy("rank").collect():
         got.setdefault(r["request_id"], []).append(r["vector_id"])
     assert got == brute_force(vecs, {i: np.float32(q) for i, q in qs.items()}, 3)
+
+
+def test_rendered_matches_come_from_bounded_scores(spark, scratch_dir, monkeypatch):
+    """Matches are rendered the same however few scores may exist at once."""
+    rng = np.random.default_rng(5)
+    when = dt.datetime(2024, 1, 1)
+    unit = [[float(x) for x in row] for row in rng.standard_normal((20, vectors.DIMENSION))]
+    spark.createDataFrame([(f"v{i:02d}", v, (f"Title {i}", "", str(i)), when) for i, v in enumerate(unit)],
+                          UPSERTS).write.parquet(f"{scratch_dir}/vector_upserts.parquet")
+    spark.createDataFrame([(i, "", v, when) for i, v in enumerate(unit)],
+                          "request_id bigint, query_text string, query_vector array<float>, requested_at timestamp_ntz"
+                          ).write.parquet(f"{scratch_dir}/search_requests.parquet")
+    whole = sorted(plans.format_matches(spark, scratch_dir).collect())
+    monkeypatch.setattr(search, "SCORES_AT_ONCE", 30)
+    assert sorted(plans.format_matches(spark, scratch_dir).collect()) == whole and len(whole) == 100
