@@ -207,3 +207,11 @@ def test_rendered_matches_come_from_bounded_scores(spark, scratch_dir, monkeypat
     whole = sorted(plans.format_matches(spark, scratch_dir).collect())
     monkeypatch.setattr(search, "SCORES_AT_ONCE", 30)
     assert sorted(plans.format_matches(spark, scratch_dir).collect()) == whole and len(whole) == 100
+
+
+def test_large_batches_of_vectors_are_cut_into_blocks(spark):
+    """A block has a fixed size however many vectors arrive at once, and no vector is lost."""
+    corpus = corpus_frame(spark, {f"v{i:03d}": [i] for i in range(95)}).coalesce(1)
+    blocks = search.corpus_blocks(corpus, 4, 10).select("vector_id").collect()
+    assert max(len(r["vector_id"]) for r in blocks) == 10
+    assert sorted(v for r in blocks for v in r["vector_id"]) == [f"v{i:03d}" for i in range(95)]

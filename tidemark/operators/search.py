@@ -24,10 +24,12 @@ from ..session import run_id, shared_root
 TOP_K = 5
 # Matrix products of unit vectors differ by less than this with a vector's place in its batch.
 ROUNDING = 1e-9
-# Queries in a block: 4,096 x 384 doubles is 12 MiB.  A corpus block is one Arrow batch.
+# Queries in a block: 4,096 x 384 doubles is 12 MiB.
 QUERY_CHUNK = 4096
-# Scores computed at once: 32 MiB of doubles, however many queries and vectors the blocks hold.
-SCORES_AT_ONCE = 1 << 22
+# Vectors in a corpus block: 4,096 x 384 floats is 6 MiB.  Every Python worker holds several copies of a block.
+CORPUS_CHUNK = 4096
+# Scores computed at once: 8 MiB of doubles, however many queries and vectors the blocks hold.
+SCORES_AT_ONCE = 1 << 20
 # Up to this many blocks of queries go to every corpus block at once; more are dealt to shards.
 WHOLE_BLOCKS = 2
 SHARDS = 64
@@ -60,8 +62,8 @@ def _row_scores(values: np.ndarray, cols: np.ndarray, query_matrix: np.ndarray,
     """Dot products of single pairs, summed in the same order wherever a vector lies in its
     batch, so equal vectors have equal scores and rank by id."""
     out = np.empty(len(rows))
-    for a in range(0, len(rows), 4096):
-        part = slice(a, a + 4096)
+    for a in range(0, len(rows), 1024):
+        part = slice(a, a + 1024)
         out[part] = (query_matrix[rows[part]] * values[cols[part]].astype(np.float64)).sum(axis=1)
     return out
 
@@ -113,13 +115,14 @@ def _rank(matches: DataFrame, k: int) -> DataFrame:
             .select("request_id", "rank", "vector_id", "score", "title"))
 
 
-def corpus_blocks(corpus: DataFrame, shards: int) -> DataFrame:
-    """Each Arrow batch of the corpus as one row of arrays, with the shard it belongs to."""
+def corpus_blocks(corpus: DataFrame, shards: int, chunk: int | None = None) -> DataFrame:
+    """Each Arrow batch of the corpus, or each ``chunk`` rows of it, as one row of arrays with the shard it belongs to."""
     names = corpus.columns
 
     def packed(batches):
         part = TaskContext.get().partitionId()
-        for seq, batch in enumerate(b for b in batches if b.num_rows):
+        parts = (b.slice(at, chunk) for b in batches if b.num_rows for at in range(0, b.num_rows, chunk or b.num_rows))
+        for seq, batch in enumerate(parts):
             whole = pa.array([0, batch.num_rows], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([(part + seq) % shards], pa.int32()), *(pa.ListArray.from_arrays(whole, c) for c in batch.columns)],
@@ -162,7 +165,7 @@ def _block_matches(corpus: DataFrame, queries: DataFrame, k: int, chunk: int, sc
                     for found in _partition_top_k(ids[at:at + some], vectors[at:at + some], k, score)([rows]):
                         yield pa.RecordBatch.from_pandas(found, preserve_index=False).select(MATCH_SCHEMA.names)
 
-    return corpus_blocks(corpus, shards).join(blocks, "shard").mapInArrow(scored, MATCH_SCHEMA)
+    return corpus_blocks(corpus, shards, CORPUS_CHUNK).join(blocks, "shard").mapInArrow(scored, MATCH_SCHEMA)
 
 
 def exact_top_k(spark: SparkSession, corpus: DataFrame, queries: DataFrame, k: int = TOP_K,
