@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import katz, line_dedup, near_duplicates, url_lists, warc
+from tidemark.llm import katz, line_dedup, near_duplicates, storage, url_lists, warc
 
 
 @pytest.mark.parametrize("order", [2, 3])
@@ -176,6 +176,47 @@ def test_pairs_in_a_large_family_of_similar_pages_are_found(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == {d: d - d % 2 for d in texts}
 
 
+def test_a_family_of_similar_pages_takes_rows_in_proportion_to_its_size(spark, monkeypatch):
+    """Pages that are almost near duplicates of each other don't become a row per pair."""
+    counts = []
+
+    def counted(df, name):
+        table = storage.written(df, name)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates, "written", counted)
+    # Two pages share 172 of 228 words: a similarity of 0.75.
+    template = [f"menu{i}" for i in range(172)]
+    rows = [(d, " ".join(template + [f"page{d}x{j}" for j in range(28)])) for d in range(600)]
+    rows.append((600, rows[0][1] + " more"))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {d: d % 600 for d in range(601)}
+    assert max(counts) <= 601 * near_duplicates.trees_at(near_duplicates.DEPTHS[0])
+
+
+@pytest.mark.parametrize("two_blocks", [False, True])
+def test_links_within_a_family_join_what_all_pairs_join(two_blocks):
+    rng = np.random.default_rng(4)
+    for _ in range(100):
+        doc = rng.integers(0, 25, 20)
+        second = (rng.random(20) < 0.5) & two_blocks
+        sets = [np.unique(np.append(rng.choice(12, 10), 99)).astype(np.uint64) for _ in doc]
+        pairs = [(a, b) for a in range(20) for b in range(a) if not second.any() or second[a] != second[b]]
+        both = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+        linked = [(doc[a], doc[b]) for (a, b), n in both.items() if 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+        links = near_duplicates.linked_sets(doc, sets, second)
+        assert len(links) < len(set(doc.tolist()))
+        groups = []
+        for found in (linked, links):
+            group = {d: d for d in doc.tolist()}
+            for a, b in found:
+                low, high = sorted((group[int(a)], group[int(b)]))
+                group = {d: low if g == high else g for d, g in group.items()}
+            groups.append(group)
+        assert groups[0] == groups[1]
+
+
 def test_no_documents(no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
     assert katz.score_documents(no_docs, F.lit(False)).count() == 0
