@@ -14,8 +14,6 @@ identifies a token.
 from __future__ import annotations
 
 import os
-import re
-import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .pieces import PieceEncoder, strings
 from .text import text_slices
 
 #: Marks between two entries of a rank directory.
@@ -36,15 +35,11 @@ RANK_BITS = 512
 #: A segment is closed at the first document end after this many tokens.
 SEGMENT_TOKENS = 1 << 20
 
-#: Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
-
 #: Bytes of text whose distinct words are listed at once.
 ENCODED_BYTES = 4 << 20
 
-#: New words encoded in one call, and the character between them; it has a token of its own.
-TOGETHER = 100
-MARK = "\x01"
+#: A run of lower-case Latin or Cyrillic letters, which Unicode's composed form leaves as they are.
+LETTERS = "^ *[a-zß-öø-ÿа-џ]+$"
 
 SEGMENT = ("part int, seq int, start_in_part long, n_tokens long, doc_ids binary, null_ids binary, "
            "lengths binary, levels array<binary>, marks array<binary>, ranks array<binary>")
@@ -96,70 +91,18 @@ class DirectCodes:
         return value
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering what it has met.
+class WordEncoder(PieceEncoder):
+    """Encodes texts with a tokenizer that ignores case and white space.
 
-    The tokenizer must ignore case and white space, and cut a text between a letter or digit
-    and the punctuation after it, so "Word," costs nothing once "word" and "," are known.
+    It must merge the bytes of a run of lower-case letters as they are.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or "(?!)").search
-        self.mark, = self._ids(MARK)
-        self.known = {"": b""}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _core(self, word: str) -> str:
-        """The word in lower case, without the punctuation at its end if that is encoded apart."""
-        if self.special(word) or self.special(word.lower()):
-            return word
-        core = word.rstrip(string.punctuation)
-        if not core or core[-1] >= "\u0100" or not core[-1].isalnum():
-            core = word
-        return core.lower() if core.isascii() else core
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces, many in one text with marks between them."""
-        for piece in (p for p in pieces if MARK in p):
-            self.known[piece] = self._ids(piece).tobytes()
-        pieces = [p for p in pieces if MARK not in p]
-        for start in range(0, len(pieces), TOGETHER):
-            some = pieces[start:start + TOGETHER]
-            ids = self._ids(f" {MARK} ".join(some))
-            ends = [*(4 * np.flatnonzero(ids == self.mark)).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.known.update((p, data[a + 4:b]) for p, a, b in zip(some, [-4, *ends], ends))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, and how many each text has.
-
-        Arrow lists the distinct words, so Python handles each of them once per call.
-        """
-        texts = pc.fill_null(texts, "")
-        for space in "\n\t":
-            texts = pc.replace_substring(texts, space, " ")
-        parts = pc.split_pattern(texts, " ")
-        coded = parts.flatten().dictionary_encode()
-        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        new = [w for w in words if w not in self.known]
-        cores = [self._core(w) for w in new]
-        tails = [w[len(core):] for w, core in zip(new, cores)]
-        self._learn(list({*cores, *tails}.difference(self.known)))
-        for w, core, tail in zip(new, cores, tails):
-            self.known[w] = self.known[core] + self.known[tail]
-        ids = [self.known[w] for w in words]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        count, first = sizes[word], (np.cumsum(sizes) - sizes)[word]
-        ends = np.concatenate(([0], np.cumsum(count)))
-        at = np.repeat(first - ends[:-1], count) + np.arange(ends[-1])
-        offsets = parts.offsets.to_numpy()
-        return np.frombuffer(b"".join(ids), "<u4")[at], np.diff(ends[offsets - offsets[0]])
+    ignores_case = True
+
+    def learn(self, pieces: pa.Array) -> None:
+        plain = pc.match_substring_regex(pieces, LETTERS)
+        for some, tokenizer in ((pieces.filter(plain), self.merger), (pieces.filter(pc.invert(plain)), self.tokenizer)):
+            self.add(some, strings(some), tokenizer)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
