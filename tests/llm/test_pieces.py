@@ -9,14 +9,18 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm import pieces, token_files
+from tidemark.llm import pieces, token_counts, token_files
 
 FRAGMENTS = ["a", "Word", "it's", "'S", "é", "é", "H̱", "İ", "K", "Й", "ΟΔΟΣ", "日本", "12", "½", "×", "ª", " ", "  ",
              "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", " ", "　", ",", "...", "”", "<", "|", ">", "≠", "👍🏽",
              "<|endoftext|>", "<|ENDOFTEXT|>", "\x01", "\x02", "\0"]
 
 
-@pytest.fixture(params=[("word_bpe_49k.json", token_files.WordEncoder)])
+def counter(tokenizer: Tokenizer) -> token_counts.TokenCounter:
+    return token_counts.TokenCounter(tokenizer, token_counts.whole_tokens(tokenizer))
+
+
+@pytest.fixture(params=[("word_bpe_49k.json", token_files.WordEncoder), ("byte_bpe_50k.json", counter)])
 def made(request, tokenizer_folder):
     """A tokenizer and the encoder made from it."""
     name, encoder = request.param
@@ -38,9 +42,9 @@ def test_ids_equal_the_library_while_pieces_are_forgotten(made, monkeypatch):
 
 def test_known_words_cost_nothing_with_new_punctuation(made, monkeypatch):
     _, encoder = made
-    encoder.encode(pa.array(["x zyxomat, qwertzel; x"]))
+    before = encoder.count(pa.array(["x zyxomat, qwertzel; x"]))
     monkeypatch.setattr(encoder, "_ids", lambda *_: pytest.fail("the tokenizer was called again"))
-    assert encoder.count(pa.array(["x qwertzel, zyxomat; x"])).tolist() == [encoder.count(pa.array(["x zyxomat, qwertzel; x"]))[0]]
+    assert encoder.count(pa.array(["x qwertzel, zyxomat; x"])) == before
 
 
 def test_remembered_bytes_are_bounded_for_long_words(made, monkeypatch):

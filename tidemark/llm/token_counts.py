@@ -3,7 +3,7 @@
 Most pre-tokens of a byte-level BPE tokenizer are whole vocabulary entries.
 Before the job starts, every vocabulary string is encoded on its own; those that
 give exactly one token are known to cost one wherever they occur as a pre-token.
-Other pre-tokens are merged by the tokenizer once and remembered.
+Other pieces of text are merged by the tokenizer once and remembered.
 
 A NULL or empty text has no tokens.  A text with one of the tokenizer's special
 strings in it goes to the tokenizer whole, so those count as the library counts them.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -21,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from .pieces import PieceEncoder, strings
+from .text import text_slices
+
 #: How the tokenizer cuts a text before merging.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Merged pre-tokens that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Bytes of text whose distinct pieces are listed at once.
+COUNTED_BYTES = 4 << 20
 
 
 def whole_tokens(tokenizer: Tokenizer) -> list[str]:
@@ -36,29 +40,24 @@ def whole_tokens(tokenizer: Tokenizer) -> list[str]:
     return [t for t, e in zip(texts, encoded) if len(e.ids) == 1]
 
 
-class TokenCounter:
-    """Counts tokens of texts from the costs of their pre-tokens."""
+class TokenCounter(PieceEncoder):
+    """Counts tokens of texts from the costs of their pieces."""
+
+    delimiter = "\x02"
 
     def __init__(self, tokenizer: Tokenizer, whole: list[str]):
-        self.tokenizer, self.whole = tokenizer, whole
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.vocabulary = pa.array(whole, pa.large_string())
+        self.vocabulary_ids = np.array(
+            [e.ids[0] for e in tokenizer.encode_batch_fast(whole, add_special_tokens=False)], "<u4")
         self.split = regex.compile(PRE_TOKENS).findall
-        self.costs = dict.fromkeys(whole, 1)
-
-    def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        if any(s in text for s in self.special):
-            return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        parts = self.split(text)
-        new = list(set(parts).difference(self.costs))
-        if new:
-            if len(self.costs) > len(self.whole) + REMEMBERED:
-                self.costs = dict.fromkeys(self.whole, 1)
-                new = list(set(parts).difference(self.costs))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.costs.update(zip(new, map(len, encoded)))
-        return sum(map(self.costs.__getitem__, parts))
+        super().__init__(tokenizer)
+
+    def forget(self) -> None:
+        self.pieces, self.ids = self.vocabulary, self.vocabulary_ids
+        self.sizes = np.ones(len(self.vocabulary), np.int64)
+
+    def learn(self, pieces: pa.Array) -> None:
+        self.add(pieces, [self.delimiter.join(self.split(piece)) for piece in strings(pieces)], self.merger)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
@@ -67,19 +66,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
     The tokenizer file is read here and shipped with the job, so executors need
     no copy of it.  It must be a byte-level BPE tokenizer without a normaliser.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        model = f.read()
-    shipped = docs.sparkSession.sparkContext.broadcast((model, whole_tokens(Tokenizer.from_str(model))))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    # A worker process loads a broadcast counter once, so it remembers pieces from task to task.
+    shipped = docs.sparkSession.sparkContext.broadcast(TokenCounter(tokenizer, whole_tokens(tokenizer)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, whole = shipped.value
-        counter = TokenCounter(Tokenizer.from_str(source), whole)
-        for batch in batches:
+        for batch in text_slices(batches, size=COUNTED_BYTES):
             texts = batch.column("text")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()),
-                 pa.array([counter.count(t.as_py()) for t in texts], pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
+                 pa.array(shipped.value.count(texts), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
